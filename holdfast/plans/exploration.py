@@ -1,0 +1,48 @@
+"""The exploration of Silver. It reads that zone, changes none, and writes its findings as reports."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from holdfast.concurrency import side_by_side
+from holdfast.operators import association, churn_rates, distributions, profiling, replicas
+from holdfast.schemas import NUMBERS, SUBSCRIBER_COLUMNS
+from holdfast.sources.scratch import materialize
+from holdfast.sources.zones import Lake
+
+log = logging.getLogger(__name__)
+
+
+def inspect_table(rows: DataFrame, size: int = 5) -> DataFrame:
+    """Log a table's column names and types, and return its first rows in a repeatable order."""
+    log.info("columns: %s", ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+    return profiling.preview(rows, size)
+
+
+def explore(lake: Lake) -> dict[str, DataFrame]:
+    """Write every exploration report and return them by name.
+
+    Integrity and churn rates are taken over all rows. Distributions and associations are taken over one
+    row per subscriber, because replicas would give heavily copied subscribers more weight.
+    """
+    silver = lake["silver"].read().select(*SUBSCRIBER_COLUMNS)
+    subscribers = materialize(profiling.with_whole_senior_flag(replicas.one_per_subscriber(silver)))
+    reports: dict[str, Callable[[], DataFrame]] = {
+        "redundant_pairs": lambda: association.redundant_pairs(subscribers),
+        "association_with_churn": lambda: association.association_with_churn(subscribers),
+        "correlations": lambda: association.pearson(subscribers),
+        "box_plots": lambda: distributions.box_plots(subscribers),
+        "histograms": lambda: distributions.histograms(subscribers),
+        "class_densities": lambda: distributions.class_densities(subscribers),
+        "subscriber_category_rates": lambda: churn_rates.subscriber_category_rates(subscribers),
+        "column_overview": lambda: profiling.column_overview(silver),
+        "category_rates": lambda: churn_rates.ranked_category_rates(silver),
+        "quartiles": lambda: profiling.approximate_quartiles(silver, NUMBERS),
+        "key_counts": lambda: replicas.key_counts(silver),
+        "labels_per_subscriber": lambda: replicas.labels_per_subscriber(silver),
+        "class_balance": lambda: churn_rates.group_shares(silver, ["churn"]),
+    }
+    return side_by_side(lake.spark, lambda name: lake.report(name).replace(reports[name]()), reports)
