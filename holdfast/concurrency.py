@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that short ones do not leave the cluster idle."""
+"""Keeping the cluster busy: how wide it is, and submitting independent jobs side by side."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 6
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks it takes to spread work over the cluster."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``job`` for every item and return the results by item. Jobs inherit the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark functions and run inside the JVM."""
+"""Column expressions. All are built from Spark functions and run inside the JVM.
+
+Those that are applied to dozens of columns take a column name and are written as SQL text, which costs
+one call to the JVM where a chain of ``Column`` operators costs hundreds.
+"""

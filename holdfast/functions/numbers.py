@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.text import sql_name
+
 # In Java patterns \s is ASCII white space, and \z, unlike $, does not match before a final line break.
 _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
@@ -17,42 +19,47 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def finite(number: Column | str) -> Column:
-    """The number as a double, with NaN and the infinities as null and negative zero as zero."""
-    value = _column(number).cast("double")
+def _finite_sql(name: str) -> str:
+    value = f"try_cast({sql_name(name)} AS DOUBLE)"
     # x - x is positive zero for a finite x and NaN for any other.
-    return F.nanvl(value + (value - value), F.lit(None))
+    return f"nanvl({value} + ({value} - {value}), NULL)"
+
+
+def finite(name: str) -> Column:
+    """A numeric column as doubles, with NaN and the infinities as null and negative zero as zero."""
+    return F.expr(_finite_sql(name))
 
 
-def parse_number(text: Column | str) -> Column:
-    """Read a finite decimal number, allowing a sign, an exponent and padding; null for anything else.
+def parse_number(name: str) -> Column:
+    """A text column as finite decimal numbers, allowing sign, exponent and padding; null for other text.
 
     A bare cast would also accept ``NaN``, ``Infinity``, ``12d`` and hexadecimal forms.
     """
-    text = _column(text)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_SHORT_UNSIGNED_DECIMAL), value).when(text.rlike(_DECIMAL), finite(value))
+    text = sql_name(name)
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_SHORT_UNSIGNED_DECIMAL}' THEN try_cast({text} AS DOUBLE)
+                 WHEN {text} RLIKE r'{_DECIMAL}' THEN {_finite_sql(name)} END"""
+    )
 
 
-def parse_integer(text: Column | str) -> Column:
-    """Read a signed 64-bit integer, allowing padding; null for anything else."""
-    text = _column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+def parse_integer(name: str) -> Column:
+    """A text column as signed 64-bit integers, allowing padding; null for other text."""
+    text = sql_name(name)
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT) END")
 
 
-def whole_number(number: Column | str) -> Column:
-    """The nearest whole number as a double, halves away from zero; null unless the input is finite.
+def whole_number(name: str) -> Column:
+    """The nearest whole number as a double, halves away from zero; null unless the value is finite.
 
-    Equal to ``round``, which takes every value through a decimal and is several times slower.
+    Equal to ``round``, which takes every value through a decimal and is slower for it.
     """
-    value = finite(number)
-    nearest = F.rint(value)
-    return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) * 0.5).otherwise(nearest + 0.0)
+    value = _finite_sql(name)
+    return F.expr(f"if(abs({value} - rint({value})) = 0.5, {value} + sign({value}) / 2, rint({value}) + 0)")
 
 
-def nearest_int(number: Column | str) -> Column:
+def nearest_int(name: str) -> Column:
     """The nearest 32-bit integer, halves away from zero; null if there is none."""
-    return whole_number(number).try_cast("int")
+    return whole_number(name).try_cast("int")
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -78,14 +85,14 @@ def rounded_percent(part: Column | str, whole: Column | str, decimals: int = 2)
     return F.rint(ratio(dividend - F.try_mod(dividend, divisor), divisor)) / scale
 
 
-def bucketize(number: Column | str, edges: Sequence[float], labels: Sequence, missing: object = None) -> Column:
+def bucketize(name: str, edges: Sequence[float], labels: Sequence, missing: object = None) -> Column:
     """The label of the first edge that the number does not exceed, or the last label beyond them all.
 
     Null, NaN and infinite numbers get ``missing``.
     """
     if len(labels) != len(edges) + 1:
         raise ValueError("bucketize needs one more label than edges")
-    value = finite(number)
+    value = finite(name)
     bucket = F.when(value.isNull(), missing)
     for edge, label in zip(edges, labels):
         bucket = bucket.when(value <= edge, label)

@@ -27,23 +27,24 @@ def sql_text(text: str) -> str:
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col(sql_name(name))
+    return F.expr(sql_name(name))
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(name: str) -> Column:
     """Whether the text is empty or only ASCII white space; null for null."""
     # Blank text sorts before "!", so the comparison spares nearly every value the pattern match.
-    return (text < "!") & text.rlike(r"\A\s*+\z")
+    return F.expr(rf"{sql_name(name)} < '!' AND {sql_name(name)} RLIKE r'\A\s*+\z'")
 
 
-def empty_as_null(text: Column) -> Column:
+def empty_as_null(name: str) -> Column:
     """The text, with the empty string as null."""
-    return F.when(text != "", text)
+    return F.expr(f"CASE WHEN {sql_name(name)} <> '' THEN {sql_name(name)} END")
 
 
-def is_word(text: Column, word: str) -> Column:
+def is_word(name: str, word: str) -> Column:
     """Whether the text is a short ASCII word in any mix of cases, without padding; null for null."""
-    return text.isin(["".join(letters) for letters in product(*zip(word.lower(), word.upper()))])
+    spellings = [sql_text("".join(letters)) for letters in product(*zip(word.lower(), word.upper()))]
+    return F.expr(f"{sql_name(name)} IN ({', '.join(spellings)})")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -6,13 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import count_true, percent
-from holdfast.functions.text import sql_text
+from holdfast.functions.numbers import percent
 from holdfast.operators.joins import overall
 from holdfast.operators.ordering import rank_within
 from holdfast.operators.reshape import by_category, small_table
@@ -38,12 +37,7 @@ MAX_VOCABULARY = 100_000
 
 def has_all_numbers() -> Column:
     """Whether a feature row can be encoded. Categories may be null, but numbers may not."""
-    return count_true([F.col(name).isNull() for name in NUMBER_INPUTS]) == 0
-
-
-def nominal(index: Column, name: str, n_values: int) -> Column:
-    """A column of indexes from 0, declared to Spark ML so that it need not scan for their number."""
-    return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in NUMBER_INPUTS))
 
 
 def _category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,7 +80,7 @@ class Encoding:
             raise ValueError(f"the categorical inputs hold over {max_size} values; validate them before training")
         found = {name: [entry.category for entry in entries if entry.column_name == name] for name in CATEGORY_INPUTS}
         vocabularies = {name: values for name, values in found.items() if values}
-        return cls(vocabularies, _stages(features.sparkSession, vocabularies))
+        return cls(vocabularies, _stages(vocabularies))
 
     @property
     def slots(self) -> list[tuple[str, str | None]]:
@@ -105,24 +99,20 @@ class Encoding:
         return encoded.select(*keep, F.when(has_all_numbers(), vector_to_array("features")).alias("features"))
 
 
-def _index_sql(name: str, values: Sequence[str]) -> str:
-    """The position of a row's value in the vocabulary; one past its end for a null or unseen value."""
-    position = f"array_position(array({', '.join(map(sql_text, values))}), {name})"
-    return f"coalesce(nullifzero({position}) - 1, {len(values)}) AS {name}_index"
-
+def _stages(vocabularies: Mapping[str, Sequence[str]]) -> list[Transformer]:
+    """One-hot encode all columns in one step, by treating a row as a bag of ``column=value`` terms.
 
-def _stages(spark: SparkSession, vocabularies: Mapping[str, Sequence[str]]) -> list[Transformer]:
-    indexes, blocks = ([f"{name}_{step}" for name in vocabularies] for step in ("index", "block"))
-    assemble = VectorAssembler(inputCols=[*blocks, *NUMBER_INPUTS], outputCol="features", handleInvalid="keep")
-    if not vocabularies:
+    The vectors equal those of a ``StringIndexer`` and ``OneHotEncoder`` per column, at a fraction of the
+    cost per row, and the empty text, on which those fail, is a category like any other.
+    """
+    terms = [f"{name}={value}" for name, values in vocabularies.items() for value in values]
+    parts = ["one_hot", *NUMBER_INPUTS] if terms else list(NUMBER_INPUTS)
+    assemble = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
+    if not terms:
         return [assemble]
-
-    # A StringIndexer would count the values a second time, and its output cannot be one-hot encoded
-    # if the empty text is among them.
-    lookups = ", ".join(_index_sql(name, values) for name, values in vocabularies.items())
-    index = SQLTransformer(statement=f"SELECT *, {lookups} FROM __THIS__")
-    # The encoder takes its sizes from this schema and drops the last slot, the one for unknown values.
-    sizes = spark.range(0).select(
-        [nominal(F.lit(0), alias, len(values) + 1) for alias, values in zip(indexes, vocabularies.values())]
-    )
-    return [index, OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(sizes), assemble]
+    row_terms = ", ".join(f"concat_ws('=', '{name}', {name})" for name in vocabularies)
+    return [
+        SQLTransformer(statement=f"SELECT *, array({row_terms}) AS terms FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="one_hot"),
+        assemble,
+    ]

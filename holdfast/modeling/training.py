@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import SEED
 from holdfast.functions.outcomes import has_label
-from holdfast.modeling.encoding import MODEL_INPUTS, Encoding, has_all_numbers, nominal
+from holdfast.modeling.encoding import MODEL_INPUTS, Encoding, has_all_numbers
 from holdfast.schemas import require_columns
 from holdfast.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def fit(classifier: Estimator, rows: DataFrame, encoding: Encoding | None = None
     if not encoding.vocabularies:
         raise ValueError("there are no usable rows to train on")
     # With both classes declared, the model has two probabilities even if the rows show only one class.
-    label = nominal(F.col("churn"), "label", n_values=2)
+    label = F.col("churn").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     model = classifier.fit(PipelineModel(list(encoding.stages)).transform(rows).select("features", label))
     _drop_summary(rows.sparkSession, model)
     return PipelineModel([*encoding.stages, model])

@@ -11,7 +11,7 @@ from holdfast.functions.numbers import parse_number, percent
 from holdfast.functions.text import is_blank, named, names_where
 from holdfast.operators import cleaning
 from holdfast.operators.features import gold_features
-from holdfast.operators.joins import broadcast_if_small, overall
+from holdfast.operators.joins import Lookup, overall
 from holdfast.operators.kpis import kpi_table
 from holdfast.operators.reshape import melt
 from holdfast.schemas import MEASURES, NUMBERS
@@ -61,14 +61,14 @@ def stage_sizes(bronze: DataFrame) -> DataFrame:
 def unparsed_numbers(raw: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFrame:
     """The texts that become null when ``columns`` are typed, with the reason and how often each occurs."""
     lost = melt(raw, columns).where(parse_number("value").isNull())
-    text = F.col("raw_value")
+    reason = F.when(F.isnull("raw_value"), "null").when(is_blank("raw_value"), "blank").otherwise("not_a_number")
     return (
         lost.groupBy("column_name", F.col("value").alias("raw_value"))
         .agg(F.count("*").alias("n_rows"))
         .select(
             "column_name",
             "raw_value",
-            F.when(text.isNull(), "null").when(is_blank(text), "blank").otherwise("not_a_number").alias("reason"),
+            reason.alias("reason"),
             "n_rows",
             percent("n_rows", overall(raw, F.count("*"))).alias("pct"),
         )
@@ -80,8 +80,8 @@ def label_mapping(raw: DataFrame) -> DataFrame:
     spellings = raw.groupBy(F.col("churn").alias("raw_label")).agg(F.count("*").alias("n_rows"))
     return spellings.select(
         "raw_label",
-        cleaning.label_of(F.col("raw_label")).alias("churn"),
-        cleaning.label_of(F.col("raw_label"), strict=True).alias("strict_churn"),
+        cleaning.label_of("raw_label").alias("churn"),
+        cleaning.label_of("raw_label", strict=True).alias("strict_churn"),
         "n_rows",
     )
 
@@ -106,7 +106,8 @@ def repeated_keys(rows: DataFrame, key: str = "customer_id") -> DataFrame:
     # Most keys occur once. Finding the others from the key column alone spares a shuffle of whole rows.
     repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).select(key)
     versions = (
-        rows.join(broadcast_if_small(repeated), key, "left_semi")
+        Lookup(repeated, [key])
+        .join(rows, "left_semi")
         .groupBy(*map(named, rows.columns))
         .agg(F.count("*").alias("_n_copies"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import finite, ratio
 from holdfast.functions.outcomes import OPERATING_THRESHOLD, churn_counts, flagged, has_score
 from holdfast.operators.decision_quality import BY_MODEL
-from holdfast.operators.joins import attach, broadcast_if_small, overall
+from holdfast.operators.joins import Lookup, overall
 from holdfast.operators.ordering import top_rows
 
 RATE_SEGMENT = ("contract", "internet_service")
@@ -57,9 +57,9 @@ def score_by_segment(
     threshold: float = OPERATING_THRESHOLD,
 ) -> DataFrame:
     """Score subscribers by their segment's past churn rate, or by the overall rate if the segment is new."""
-    segments = broadcast_if_small(history.groupBy(*segment).agg(*churn_counts()))
-    overall_rate = overall(segments, ratio(F.sum("n_churned"), F.sum("n_rows")))
-    scored = attach(subscribers.select("customer_id", *segment), segments, segment, "left").select(
+    segments = Lookup(history.groupBy(*segment).agg(*churn_counts()), segment)
+    overall_rate = overall(segments.rows, ratio(F.sum("n_churned"), F.sum("n_rows")))
+    scored = segments.join(subscribers.select("customer_id", *segment), "left").select(
         "customer_id",
         F.zeroifnull("n_rows").alias("n_segment_rows"),
         F.coalesce(ratio("n_churned", "n_rows"), overall_rate).alias("p_churn"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import percent
 from holdfast.functions.outcomes import churned
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.joins import Lookup
 from holdfast.schemas import require_columns
 from holdfast.sources.scratch import materialize
 
@@ -36,12 +36,12 @@ def upsert(table: DataFrame, changes: DataFrame) -> DataFrame:
     columns = [name for name in table.columns if name not in MERGE_COLUMNS]
     require_columns(changes, columns)
     winners = materialize(newest_per_id(changes.select(*RECENCY, *columns)))
-    changed_ids = broadcast_if_small(winners.select(KEY))
+    changed_ids = Lookup(winners.select(KEY), [KEY])
 
-    kept = table.join(changed_ids, KEY, "left_anti").select(
+    kept = changed_ids.join(table, "left_anti").select(
         *columns, F.lit(None).cast("bigint").alias("update_id"), F.lit("kept").alias("merge_action")
     )
-    known_ids = table.select(KEY).distinct().join(changed_ids, KEY, "left_semi")
+    known_ids = changed_ids.join(table.select(KEY), "left_semi").distinct()
     merged = winners.join(known_ids.withColumn("merge_action", F.lit("updated")), KEY, "left")
     return kept.unionByName(merged.fillna("inserted", ["merge_action"]).select(*columns, *MERGE_COLUMNS))
 

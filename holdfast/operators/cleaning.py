@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, indicator, parse_number
-from holdfast.functions.text import empty_as_null, is_word, named, snake_case_name
+from holdfast.functions.text import empty_as_null, is_word, snake_case_name, sql_name
 from holdfast.schemas import MEASURES, NUMBERS, SchemaError, present
 
 
@@ -24,12 +24,12 @@ def normalise_names(rows: DataFrame) -> DataFrame:
 
 def empty_text_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null, as a trip through CSV does. Padding and case stay."""
-    return rows.withColumns({name: empty_as_null(named(name)) for name, kind in rows.dtypes if kind == "string"})
+    return rows.withColumns({name: empty_as_null(name) for name, kind in rows.dtypes if kind == "string"})
 
 
 def is_empty_row(rows: DataFrame) -> Column:
     """Whether a row of this table is null in every column."""
-    return F.coalesce(*[named(name).cast("string") for name in rows.columns]).isNull()
+    return F.expr(" AND ".join(f"{sql_name(name)} IS NULL" for name in rows.columns))
 
 
 def drop_empty_rows(rows: DataFrame) -> DataFrame:
@@ -45,18 +45,18 @@ def parse_numbers(rows: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFram
     )
 
 
-def label_of(text: Column, strict: bool = False) -> Column:
+def label_of(name: str, strict: bool = False) -> Column:
     """1 for "yes" in any case, else 0. If ``strict``, only "no" is 0 and other text is null."""
     if strict:
-        return F.when(is_word(text, "yes"), 1).when(is_word(text, "no"), 0)
-    return indicator(is_word(text, "yes"))
+        return F.when(is_word(name, "yes"), 1).when(is_word(name, "no"), 0)
+    return indicator(is_word(name, "yes"))
 
 
 def encode_label(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Turn a text ``churn`` into 1 or 0. A label that is already encoded stays, so cleaning twice is safe."""
     if dict(rows.dtypes).get("churn") != "string":
         return rows
-    return rows.withColumn("churn", label_of(F.col("churn"), strict))
+    return rows.withColumn("churn", label_of("churn", strict))
 
 
 def estimated_total() -> Column:

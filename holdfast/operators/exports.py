@@ -68,10 +68,11 @@ def parse_exports(files: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS)
         F.when(malformed, F.col("line")).alias("malformed_line"),
         F.when(malformed, "malformed").otherwise("accepted").alias("verdict"),
     )
-    values = [
-        empty_as_null(F.get("fields", F.get("positions", number))).alias(name) for number, name in enumerate(columns)
-    ]
-    return checked.select("file_name", *values, "malformed_line", "verdict")
+    return (
+        checked.withColumns({name: F.get("fields", F.get("positions", number)) for number, name in enumerate(columns)})
+        .withColumns({name: empty_as_null(name) for name in columns})
+        .select("file_name", *columns, "malformed_line", "verdict")
+    )
 
 
 def validate_exports(files: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS) -> DataFrame:

@@ -35,7 +35,7 @@ def avg_monthly_spend() -> Column:
 
 def num_services(services: Sequence[str] = SERVICES) -> Column:
     """How many of the optional services the subscriber has."""
-    return count_true([is_word(F.col(name), "yes") for name in services])
+    return count_true([is_word(name, "yes") for name in services])
 
 
 def gold_features(silver: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

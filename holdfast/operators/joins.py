@@ -7,32 +7,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import parallelism
+from holdfast.functions.text import named
 from holdfast.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-
-
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a lookup of plain columns once, measure it, and mark it for broadcast only if it is small.
-
-    Spark takes the result of an aggregation to be as large as its input, and would shuffle the other
-    side of the join before finding out. A lookup that really is large is left to a shuffle join, whose
-    hot keys adaptive execution splits over several tasks.
-    """
-    stored = materialize(lookup)
-    texts = [name for name, kind in stored.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", F.lit(""), *texts)) + 16 * len(stored.columns)
-    size = stored.agg(F.sum(row_bytes)).collect()[0][0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+HOT_KEY_SHARE = 0.005
+_SALTS_PER_TASK = 8
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the lookup's other columns to the rows, matching on ``keys`` with null equal to null."""
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+class Lookup:
+    """A table of unknown size and plain columns, to be joined to large tables whose keys may be hot.
+
+    It is computed once and measured. Spark would take it to be as large as what it was computed from,
+    and shuffle the other side before finding out.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES) -> None:
+        may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self.rows = materialize(rows)
+        self.keys = list(keys)
+        self.is_small = may_broadcast and _size_in_bytes(self.rows) <= max_bytes
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``attach`` this lookup by an inner, left, semi or anti join.
+
+        A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over many tasks,
+        and each of those gets a copy of that key's entries.
+        """
+        if self.is_small:
+            return attach(rows, F.broadcast(self.rows), self.keys, how)
+
+        n_salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
+        key_hash = F.xxhash64(*self.keys)
+        # This finds every key above the share, and never returns more than 1 / share of them.
+        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).collect()[0][0]
+        is_hot = key_hash.isin(hot_hashes)
+        # The salt does not depend on the order of rows, so a task that is run again deals them out alike.
+        row_hash = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
+        salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(n_salts))).otherwise(0))
+        last_salt = F.when(is_hot, n_salts - 1).otherwise(0).cast("bigint")
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return attach(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", F.lit(""), *texts)) + 16 * len(rows.columns)
+    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole table, for use in any row's expression."""
     return rows.agg(aggregate).scalar()

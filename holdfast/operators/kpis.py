@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, percent, ratio, rounded_percent
 from holdfast.functions.outcomes import churn_counts, churned
-from holdfast.functions.text import empty_as_null, names_where
+from holdfast.functions.text import names_where
 from holdfast.schemas import SchemaError, present
 
 KPI_GROUPINGS = ("contract", "tenure_bucket")
@@ -53,7 +53,7 @@ def segment_kpis(features: DataFrame, segments: Sequence[str] = SEGMENTS) -> Dat
     )
     subset = names_where({name: F.grouping(name) == 0 for name in segments})
     totals = cells.cube(*segments).agg(
-        F.coalesce(empty_as_null(subset), F.lit("all")).alias("grouped_by"),
+        F.when(subset == "", "all").otherwise(subset).alias("grouped_by"),
         F.sum("n_rows").alias("n_rows"),
         percent(F.sum("n_churned"), F.sum("n_rows")).alias("churn_pct"),
         ratio(F.sum("charges"), F.sum("n_charges")).alias("avg_monthly_charges"),

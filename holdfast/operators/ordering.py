@@ -7,42 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import parallelism
 from holdfast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_MIN_SLICE_BITS = 10
+
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and the group's ``total_<amount>``.
 
     ``order`` must tell the rows of a group apart. A window per group would sort a whole group in one
-    task. Here the rows are cut into ordered slices of similar size; each slice is summed by its own
-    task and then shifted by the sum of the slices before it.
+    task. Here the table is sorted across the cluster and cut into short slices. Each slice is summed on
+    its own, starting from an opening balance: the group's sum over all earlier slices.
     """
-    slice_key = F.struct(F.spark_partition_id().alias("_number"), *by)
-    # Range bounds come from a sample. Materializing fixes them for both of the readers below.
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", slice_key))
+    # Positions depend on how this sort happened to partition the rows, so they are fixed by storing them.
+    ordered = materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
+    # Slices grow with the square root of the cluster's size, which keeps them both short and few.
+    slice_bits = _MIN_SLICE_BITS + parallelism(rows.sparkSession).bit_length() // 2
+    sliced = ordered.withColumn("_slice", F.shiftright("_position", slice_bits))
 
-    group = Window.partitionBy(*[F.col("_slice")[key] for key in by]).orderBy("_slice._number")
+    group = Window.partitionBy(*by).orderBy("_slice")
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(*[F.sum(amount).alias(amount) for amount in amounts])
-        .select(
-            "_slice",
-            *[F.zeroifnull(F.sum(amount).over(earlier_slices)).alias(f"_before_{amount}") for amount in amounts],
-            *[F.sum(amount).over(all_slices).alias(f"total_{amount}") for amount in amounts],
-        )
+    balances = sliced.groupBy("_slice", *by).agg(
+        *[F.sum(F.sum(amount)).over(earlier_slices).alias(amount) for amount in amounts],
+        *[F.sum(F.sum(amount)).over(all_slices).alias(f"total_{amount}") for amount in amounts],
     )
 
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = sliced.withColumns({f"_within_{amount}": F.sum(amount).over(so_far) for amount in amounts})
-    return within.join(offsets, "_slice").select(
-        *rows.columns,
-        *[(F.col(f"_before_{amount}") + F.col(f"_within_{amount}")).alias(f"running_{amount}") for amount in amounts],
-        *[f"total_{amount}" for amount in amounts],
+    # A balance has no position, so it comes first in its slice.
+    so_far = Window.partitionBy("_slice", *by).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.unionByName(balances, allowMissingColumns=True).select(
+        *ordered.columns,
+        *[F.sum(amount).over(so_far).alias(f"running_{amount}") for amount in amounts],
+        *[F.first(f"total_{amount}").over(so_far).alias(f"total_{amount}") for amount in amounts],
     )
+    return summed.where(F.col("_position").isNotNull()).drop("_position")
 
 
 def rank_within(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:

@@ -31,26 +31,26 @@ def missing_values(rows: DataFrame) -> DataFrame:
     """Nulls, NaNs and blank texts per column, counted apart."""
     n_rows, none = F.count("*").alias("n_rows"), F.lit(0).cast("bigint")
 
-    def counts(value: Column, kind: str) -> list[Column]:
+    def counts(name: str, kind: str) -> list[Column]:
         return [
             n_rows,
-            F.count_if(value.isNull()).alias("n_null"),
-            (F.count_if(F.isnan(value)) if kind in _FLOATING else none).alias("n_nan"),
-            (F.count_if(is_blank(value)) if kind == "string" else none).alias("n_blank"),
+            F.count_if(F.isnull(named(name))).alias("n_null"),
+            (F.count_if(F.isnan(named(name))) if kind in _FLOATING else none).alias("n_nan"),
+            (F.count_if(is_blank(name)) if kind == "string" else none).alias("n_blank"),
         ]
 
-    return by_column(rows, {name: counts(named(name), kind) for name, kind in rows.dtypes})
+    return by_column(rows, {name: counts(name, kind) for name, kind in rows.dtypes})
 
 
 def inferred_types(raw: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each text column, with the counts behind the choice."""
     value = F.col("value")
     kind = (
-        F.when(value.isNull() | is_blank(value), "empty")
+        F.when(value.isNull() | is_blank("value"), "empty")
         # Padding, signs, points and digits all sort before the colon, so words need no pattern match.
         .when(value >= ":", "other")
-        .when(parse_integer(value).isNotNull(), "integer")
-        .when(parse_number(value).isNotNull(), "decimal")
+        .when(parse_integer("value").isNotNull(), "integer")
+        .when(parse_number("value").isNotNull(), "decimal")
         .otherwise("other")
     )
     kinds = ("empty", "integer", "decimal", "other")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import SEED, uniform_draw
 from holdfast.functions.numbers import percent
 from holdfast.functions.outcomes import churn_counts, has_label
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.joins import Lookup
 from holdfast.operators.replicas import with_base_id
 
 TEST_SHARE = 0.2
@@ -89,8 +89,8 @@ def _identified(silver: DataFrame) -> DataFrame:
 
 def rows_of_lists(silver: DataFrame, lists: DataFrame) -> DataFrame:
     """The Silver rows of every experiment and side, from saved lists of subscribers."""
-    entries = broadcast_if_small(_valid_entries(lists).distinct())
-    return _identified(silver).join(entries, "base_id").select(*entries.columns, *silver.columns)
+    entries = _valid_entries(lists).distinct()
+    return Lookup(entries, ["base_id"]).join(_identified(silver)).select(*entries.columns, *silver.columns)
 
 
 def leaks_in_lists(silver: DataFrame, lists: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import count_true, parse_number
+from holdfast.functions.numbers import parse_number
 from holdfast.functions.text import is_blank, names_where
-from holdfast.operators.reshape import by_column
+from holdfast.operators.joins import Lookup
+from holdfast.operators.reshape import by_category, by_column
 from holdfast.schemas import NUMBERS, SERVICES, SUBSCRIBER_COLUMNS, TEXT_CATEGORIES, require_columns
+from holdfast.sources.scratch import materialize
 
 LISTED_COLUMNS = (*TEXT_CATEGORIES, "churn")
 MAX_INLINE_VALUES = 10_000
@@ -36,10 +38,13 @@ def _check_value_sets(raw: DataFrame, allowed_values: DataFrame, max_inline: int
             value_sets[name].append(value)
         return raw.withColumns({_passes(name): F.col(name).isin(value_sets[name]) for name in LISTED_COLUMNS})
 
+    # Only the listed values that occur are looked up, which usually leaves lists short enough to broadcast.
+    occurring = by_category(raw, LISTED_COLUMNS, F.count("*")).withColumnRenamed("category", "allowed_value")
+    accepted = materialize(occurring.join(entries, entries.columns, "left_semi"))
     for name in LISTED_COLUMNS:
-        values = entries.where(F.col("column_name") == name).distinct()
+        values = accepted.where(F.col("column_name") == name)
         flags = values.select(F.col("allowed_value").alias(name), F.lit(True).alias(_passes(name)))
-        raw = raw.join(flags, name, "left")
+        raw = Lookup(flags, [name]).join(raw, "left")
     return raw
 
 
@@ -51,18 +56,20 @@ def validate_rows(raw: DataFrame, allowed_values: DataFrame, max_inline: int = M
     """
     require_columns(raw, SUBSCRIBER_COLUMNS)
     rules: dict[str, Column] = {name: parse_number(name) >= 0 for name in NUMBERS}
-    rules["customer_id"] = ~is_blank(F.col("customer_id"))
-    rules["total_charges"] |= F.col("total_charges").isNull() | is_blank(F.col("total_charges"))
+    rules["customer_id"] = ~is_blank("customer_id")
+    rules["total_charges"] |= F.col("total_charges").isNull() | is_blank("total_charges")
     checked = _check_value_sets(raw, allowed_values, max_inline).withColumns(
         {_passes(name): rule for name, rule in rules.items()}
     )
 
-    failures = {name: ~F.col(_passes(name)).eqNullSafe(True) for name in SUBSCRIBER_COLUMNS}
-    return checked.select(
-        *raw.columns,
-        names_where(failures).alias("failed_columns"),
-        count_true(list(failures.values())).alias("n_failed"),
-    ).withColumn("verdict", F.when(F.col("n_failed") == 0, "accepted").otherwise("quarantined"))
+    failures = {name: F.expr(f"{_passes(name)} IS NOT TRUE") for name in SUBSCRIBER_COLUMNS}
+    passed = F.col("failed_columns") == ""
+    return checked.select(*raw.columns, names_where(failures).alias("failed_columns")).withColumns(
+        {
+            "n_failed": F.when(passed, 0).otherwise(F.size(F.split("failed_columns", ","))),
+            "verdict": F.when(passed, "accepted").otherwise("quarantined"),
+        }
+    )
 
 
 def service_consistency(silver: DataFrame) -> DataFrame:
