@@ -5,12 +5,13 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from holdfast.operators.cleaning import normalise_names
-from holdfast.plans import experiments, exploration, intake, medallion, publishing
+from holdfast.plans import experiments, intake, medallion, publishing, reports, splitting
+from holdfast.queries import all_queries
 from holdfast.schemas import SchemaError
 from holdfast.session import open_session
 from holdfast.settings import Settings
@@ -34,14 +35,15 @@ STREAMS = {
     "kpis": jobs.keep_kpis,
     "daily_churn": jobs.keep_daily_churn,
     "latest_features": keep_latest_features,
-    "predictions": jobs.keep_predictions,
+    "current_predictions": jobs.keep_predictions,
     "model_monitor": jobs.keep_model_monitor,
 }
 
 
-def _show(title: str, rows: DataFrame) -> None:
-    print(title)
-    rows.show(25, truncate=40)
+def _show(tables: Mapping[str, DataFrame]) -> None:
+    for title, rows in tables.items():
+        print(title)
+        rows.show(25, truncate=40)
 
 
 def _source(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
@@ -50,6 +52,13 @@ def _source(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
     return lake.spark.read.parquet(arguments.source)
 
 
+def _init(lake: Lake, _: argparse.Namespace) -> None:
+    """Create the zone folders that are missing, and list the zones."""
+    lake.create_zones()
+    for name, zone in lake.zones.items():
+        print(f"{name}: {zone.current() if zone.exists() else f'{zone.path} (empty)'}")
+
+
 def _ingest(lake: Lake, arguments: argparse.Namespace) -> None:
     """Load a source into Bronze, amplified."""
     medallion.ingest(lake, _source(lake, arguments), arguments.factor)
@@ -62,59 +71,72 @@ def _silver(lake: Lake, arguments: argparse.Namespace) -> None:
 
 def _gold(lake: Lake, _: argparse.Namespace) -> None:
     """Build the features and KPIs from Silver."""
-    _show("kpis", medallion.build_gold(lake)[-1].rows)
+    _show({"kpis": medallion.build_gold(lake)[-1].rows})
 
 
 def _rebuild(lake: Lake, arguments: argparse.Namespace) -> None:
     """Run ingest, silver and gold in turn."""
-    _show("kpis", medallion.rebuild(lake, _source(lake, arguments), arguments.factor)[-1].rows)
+    _show({"kpis": medallion.rebuild(lake, _source(lake, arguments), arguments.factor)[-1].rows})
 
 
 def _exports(lake: Lake, arguments: argparse.Namespace) -> None:
     """Read a folder of CSV exports whose headers differ, quarantining malformed lines."""
-    _show("malformed lines", intake.load_exports(lake, read_export_files(lake.spark, arguments.folder)).quarantined)
+    delivery = intake.load_exports(lake, read_export_files(lake.spark, arguments.folder))
+    _show({"malformed lines": delivery.quarantined})
 
 
 def _validate(lake: Lake, arguments: argparse.Namespace) -> None:
     """Sort the Bronze rows into accepted and quarantined ones."""
     raw = normalise_names(medallion.read_bronze(lake))
     delivery = intake.quarantine(lake, raw, lake.spark.read.parquet(arguments.allowed_values))
-    _show("failures", delivery.quarantined.groupBy("failed_columns").count().orderBy("count", ascending=False))
+    _show({"failures": delivery.quarantined.groupBy("failed_columns").count().orderBy("count", ascending=False)})
 
 
 def _merge(lake: Lake, arguments: argparse.Namespace) -> None:
     """Merge a batch of changed records into Silver."""
     merged = intake.merge_into_silver(lake, lake.spark.read.parquet(arguments.changes))
-    _show("merge", merged.groupBy("merge_action").count())
+    _show({"merge": merged.groupBy("merge_action").count()})
+
+
+def _audit(lake: Lake, _: argparse.Namespace) -> None:
+    """Report what cleaning drops, loses and fills in when it reads Bronze."""
+    _show(reports.audit_bronze(lake))
 
 
 def _explore(lake: Lake, _: argparse.Namespace) -> None:
-    """Write the exploration reports on Silver."""
-    for name, report in exploration.explore(lake).items():
-        _show(name, report)
+    """Report the integrity, distributions and associations of Silver."""
+    _show(reports.explore(lake))
+
+
+def _split(lake: Lake, _: argparse.Namespace) -> None:
+    """Write the Gold features as a train and a test side that share no subscriber."""
+    _show({"split": splitting.publish_split(lake, lake["features"].read()).summary})
 
 
 def _experiment(lake: Lake, arguments: argparse.Namespace) -> None:
     """Run a model experiment on the Gold features."""
-    _show(arguments.name, EXPERIMENTS[arguments.name](lake, lake["features"].read()))
+    _show({arguments.name: EXPERIMENTS[arguments.name](lake, lake["features"].read())})
 
 
 def _odds(lake: Lake, _: argparse.Namespace) -> None:
     """Estimate the odds ratios of the main risk factors from Silver."""
-    _show("odds ratios", experiments.estimate_odds(lake["silver"].read()))
+    _show({"odds ratios": experiments.estimate_odds(lake["silver"].read())})
 
 
 def _train(lake: Lake, _: argparse.Namespace) -> None:
     """Tune the forest on the Gold features, and publish it with its test predictions."""
     release = publishing.release_model(lake)
-    _show("split", release.split_summary)
-    _show("cross-validation", release.cross_validation)
-    _show("test quality", release.quality)
+    _show({"split": release.split_summary, "cross-validation": release.cross_validation, "test": release.quality})
 
 
 def _score(lake: Lake, arguments: argparse.Namespace) -> None:
     """Score subscribers with the published model."""
-    _show("predictions", publishing.score_subscribers(lake, lake.spark.read.parquet(arguments.subscribers)))
+    _show({"predictions": publishing.score_subscribers(lake, lake.spark.read.parquet(arguments.subscribers))})
+
+
+def _evaluate(lake: Lake, arguments: argparse.Namespace) -> None:
+    """Report the quality of models from their scores and the outcomes."""
+    _show(reports.evaluate_scores(lake, lake.spark.read.parquet(arguments.scores)))
 
 
 def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -123,12 +145,18 @@ def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
     STREAMS[arguments.zone](lake, feed)
 
 
+def _query(lake: Lake, arguments: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables, and keep its result as a report."""
+    result = all_queries()[arguments.name](lake.spark, arguments.data_dir)
+    _show({arguments.name: lake.report(arguments.name).replace(result)})
+
+
 def _inspect(lake: Lake, arguments: argparse.Namespace) -> None:
     """Print the columns and first rows of a zone or report."""
     readers = {"bronze": medallion.read_bronze, "latest_features": read_latest_features}
     zone = lake.zones.get(arguments.name) or lake.report(arguments.name)
     rows = readers[arguments.name](lake) if arguments.name in readers else zone.read()
-    exploration.inspect_table(rows, arguments.rows).orderBy("row_no").show(arguments.rows, truncate=40)
+    reports.inspect_table(rows, arguments.rows).orderBy("row_no").show(arguments.rows, truncate=40)
 
 
 def _superseded(lake: Lake, _: argparse.Namespace) -> None:
@@ -150,6 +178,7 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    command(_init)
     for loader in map(command, (_rebuild, _ingest)):
         loader.add_argument("source", help="a file or folder that all executors can read")
         loader.add_argument("--format", choices=("csv", "parquet"), default="csv")
@@ -161,17 +190,23 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     command(_exports).add_argument("folder")
     command(_validate).add_argument("allowed_values", help="Parquet rows of column_name and allowed_value")
     command(_merge).add_argument("changes", help="Parquet rows of the change feed")
+    command(_audit)
     command(_explore)
+    command(_split)
     command(_experiment).add_argument("name", choices=EXPERIMENTS)
     command(_odds)
     command(_train)
     command(_score).add_argument("subscribers", help="Parquet rows shaped like Silver")
+    command(_evaluate).add_argument("scores", help="Parquet rows of scores and outcomes")
     stream = command(_stream)
     stream.add_argument("zone", choices=STREAMS)
     stream.add_argument("folder")
     stream.add_argument("--format", choices=("csv", "parquet"), default=Feed.format)
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     stream.add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
+    query = command(_query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("data_dir", help="the folder of input tables")
     inspect = command(_inspect)
     inspect.add_argument("name")
     inspect.add_argument("--rows", type=int, default=5)

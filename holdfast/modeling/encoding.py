@@ -93,10 +93,14 @@ class Encoding:
         numbered = [(number, *slot) for number, slot in enumerate(self.slots)]
         return small_table(spark, numbered, "slot_no int, column_name string, category string")
 
+    def apply(self, features: DataFrame) -> DataFrame:
+        """The feature rows with their vector in the column ``features``."""
+        return PipelineModel(list(self.stages)).transform(features)
+
     def arrays(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and the vector as a plain array, which is null if a number is missing."""
-        encoded = PipelineModel(list(self.stages)).transform(features)
-        return encoded.select(*keep, F.when(has_all_numbers(), vector_to_array("features")).alias("features"))
+        array = F.when(has_all_numbers(), vector_to_array("features"))
+        return self.apply(features).select(*keep, array.alias("features"))
 
 
 def _stages(vocabularies: Mapping[str, Sequence[str]]) -> list[Transformer]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import SEED
@@ -45,6 +45,14 @@ def training_table(rows: DataFrame) -> DataFrame:
     return materialize(hashed.hint("rebalance", "_order").sortWithinPartitions("_order").drop("_order"))
 
 
+def _label_for(classifier: Estimator) -> Column:
+    # Given rows without a leaver, a forest has no probability of leaving unless both classes are declared.
+    # A logistic regression must not be told: it would then take those rows to be all leavers.
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    metadata = {} if isinstance(classifier, LogisticRegression) else two_classes
+    return F.col("churn").cast("double").alias("label", metadata=metadata)
+
+
 def _drop_summary(spark: SparkSession, model: Model) -> None:
     # The training summary refers to the session and would be shipped to every scoring task with the
     # model. In Spark 4.1 that fails as soon as the session has observed a metric.
@@ -56,8 +64,6 @@ def fit(classifier: Estimator, rows: DataFrame, encoding: Encoding | None = None
     encoding = encoding or Encoding.learn(rows)
     if not encoding.vocabularies:
         raise ValueError("there are no usable rows to train on")
-    # With both classes declared, the model has two probabilities even if the rows show only one class.
-    label = F.col("churn").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    model = classifier.fit(PipelineModel(list(encoding.stages)).transform(rows).select("features", label))
+    model = classifier.fit(encoding.apply(rows).select("features", _label_for(classifier)))
     _drop_summary(rows.sparkSession, model)
     return PipelineModel([*encoding.stages, model])

@@ -34,7 +34,9 @@ def call_list(
     return top_rows(subscribers, by, [F.desc("p_churn"), "base_id"], size).select(*by, "rank_no", "base_id", "p_churn")
 
 
-def revenue_exposure(scores: DataFrame, by: Sequence[str], threshold: float = OPERATING_THRESHOLD) -> DataFrame:
+def revenue_exposure(
+    scores: DataFrame, by: Sequence[str] = (*BY_MODEL, "contract"), threshold: float = OPERATING_THRESHOLD
+) -> DataFrame:
     """Monthly revenue in all, of the flagged subscribers, and as expected to be lost."""
     charges = F.zeroifnull(finite("monthly_charges"))
     return (

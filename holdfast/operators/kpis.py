@@ -13,7 +13,6 @@ from holdfast.functions.text import names_where
 from holdfast.schemas import SchemaError, present
 
 KPI_GROUPINGS = ("contract", "tenure_bucket")
-KPI_INPUTS = (*KPI_GROUPINGS, "monthly_charges", "churn")
 SEGMENTS = ("contract", "tenure_bucket", "internet_service")
 
 

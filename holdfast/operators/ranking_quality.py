@@ -143,17 +143,15 @@ def approximate_roc_area(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return steps.groupBy(*groups).agg(_area_under_roc().alias("approx_auc"))
 
 
-def decile_lift(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Per tenth of the risk list: its lift, and the share of all leavers reached so far.
+def decile_lift(steps: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """Per tenth of the risk list: its lift, and the share of all leavers reached so far, from ``score_steps``.
 
     Decile 1 is the riskiest, and tied scores share a decile.
     """
     group_rows = F.col("total_pos") + F.col("total_neg")
     decile = (F.call_function("div", _n_higher() * 10, group_rows) + 1).cast("int")
-    deciles = (
-        score_steps(scores, by)
-        .groupBy(*by, "total_pos", "total_neg", decile.alias("decile"))
-        .agg(_n_rows().alias("n_rows"), F.sum("pos").alias("n_churned"), F.max("tp").alias("captured"))
+    deciles = steps.groupBy(*by, "total_pos", "total_neg", decile.alias("decile")).agg(
+        _n_rows().alias("n_rows"), F.sum("pos").alias("n_churned"), F.max("tp").alias("captured")
     )
     return deciles.select(
         *by,

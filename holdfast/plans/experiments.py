@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import side_by_side
@@ -30,34 +30,13 @@ from holdfast.operators.ordering import top_rows
 from holdfast.operators.ranking_quality import curve_points, quality_summary, roc_area, score_steps
 from holdfast.operators.replicas import one_per_subscriber
 from holdfast.operators.reshape import union_by_name
+from holdfast.plans.splitting import Split, split_replicas, split_subscribers
 from holdfast.sources.scratch import materialize
 from holdfast.sources.zones import Lake
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Split:
-    """Rows with a ``side`` that is known not to leak, and the stored summary of both sides."""
-
-    rows: DataFrame
-    summary: DataFrame
-
-    @property
-    def train(self) -> DataFrame:
-        """The rows to learn from."""
-        return splits.train_side(self.rows)
-
-    @property
-    def test(self) -> DataFrame:
-        """The held-out rows."""
-        return splits.held_out_side(self.rows)
-
-    def size(self, measure: str, side: str | None = None) -> Column:
-        """A count from the summary, for one side or for both together."""
-        return overall(self.summary.where(F.col("side") == side) if side else self.summary, F.sum(measure))
-
-
 @dataclass(frozen=True)
 class Trial:
     """Models fitted on one split, the ``score_steps`` of its test side, and their quality there."""
@@ -68,22 +47,9 @@ class Trial:
     quality: DataFrame
 
 
-def checked_split(lake: Lake, rows: DataFrame) -> Split:
-    """Split by subscriber, report each side's size and class balance, and stop if the sides overlap."""
-    sides = splits.split_by_subscriber(rows)
-    summary = lake.report("split_summary").replace(splits.split_summary(sides))
-    splits.require_no_leak(summary)
-    return Split(sides, summary)
-
-
-def split_subscribers(lake: Lake, features: DataFrame) -> Split:
-    """A checked split of one usable row per subscriber."""
-    return checked_split(lake, training_table(one_per_subscriber(usable_rows(features))))
-
-
 def try_models(lake: Lake, features: DataFrame, classifiers: Mapping[str, Estimator]) -> Trial:
     """Fit classifiers on one split and one encoding, replicas included, and report their test quality."""
-    split = checked_split(lake, training_table(usable_rows(features)))
+    split = split_replicas(lake, features)
     encoding = Encoding.learn(split.train)
     models = side_by_side(lake.spark, lambda name: fit(classifiers[name], split.train, encoding), classifiers)
     steps = score_steps(materialize(score_with_each(models, split.test)))

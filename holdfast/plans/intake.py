@@ -26,7 +26,7 @@ class Delivery:
 
 
 def _store_by_verdict(zone: Zone, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stored = zone.replace(rows, partition_by=["verdict"])
+    stored = zone.replace(rows, partition_by="verdict")
     passed = F.col("verdict") == "accepted"
     return stored.where(passed).drop("verdict"), stored.where(~passed).drop("verdict")
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from holdfast.functions.text import snake_case_name
 from holdfast.operators.amplify import amplify
 from holdfast.operators.cleaning import clean
 from holdfast.operators.features import gold_features
-from holdfast.operators.kpis import KPI_INPUTS, by_falling_churn, kpi_table
+from holdfast.operators.kpis import by_falling_churn, kpi_table
 from holdfast.settings import DEFAULT_FACTOR
 from holdfast.sources.csv import read_csv, write_csv
-from holdfast.sources.zones import Lake
+from holdfast.sources.zones import Lake, Zone
 
 log = logging.getLogger(__name__)
 
@@ -36,24 +37,25 @@ class StageResult:
         return f"{self.stage}: read {self.rows_read} rows, wrote {written}"
 
 
-class _Counted:
-    """Rows that are counted while they pass through a write, which saves reading them a second time."""
+def _counted(rows: DataFrame, counter: Observation) -> DataFrame:
+    """Count the rows while they pass through a write, which saves reading them a second time."""
+    return rows.observe(counter, F.count("*").alias("n_rows"))
 
-    def __init__(self, rows: DataFrame) -> None:
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("n_rows"))
 
-    @property
-    def total(self) -> int:
-        return self._observation.get["n_rows"]
-
-
-def _finished(stage: str, rows_read: int, rows_written: int, rows: DataFrame) -> StageResult:
-    result = StageResult(stage, rows_read, rows_written, rows)
+def _reported(result: StageResult) -> StageResult:
     log.info("%s", result)
     return result
 
 
+def _run_stage(stage: str, source: DataFrame, rule: Callable[[DataFrame], DataFrame], zone: Zone) -> StageResult:
+    read, written = Observation(), Observation()
+    stored = zone.replace(_counted(rule(_counted(source, read)), written))
+    rows_written = written.get["n_rows"]
+    # Spark removes the parts of a plan that turn out to yield nothing, and their counters with them.
+    rows_read = read.get["n_rows"] if rows_written else source.count()
+    return _reported(StageResult(stage, rows_read, rows_written, stored))
+
+
 def read_bronze(lake: Lake, schema: StructType | None = None) -> DataFrame:
     """The Bronze zone with a declared schema, or as text under its own header."""
     return read_csv(lake.spark, lake["bronze"].current(), schema)
@@ -62,39 +64,38 @@ def read_bronze(lake: Lake, schema: StructType | None = None) -> DataFrame:
 def ingest(lake: Lake, source: DataFrame, factor: int = DEFAULT_FACTOR) -> StageResult:
     """Replace Bronze with the source as CSV, amplified ``factor`` times. Nothing is cleaned or renamed."""
     id_column = next((name for name in source.columns if snake_case_name(name) == "customer_id"), "customer_id")
-    bronze = _Counted(amplify(source, factor, id_column=id_column))
+    bronze, written = amplify(source, factor, id_column=id_column), Observation()
     with lake["bronze"].new_version() as folder:
-        write_csv(bronze.rows, folder)
-    return _finished("bronze", bronze.total // max(factor, 1), bronze.total, read_bronze(lake, bronze.rows.schema))
+        write_csv(_counted(bronze, written), folder)
+    n_rows = written.get["n_rows"]
+    return _reported(StageResult("bronze", n_rows // max(factor, 1), n_rows, read_bronze(lake, bronze.schema)))
 
 
 def build_silver(lake: Lake, *, require_all_columns: bool = False, strict_label: bool = False) -> StageResult:
-    """Replace Silver with the cleaned Bronze rows.
+    """Replace Silver with the cleaned Bronze rows, once they are known to fit its schema.
 
     Columns other than ``customer_id`` may be absent unless ``require_all_columns`` is set. With
     ``strict_label``, an unknown label becomes null instead of counting as a subscriber who stayed.
     """
-    bronze = _Counted(read_bronze(lake))
-    silver = _Counted(clean(bronze.rows, strict_label))
-    schemas.require_columns(silver.rows, schemas.SUBSCRIBER_COLUMNS if require_all_columns else ["customer_id"])
-    schemas.require_types(silver.rows, schemas.SILVER)
-    stored = lake["silver"].replace(silver.rows)
-    return _finished("silver", bronze.total, silver.total, stored)
+
+    def clean_and_check(bronze: DataFrame) -> DataFrame:
+        silver = clean(bronze, strict_label)
+        schemas.require_columns(silver, schemas.SUBSCRIBER_COLUMNS if require_all_columns else ["customer_id"])
+        schemas.require_types(silver, schemas.SILVER)
+        return silver
+
+    return _run_stage("silver", read_bronze(lake), clean_and_check, lake["silver"])
 
 
 def build_features(lake: Lake) -> StageResult:
     """Replace the Gold features with those of the current Silver rows."""
-    features = _Counted(gold_features(lake["silver"].read()))
-    stored = lake["features"].replace(features.rows)
-    return _finished("gold_features", features.total, features.total, stored)
+    return _run_stage("gold_features", lake["silver"].read(), gold_features, lake["features"])
 
 
 def build_kpis(lake: Lake, features: DataFrame) -> StageResult:
     """Replace the KPI table with the KPIs of these rows, and present it by falling churn."""
-    counted = _Counted(features.select(schemas.present(features, KPI_INPUTS)))
-    kpis = _Counted(kpi_table(counted.rows))
-    stored = lake["kpis"].replace(kpis.rows)
-    return _finished("gold_kpis", counted.total, kpis.total, by_falling_churn(stored))
+    result = _run_stage("gold_kpis", features, kpi_table, lake["kpis"])
+    return replace(result, rows=by_falling_churn(result.rows))
 
 
 def build_gold(lake: Lake) -> list[StageResult]:

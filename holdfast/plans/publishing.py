@@ -14,7 +14,8 @@ from holdfast.operators.campaigns import predictions
 from holdfast.operators.features import gold_features
 from holdfast.operators.ranking_quality import quality_summary, score_steps
 from holdfast.operators.replicas import one_per_subscriber
-from holdfast.plans.experiments import split_subscribers, tune
+from holdfast.plans.experiments import tune
+from holdfast.plans.splitting import split_subscribers
 from holdfast.schemas import present
 from holdfast.sources.scratch import materialize
 from holdfast.sources.zones import Lake
@@ -53,8 +54,8 @@ def retrain_model(lake: Lake, features: DataFrame) -> None:
 
 
 def score_subscribers(lake: Lake, subscribers: DataFrame) -> DataFrame:
-    """Replace the prediction table with the published model's verdict on these subscribers."""
-    return lake["predictions"].replace(predict(load_model(lake["model"]), subscribers))
+    """Replace the predictions for current subscribers with the published model's verdict on these."""
+    return lake["current_predictions"].replace(predict(load_model(lake["model"]), subscribers))
 
 
 def encode_subscribers(lake: Lake, history: DataFrame, subscribers: DataFrame) -> DataFrame:

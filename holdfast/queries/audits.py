@@ -48,13 +48,16 @@ kinds AS (
         WHEN TRY_CAST(regexp_extract(category, '^{sql.WHITE_SPACE}([+-]?[0-9]+){sql.WHITE_SPACE}$', 1) AS BIGINT)
              IS NOT NULL THEN 'integer'
         WHEN {sql.parsed("category")} IS NOT NULL THEN 'decimal' ELSE 'other' END AS kind
-    FROM texts)
+    FROM texts),
+columns AS (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE table_name IN ('bronze_subscribers', 'legacy_subscribers'))
 SELECT table_name, column_name,
        count(*) FILTER (kind = 'empty') AS n_empty, count(*) FILTER (kind = 'integer') AS n_integer,
        count(*) FILTER (kind = 'decimal') AS n_decimal, count(*) FILTER (kind = 'other') AS n_other,
-       CASE WHEN n_other > 0 OR n_empty = count(*) THEN 'string' WHEN n_decimal > 0 THEN 'double' ELSE 'bigint' END
+       CASE WHEN n_other > 0 OR n_empty = count(kind) THEN 'string' WHEN n_decimal > 0 THEN 'double' ELSE 'bigint' END
            AS inferred_type
-FROM kinds GROUP BY table_name, column_name
+FROM columns LEFT JOIN kinds USING (table_name, column_name) GROUP BY table_name, column_name
 """
 
 

@@ -38,7 +38,7 @@ GROUP BY model_name, base_id QUALIFY rank_no <= 100
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged subscribers and the monthly revenue at stake, per model and contract."""
-    return campaigns.revenue_exposure(read_table(spark, data_dir, "holdout_scores"), ["model_name", "contract"])
+    return campaigns.revenue_exposure(read_table(spark, data_dir, "holdout_scores"))
 
 
 REVENUE_AT_RISK_SQL = f"""

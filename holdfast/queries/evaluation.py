@@ -82,7 +82,7 @@ def approx_auc_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the top of each model's risk list concentrates the leavers, to size a campaign."""
-    return ranking_quality.decile_lift(_scores(spark, data_dir))
+    return ranking_quality.decile_lift(ranking_quality.score_steps(_scores(spark, data_dir)))
 
 
 RISK_DECILE_LIFT_SQL = f"""{_JUDGED},

@@ -8,7 +8,7 @@ from holdfast.operators import profiling
 from holdfast.operators.distributions import exact_quantiles
 from holdfast.operators.replicas import with_base_id
 from holdfast.operators.reshape import union_by_name
-from holdfast.plans.exploration import explore, inspect_table
+from holdfast.plans.reports import explore, inspect_table
 from holdfast.queries import sql_fragments as sql
 from holdfast.schemas import CATEGORIES, MEASURES, NUMBERS, SUBSCRIBER_COLUMNS
 from holdfast.sources.tables import DECLARED_SCHEMAS, read_table, read_tables, table_path

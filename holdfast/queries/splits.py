@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import splits
-from holdfast.plans.experiments import checked_split
+from holdfast.plans.splitting import publish_split
 from holdfast.queries import sql_fragments as sql
 from holdfast.sources.tables import read_table, read_tables
 from holdfast.sources.zones import scratch_lake
@@ -24,9 +24,8 @@ def _silver_and_lists(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def subscriber_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side of every subscriber in an 80/20 split that keeps all its replicas together."""
-    rows = splits.labelled_rows(read_table(spark, data_dir, "silver_subscribers"))
-    split = checked_split(scratch_lake(spark), rows)
+    """Write the two sides of an 80/20 split that keeps replicas together, and list each subscriber's side."""
+    split = publish_split(scratch_lake(spark), read_table(spark, data_dir, "silver_subscribers"))
     return split.rows.groupBy("base_id", "side").agg(F.count("*").alias("n_rows"))
 
 

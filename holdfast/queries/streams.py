@@ -67,7 +67,7 @@ def stream_score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     retrain_model(lake, gold_features(read_table(spark, data_dir, "silver_subscribers")))
     jobs.keep_predictions(lake, Feed(table_path(data_dir, "current_subscribers")))
-    return lake["predictions"].read()
+    return lake["current_predictions"].read()
 
 
 def stream_confusion_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

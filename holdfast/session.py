@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,16 @@ def open_session(
         map={**SESSION_OPTIONS, **settings.s3_options(), **(options or {})}
     )
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
+
+
+@contextmanager
+def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the options that the session's owner has not set."""
+    unset = {name: value for name, value in options.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

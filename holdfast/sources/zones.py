@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.session import default_options
 from holdfast.settings import DEFAULT_DATABASE
 from holdfast.sources import files
 from holdfast.sources.catalog import CatalogTable
@@ -31,12 +32,14 @@ ZONE_FOLDERS = {
     "features": "gold/churn_features",
     "kpis": "gold/churn_kpis",
     "predictions": "gold/churn_predictions",
-    "model": "models/rf_churn",
-    "exports": "intake/exports",
-    "validated": "intake/validated",
+    "current_predictions": "gold/current_predictions",
+    "split": "gold/churn_split",
     "latest_features": "gold/latest_features",
     "daily_churn": "gold/daily_churn",
     "model_monitor": "gold/model_monitor",
+    "model": "models/rf_churn",
+    "exports": "intake/exports",
+    "validated": "intake/validated",
 }
 ZONE_TABLES = {"silver": "silver_churn_clean", "features": "gold_churn_features", "kpis": "gold_churn_kpis"}
 REPORTS_FOLDER = "logs"
@@ -44,6 +47,9 @@ REPORTS_FOLDER = "logs"
 _VERSION = re.compile(r"v([0-9]+)-\w+")
 _MARKER = "_PUBLISHED"
 
+# With a file open per subfolder, a task need not sort its rows before it writes them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class Zone:
     """One replaceable data set.
@@ -74,15 +80,20 @@ class Zone:
         newest_first = reversed(self.versions())
         return next((folder for folder in newest_first if files.exists(self.spark, f"{folder}/{_MARKER}")), None)
 
+    def _has_loose_files(self) -> bool:
+        names = files.child_names(self.spark, self.path)
+        return any(not name.startswith(("_", ".")) and not _VERSION.fullmatch(name) for name in names)
+
+    def exists(self) -> bool:
+        """Whether there is anything to read."""
+        return bool(self.published() or self._initial or self._has_loose_files())
+
     def current(self) -> str:
         """The path that readers should read."""
         folder = self.published() or self._initial
-        if folder:
-            return folder
-        names = files.child_names(self.spark, self.path)
-        if any(not name.startswith(("_", ".")) and not _VERSION.fullmatch(name) for name in names):
-            return self.path
-        raise FileNotFoundError(f"nothing has been published in {self.path}")
+        if not folder and not self._has_loose_files():
+            raise FileNotFoundError(f"nothing has been published in {self.path}")
+        return folder or self.path
 
     def superseded(self) -> list[str]:
         """The versions before the published one. Nothing new will read them, so they may be deleted."""
@@ -119,10 +130,11 @@ class Zone:
         """The current rows of a Parquet zone."""
         return self.spark.read.parquet(self.current())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish the rows as Parquet and return them as stored, so that they are computed only once."""
-        with self.new_version(rows.schema) as folder:
-            rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        options = _UNSORTED_WRITE if partition_by else {}
+        with self.new_version(rows.schema) as folder, default_options(rows.sparkSession, options):
+            rows.write.parquet(folder, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -61,13 +61,24 @@ def refresh_zone(feed: Feed, totals: DataFrame, zone: Zone) -> None:
     for_each_batch(feed, totals, zone, zone.replace, "complete")
 
 
-def append_to_zone(feed: Feed, rows: DataFrame, zone: Zone) -> None:
-    """Append a stream to a version of its own, through Spark's exactly-once Parquet sink.
+def _rows_to_inherit(zone: Zone, schema: StructType) -> DataFrame:
+    """What a batch job left in the zone, as a stream that delivers it once."""
+    inherits = zone.exists() and not zone.current().endswith(_STREAM_TAG)
+    # A restarted stream must have as many sources as before, so "nothing" is a pattern without matches.
+    return Feed(zone.current() if inherits else f"{zone.path}/{{nothing}}").open(zone.spark, schema)
 
-    The version is published once the backlog is worked off, and grows from then on. If a batch job has
-    replaced it meanwhile, the stream starts a new one from the beginning of the feed.
+
+def append_to_zone(
+    feed: Feed, rows: DataFrame, zone: Zone, admit: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append a stream to a zone, through Spark's exactly-once Parquet sink.
+
+    That sink needs a folder of its own. The stream therefore takes over the zone's present rows into a
+    new version, which is published once the backlog is worked off and grows from then on. ``admit``
+    sees the old rows as well as the new, so it can turn away what the zone already holds.
     """
     live = zone.versions()[len(zone.superseded()) :]
     folder = next((version for version in live if version.endswith(_STREAM_TAG)), None) or zone.next_folder(_STREAM_TAG)
-    writer = rows.writeStream.format("parquet").option("path", folder)
-    feed.run(writer, f"{folder}/_checkpoint", caught_up=lambda: zone.publish(folder, rows.schema))
+    admitted = admit(rows.unionByName(_rows_to_inherit(zone, rows.schema)))
+    writer = admitted.writeStream.format("parquet").option("path", folder)
+    feed.run(writer, f"{folder}/_checkpoint", caught_up=lambda: zone.publish(folder, admitted.schema))

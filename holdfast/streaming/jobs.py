@@ -11,16 +11,17 @@ from holdfast.operators.changes import daily_churn
 from holdfast.operators.cleaning import clean_each_row
 from holdfast.operators.decision_quality import operating_measures
 from holdfast.operators.kpis import kpi_table
+from holdfast.session import default_options
 from holdfast.sources.zones import Lake
 from holdfast.streaming.feeds import Feed, append_to_zone, refresh_zone
-from holdfast.streaming.repeats import first_deliveries, state_on_disk
+from holdfast.streaming.repeats import STATE_ON_DISK, first_deliveries
 
 
 def keep_silver(lake: Lake, feed: Feed, schema: StructType = schemas.RAW) -> None:
-    """Clean raw rows as they land, and append to Silver those that have not come before."""
+    """Clean raw rows as they land, and append to Silver those that it does not hold yet."""
     cleaned = clean_each_row(feed.open(lake.spark, schema))
-    with state_on_disk(lake.spark):
-        append_to_zone(feed, first_deliveries(cleaned), lake["silver"])
+    with default_options(lake.spark, STATE_ON_DISK):
+        append_to_zone(feed, cleaned, lake["silver"], admit=first_deliveries)
 
 
 def keep_kpis(lake: Lake, feed: Feed) -> None:
@@ -32,14 +33,14 @@ def keep_daily_churn(lake: Lake, feed: Feed) -> None:
     """Refresh churn per day and contract. Each update counts once, on its own day, however late it is."""
     changes = feed.open(lake.spark, schemas.UPDATES).where(F.col("changed_at").isNotNull())
     needed = changes.select("update_id", "changed_at", "sent_at", "contract", "churn")
-    with state_on_disk(lake.spark):
+    with default_options(lake.spark, STATE_ON_DISK):
         refresh_zone(feed, daily_churn(first_deliveries(needed, ["update_id"])), lake["daily_churn"])
 
 
 def keep_predictions(lake: Lake, feed: Feed) -> None:
     """Score arriving subscribers with the model that is published when the job starts."""
     subscribers = feed.open(lake.spark, schemas.UNLABELLED)
-    append_to_zone(feed, predict(load_model(lake["model"]), subscribers), lake["predictions"])
+    append_to_zone(feed, predict(load_model(lake["model"]), subscribers), lake["current_predictions"])
 
 
 def keep_model_monitor(lake: Lake, feed: Feed) -> None:

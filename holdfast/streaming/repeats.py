@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -17,25 +16,12 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start in this block keep their state in RocksDB, unless the session chose a store."""
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def first_deliveries(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """The first row of each ``key``, or each distinct row once.
 
-    There is no watermark, because a repeat may come at any time; the state holds every key and belongs
-    in ``state_on_disk``. Streaming deduplication sends all copies of a row to one task, so copies are
-    first collapsed within each Arrow batch, where they are read.
+    There is no watermark, because a repeat may come at any time. The state holds every key, so start the
+    stream with ``STATE_ON_DISK``. Streaming deduplication sends all copies of a row to one task, which is
+    why copies are first collapsed within each Arrow batch, where they are read.
     """
 
     def collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
