@@ -10,16 +10,19 @@ import pytest
 from holdfast.session import open_session
 from holdfast.settings import Settings
 from holdfast.sources.zones import Lake
+from tests.data_sets import write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     options = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
     session = open_session("holdfast-tests", Settings(), options=options)
@@ -27,10 +30,43 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that sets a session option until the test ends."""
+    earlier = {}
+
+    def set_option(name: str, value: object) -> None:
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield set_option
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def small_tables() -> Path:
+    """The supplied tables at their smallest scale."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def supplied_tables() -> Path:
+    """The supplied tables at a scale that is large enough to train on."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> Path:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def empty_tables(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
