@@ -48,7 +48,7 @@ def _show(tables: Mapping[str, DataFrame]) -> None:
 
 def _source(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
     if arguments.format == "csv":
-        return read_source_csv(lake.spark, arguments.source)
+        return read_source_csv(lake.spark, arguments.source, line_breaks=arguments.line_breaks)
     return lake.spark.read.parquet(arguments.source)
 
 
@@ -182,6 +182,7 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     for loader in map(command, (_rebuild, _ingest)):
         loader.add_argument("source", help="a file or folder that all executors can read")
         loader.add_argument("--format", choices=("csv", "parquet"), default="csv")
+        loader.add_argument("--line-breaks", action="store_true", help="allow them in CSV values; one task per file")
         loader.add_argument("--factor", type=int, default=settings.factor, help="replicas per row (%(default)s)")
     silver = command(_silver)
     silver.add_argument("--all-columns", action="store_true", help="fail unless all subscriber columns are there")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 1_000_000
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -20,6 +22,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """One task per core, but fewer if they would have next to nothing to do, and more if they would be huge."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
+    return max(worthwhile, math.ceil(n_rows / _MAX_TASK_ROWS), 1)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``job`` for every item and return the results by item. Jobs inherit the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

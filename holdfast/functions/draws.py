@@ -6,12 +6,21 @@ cluster draws other numbers. A draw made from a hash depends on the row's values
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.text import sql_name
+
 SEED = 42
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of these columns. Spark's own skips nulls, and so takes (a, null) for (null, a)."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(sql_name, columns))})")
+
+
 def uniform_draw(purpose: str, *keys: Column | str, seed: int = SEED) -> Column:
     """A number spread evenly over [0, 1). Draws for different purposes or seeds are independent."""
     hashed = F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)

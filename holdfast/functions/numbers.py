@@ -42,6 +42,11 @@ def parse_number(name: str) -> Column:
     )
 
 
+def is_number(name: str) -> Column:
+    """Whether ``parse_number`` accepts the text. Plain numbers are recognised without being converted."""
+    return F.expr(f"{sql_name(name)} RLIKE r'{_SHORT_UNSIGNED_DECIMAL}'") | parse_number(name).isNotNull()
+
+
 def parse_integer(name: str) -> Column:
     """A text column as signed 64-bit integers, allowing padding; null for other text."""
     text = sql_name(name)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.modeling.encoding import has_all_numbers
+from holdfast.modeling.encoding import has_all_numbers, similar_rows_together
 from holdfast.operators.campaigns import predictions
 from holdfast.operators.features import gold_features
 from holdfast.operators.reshape import union_by_name
+from holdfast.sources.scratch import materialize
 from holdfast.sources.zones import Zone
 
 
@@ -22,10 +23,13 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select(*features.columns, p_churn.alias("p_churn"))
 
 
-def score_with_each(models: Mapping[str, PipelineModel], features: DataFrame) -> DataFrame:
-    """``model_name``, ``p_churn`` and ``churn`` for every model and row, ready to be evaluated together."""
-    scores = {name: score(model, features).select("p_churn", "churn") for name, model in models.items()}
-    return union_by_name(scores, "model_name")
+def score_with_each(
+    models: Mapping[str, PipelineModel], features: DataFrame, keep: Sequence[str] = ("churn",)
+) -> DataFrame:
+    """``model_name``, ``keep`` and ``p_churn`` for every model and row, stored to be evaluated together."""
+    arranged = similar_rows_together(features.hint("rebalance"))
+    scores = {name: score(model, arranged).select(*keep, "p_churn") for name, model in models.items()}
+    return materialize(union_by_name(scores, "model_name"))
 
 
 def predict(model: PipelineModel, subscribers: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import SEED
 from holdfast.functions.outcomes import has_label
-from holdfast.modeling.encoding import MODEL_INPUTS, Encoding, has_all_numbers
+from holdfast.modeling.encoding import MODEL_INPUTS, Encoding, has_all_numbers, similar_rows_together
+from holdfast.operators.replicas import one_per_subscriber
+from holdfast.operators.skew import deal_out
 from holdfast.schemas import require_columns
 from holdfast.sources.scratch import materialize
 
@@ -35,14 +39,36 @@ def usable_rows(features: DataFrame) -> DataFrame:
     return features.where(F.col("base_id").isNotNull() & has_label() & has_all_numbers())
 
 
-def training_table(rows: DataFrame) -> DataFrame:
-    """Store the rows in even partitions and a fixed order, ready for the many passes of a fit.
+def usable_subscribers(features: DataFrame) -> DataFrame:
+    """One usable row per subscriber, stored because a job reads them many times."""
+    return materialize(one_per_subscriber(usable_rows(features)))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """An encoding and the stored vectors of the rows that it was learned from, for any number of fits."""
+
+    encoding: Encoding
+    vectors: DataFrame
 
-    A forest draws its bootstrap samples by position. With the order fixed, a task that is rerun after
-    the loss of an executor draws the same samples again.
-    """
-    hashed = rows.withColumn("_order", F.xxhash64(*rows.columns))
-    return materialize(hashed.hint("rebalance", "_order").sortWithinPartitions("_order").drop("_order"))
+    @classmethod
+    def of(cls, rows: DataFrame) -> TrainingSet:
+        """Encode usable feature rows once, and store them in a layout that their values alone decide.
+
+        A forest draws its bootstrap samples by position. With positions fixed, it depends neither on
+        how the input was stored, nor on held-out rows, nor on which tasks had to be run again.
+        """
+        encoding = Encoding.learn(rows)
+        if not encoding.vocabularies:
+            raise ValueError("there are no usable rows to train on")
+        laid_out = similar_rows_together(deal_out(rows.select(*MODEL_INPUTS, "churn")))
+        return cls(encoding, materialize(encoding.apply(laid_out).select("features", "churn")))
+
+    def fit(self, classifier: Estimator) -> PipelineModel:
+        """Fit a classifier. The result includes the encoding, and so applies to plain feature rows."""
+        model = classifier.fit(self.vectors.select("features", _label_for(classifier)))
+        _drop_summary(self.vectors.sparkSession, model)
+        return PipelineModel([*self.encoding.stages, model])
 
 
 def _label_for(classifier: Estimator) -> Column:
@@ -57,13 +83,3 @@ def _drop_summary(spark: SparkSession, model: Model) -> None:
     # The training summary refers to the session and would be shipped to every scoring task with the
     # model. In Spark 4.1 that fails as soon as the session has observed a metric.
     model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-
-
-def fit(classifier: Estimator, rows: DataFrame, encoding: Encoding | None = None) -> PipelineModel:
-    """Fit a classifier. The result includes the encoding, which is learned from ``rows`` unless given."""
-    encoding = encoding or Encoding.learn(rows)
-    if not encoding.vocabularies:
-        raise ValueError("there are no usable rows to train on")
-    model = classifier.fit(encoding.apply(rows).select("features", _label_for(classifier)))
-    _drop_summary(rows.sparkSession, model)
-    return PipelineModel([*encoding.stages, model])

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import side_by_side
-from holdfast.modeling.encoding import Encoding
 from holdfast.modeling.scoring import score
-from holdfast.modeling.training import compact_forest, fit
+from holdfast.modeling.training import TrainingSet, compact_forest
 from holdfast.operators.ordering import top_rows
 from holdfast.operators.ranking_quality import roc_area
 from holdfast.operators.splits import assign_folds
@@ -42,13 +41,11 @@ def cross_validate(rows: DataFrame, depths: Sequence[int] = DEPTHS, n_folds: int
     spark = rows.sparkSession
     folded = assign_folds(rows, n_folds)
     folds = range(1, n_folds + 1)
-    rest = {fold: folded.where(F.col("fold") != fold) for fold in folds}
-    encodings = side_by_side(spark, lambda fold: Encoding.learn(rest[fold]), folds)
+    without = side_by_side(spark, lambda fold: TrainingSet.of(folded.where(F.col("fold") != fold)), folds)
 
     def held_out_scores(trial: tuple[int, int]) -> DataFrame:
         depth, fold = trial
-        model = fit(compact_forest(depth), rest[fold], encodings[fold])
-        scores = score(model, folded.where(F.col("fold") == fold))
+        scores = score(without[fold].fit(compact_forest(depth)), folded.where(F.col("fold") == fold))
         return scores.select(F.lit(depth).alias("max_depth"), "fold", "p_churn", "churn")
 
     trials = side_by_side(spark, held_out_scores, product(depths, folds))
@@ -65,4 +62,4 @@ def tune_forest(rows: DataFrame, depths: Sequence[int] = DEPTHS, n_folds: int =
     """Cross-validate the depths and refit the best one on all of ``rows``."""
     scores = materialize(cross_validate(rows, depths, n_folds))
     best_depth = scores.where("is_best").first().max_depth
-    return Tuning(scores, best_depth, fit(compact_forest(best_depth), rows))
+    return Tuning(scores, best_depth, TrainingSet.of(rows).fit(compact_forest(best_depth)))

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from holdfast.functions.draws import SEED, uniform_draw
+from holdfast.concurrency import tasks_for
+from holdfast.functions.draws import SEED, row_hash, uniform_draw
 from holdfast.functions.ids import replica_id
 from holdfast.functions.text import named
 
 NOISE = 0.02
 _REPLICAS_PER_BLOCK = 100
-_ROWS_PER_TASK = 1_000_000
 
 
 def amplify(
@@ -36,12 +35,11 @@ def amplify(
         return source
 
     # The work is dealt out while it is still small, as blocks of replicas. The result is never shuffled.
-    n_tasks = math.ceil(source.count() * factor / _ROWS_PER_TASK)
     blocks = source.select(
         "*",
-        F.xxhash64(*map(named, source.columns)).alias("_row"),
+        row_hash(source.columns).alias("_row"),
         F.explode(F.sequence(F.lit(0), F.lit(factor - 1), F.lit(_REPLICAS_PER_BLOCK))).alias("_first"),
-    ).repartition(max(n_tasks, source.sparkSession.sparkContext.defaultParallelism))
+    ).repartition(tasks_for(source.sparkSession, source.count() * factor))
     last = F.least(F.col("_first") + _REPLICAS_PER_BLOCK, F.lit(factor)) - 1
     replicas = blocks.withColumn("_replica", F.explode(F.sequence("_first", last))).withColumn(
         "_multiplier", (1 - noise) + 2 * noise * uniform_draw("noise", "_row", "_replica", seed=seed)

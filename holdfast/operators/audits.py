@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import parse_number, percent
+from holdfast.functions.numbers import is_number, percent
 from holdfast.functions.text import is_blank, named, names_where
 from holdfast.operators import cleaning
 from holdfast.operators.features import gold_features
@@ -60,7 +60,7 @@ def stage_sizes(bronze: DataFrame) -> DataFrame:
 
 def unparsed_numbers(raw: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFrame:
     """The texts that become null when ``columns`` are typed, with the reason and how often each occurs."""
-    lost = melt(raw, columns).where(parse_number("value").isNull())
+    lost = melt(raw, columns).where(F.isnull("value") | ~is_number("value"))
     reason = F.when(F.isnull("raw_value"), "null").when(is_blank("raw_value"), "blank").otherwise("not_a_number")
     return (
         lost.groupBy("column_name", F.col("value").alias("raw_value"))

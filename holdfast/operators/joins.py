@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import parallelism
-from holdfast.functions.text import named
+from holdfast.functions.draws import row_hash
+from holdfast.operators.skew import take_census
 from holdfast.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-HOT_KEY_SHARE = 0.005
 _SALTS_PER_TASK = 8
 
 
@@ -46,13 +46,10 @@ class Lookup:
             return attach(rows, F.broadcast(self.rows), self.keys, how)
 
         n_salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
-        key_hash = F.xxhash64(*self.keys)
-        # This finds every key above the share, and never returns more than 1 / share of them.
-        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).collect()[0][0]
-        is_hot = key_hash.isin(hot_hashes)
+        is_hot = take_census(rows, self.keys).is_hot
         # The salt does not depend on the order of rows, so a task that is run again deals them out alike.
-        row_hash = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
-        salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(n_salts))).otherwise(0))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), row_hash(rows.columns)), F.lit(n_salts))
+        salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         last_salt = F.when(is_hot, n_salts - 1).otherwise(0).cast("bigint")
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return attach(salted, copies, [*self.keys, "_salt"], how).drop("_salt")

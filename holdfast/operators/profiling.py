@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import finite, parse_integer, parse_number, percent, ratio, whole_number
+from holdfast.functions.numbers import finite, is_number, parse_integer, percent, ratio, whole_number
 from holdfast.functions.outcomes import churn_counts
 from holdfast.functions.text import is_blank, named
 from holdfast.operators.ordering import top_rows
@@ -44,21 +44,22 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 def inferred_types(raw: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each text column, with the counts behind the choice."""
-    value = F.col("value")
+    value, kinds = F.col("value"), ("empty", "integer", "decimal", "other")
+    empty, integer, decimal, other = range(len(kinds))
     kind = (
-        F.when(value.isNull() | is_blank("value"), "empty")
         # Padding, signs, points and digits all sort before the colon, so words need no pattern match.
-        .when(value >= ":", "other")
-        .when(parse_integer("value").isNotNull(), "integer")
-        .when(parse_number("value").isNotNull(), "decimal")
-        .otherwise("other")
+        F.when(value >= ":", other)
+        .when(value.isNull() | is_blank("value"), empty)
+        .when(~value.contains(".") & parse_integer("value").isNotNull(), integer)
+        .when(is_number("value"), decimal)
+        .otherwise(other)
     )
-    kinds = ("empty", "integer", "decimal", "other")
     counts = (
         melt(raw, raw.columns)
-        .select("column_name", kind.alias("kind"))
+        .groupBy("column_name", kind.alias("kind"))
+        .count()
         .groupBy("column_name")
-        .agg(*[F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in kinds])
+        .agg(*[F.sum(F.when(F.col("kind") == no, F.col("count"))).alias(f"n_{name}") for no, name in enumerate(kinds)])
     )
     inferred = (
         F.when(F.col("n_other") > 0, "string")

@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import side_by_side
-from holdfast.modeling.encoding import Encoding
 from holdfast.modeling.interpretation import fit_odds, input_importances
 from holdfast.modeling.scoring import score, score_with_each
 from holdfast.modeling.training import (
+    TrainingSet,
     compact_forest,
-    fit,
     logistic_baseline,
     random_forest,
-    training_table,
     usable_rows,
+    usable_subscribers,
 )
 from holdfast.modeling.tuning import Tuning, tune_forest
 from holdfast.operators import splits
@@ -30,7 +29,7 @@ from holdfast.operators.ordering import top_rows
 from holdfast.operators.ranking_quality import curve_points, quality_summary, roc_area, score_steps
 from holdfast.operators.replicas import one_per_subscriber
 from holdfast.operators.reshape import union_by_name
-from holdfast.plans.splitting import Split, split_replicas, split_subscribers
+from holdfast.plans.splitting import Split, checked_split
 from holdfast.sources.scratch import materialize
 from holdfast.sources.zones import Lake
 
@@ -39,21 +38,26 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Trial:
-    """Models fitted on one split, the ``score_steps`` of its test side, and their quality there."""
+    """Models fitted on one split, their scores, the ``score_steps`` of the test side, and the quality there."""
 
     split: Split
     models: Mapping[str, PipelineModel]
+    scores: DataFrame
     steps: DataFrame
     quality: DataFrame
 
 
-def try_models(lake: Lake, features: DataFrame, classifiers: Mapping[str, Estimator]) -> Trial:
+def try_models(
+    lake: Lake, features: DataFrame, classifiers: Mapping[str, Estimator], *, score_both_sides: bool = False
+) -> Trial:
     """Fit classifiers on one split and one encoding, replicas included, and report their test quality."""
-    split = split_replicas(lake, features)
-    encoding = Encoding.learn(split.train)
-    models = side_by_side(lake.spark, lambda name: fit(classifiers[name], split.train, encoding), classifiers)
-    steps = score_steps(materialize(score_with_each(models, split.test)))
-    return Trial(split, models, steps, lake.report("trial_quality").replace(quality_summary(steps)))
+    split = checked_split(lake, usable_rows(features))
+    training = TrainingSet.of(split.train)
+    models = side_by_side(lake.spark, lambda name: training.fit(classifiers[name]), classifiers)
+    scored_rows = split.rows if score_both_sides else split.test
+    scores = score_with_each(models, scored_rows, keep=["base_id", "customer_id", "churn", "side"])
+    steps = score_steps(splits.held_out_side(scores))
+    return Trial(split, models, scores, steps, lake.report("trial_quality").replace(quality_summary(steps)))
 
 
 def compare(lake: Lake, features: DataFrame) -> DataFrame:
@@ -88,32 +92,32 @@ def tune(lake: Lake, split: Split) -> Tuning:
 
 def choose_depth(lake: Lake, features: DataFrame) -> DataFrame:
     """The cross-validated AUC-ROC of each forest depth on the training subscribers."""
-    return tune(lake, split_subscribers(lake, features)).scores
+    return tune(lake, checked_split(lake, usable_subscribers(features))).scores
 
 
 def rank_inputs(lake: Lake, features: DataFrame) -> DataFrame:
     """The importance of each input in the compact forest."""
-    train = split_subscribers(lake, features).train
-    encoding = Encoding.learn(train)
-    return input_importances(lake.spark, fit(compact_forest(), train, encoding), encoding)
+    training = TrainingSet.of(checked_split(lake, usable_subscribers(features)).train)
+    importances = input_importances(lake.spark, training.fit(compact_forest()), training.encoding)
+    return lake.report("input_importances").replace(importances)
 
 
 def analyse_errors(lake: Lake, features: DataFrame) -> DataFrame:
     """The compact forest's test errors at each candidate threshold. Whom it misses goes to a report."""
-    split = split_subscribers(lake, features)
-    scores = materialize(score(fit(compact_forest(), split.train), split.test))
+    split = checked_split(lake, usable_subscribers(features))
+    scores = materialize(score(TrainingSet.of(split.train).fit(compact_forest()), split.test))
     lake.report("missed_churners").replace(missed_profile(scores, by=()))
     return sweep(scores, by=())
 
 
 def measure_leakage(lake: Lake, features: DataFrame) -> DataFrame:
     """The forest's test AUC-ROC under a split by row, which leaks replicas, and under one by subscriber."""
-    rows = training_table(usable_rows(features))
+    rows = usable_rows(features)
     kinds = {"by_row": splits.split_by_row(rows), "by_subscriber": splits.split_by_subscriber(rows)}
 
     def outcome(kind: str) -> DataFrame:
-        model = fit(random_forest(), splits.train_side(kinds[kind]))
-        area = roc_area(materialize(score_with_each({kind: model}, splits.held_out_side(kinds[kind]))))
+        model = TrainingSet.of(splits.train_side(kinds[kind])).fit(random_forest())
+        area = roc_area(score_with_each({kind: model}, splits.held_out_side(kinds[kind])))
         sizes = splits.split_summary(kinds[kind]).agg(
             F.sum("n_rows").alias("n_usable_rows"),
             F.sum(F.when(F.col("side") == splits.TEST, F.col("n_rows")).otherwise(0)).alias("n_test_rows"),

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from holdfast.functions.outcomes import has_score
 from holdfast.modeling.encoding import Encoding
 from holdfast.modeling.scoring import load_model, predict, save_model, score
-from holdfast.modeling.training import compact_forest, fit, training_table, usable_rows
+from holdfast.modeling.training import TrainingSet, compact_forest, usable_subscribers
 from holdfast.operators.campaigns import predictions
 from holdfast.operators.features import gold_features
 from holdfast.operators.ranking_quality import quality_summary, score_steps
-from holdfast.operators.replicas import one_per_subscriber
 from holdfast.plans.experiments import tune
-from holdfast.plans.splitting import split_subscribers
+from holdfast.plans.splitting import checked_split
 from holdfast.schemas import present
 from holdfast.sources.scratch import materialize
 from holdfast.sources.zones import Lake
@@ -39,7 +38,7 @@ def publish_predictions(lake: Lake, scores: DataFrame) -> DataFrame:
 
 def release_model(lake: Lake) -> Release:
     """Tune the forest on the Gold features, test it on held-out subscribers, and publish both results."""
-    split = split_subscribers(lake, lake["features"].read())
+    split = checked_split(lake, usable_subscribers(lake["features"].read()))
     tuning = tune(lake, split)
     scores = materialize(score(tuning.model, split.test).select("base_id", "churn", "p_churn"))
     quality = lake.report("release_quality").replace(quality_summary(score_steps(scores, by=()), by=()))
@@ -49,8 +48,7 @@ def release_model(lake: Lake) -> Release:
 
 def retrain_model(lake: Lake, features: DataFrame) -> None:
     """Publish the compact forest fitted on all subscribers, for when no test side needs holding back."""
-    subscribers = training_table(one_per_subscriber(usable_rows(features)))
-    save_model(lake["model"], fit(compact_forest(), subscribers))
+    save_model(lake["model"], TrainingSet.of(usable_subscribers(features)).fit(compact_forest()))
 
 
 def score_subscribers(lake: Lake, subscribers: DataFrame) -> DataFrame:

@@ -7,10 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.modeling.training import training_table, usable_rows
 from holdfast.operators import splits
 from holdfast.operators.joins import overall
-from holdfast.operators.replicas import one_per_subscriber
 from holdfast.sources.zones import Lake
 
 
@@ -42,17 +40,12 @@ def _checked(lake: Lake, sides: DataFrame) -> Split:
     return Split(sides, summary)
 
 
+def checked_split(lake: Lake, rows: DataFrame) -> Split:
+    """Split rows that have a ``base_id``. The sides are filters on these rows, and only the report is written."""
+    return _checked(lake, splits.split_by_subscriber(rows))
+
+
 def publish_split(lake: Lake, rows: DataFrame) -> Split:
     """Write the labelled rows to the folders ``side=train`` and ``side=test``, and check them as stored."""
     sides = splits.split_by_subscriber(splits.labelled_rows(rows))
     return _checked(lake, lake["split"].replace(sides, partition_by="side"))
-
-
-def split_replicas(lake: Lake, features: DataFrame) -> Split:
-    """The split of all usable feature rows, laid out for training."""
-    return _checked(lake, splits.split_by_subscriber(training_table(usable_rows(features))))
-
-
-def split_subscribers(lake: Lake, features: DataFrame) -> Split:
-    """The split of one usable feature row per subscriber, laid out for training."""
-    return _checked(lake, splits.split_by_subscriber(training_table(one_per_subscriber(usable_rows(features)))))

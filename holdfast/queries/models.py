@@ -6,7 +6,6 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.outcomes import likely_to_leave
-from holdfast.modeling.scoring import score
 from holdfast.modeling.training import logistic_baseline, random_forest
 from holdfast.operators.features import gold_features
 from holdfast.plans import experiments, medallion, publishing
@@ -19,10 +18,9 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_both_sides(spark: SparkSession, data_dir: str, name: str, classifier: Estimator) -> DataFrame:
-    trial = experiments.try_models(scratch_lake(spark), _features(spark, data_dir), {name: classifier})
-    return score(trial.models[name], trial.split.rows).select(
-        "base_id", "customer_id", "churn", "side", "p_churn", likely_to_leave().cast("int").alias("prediction")
-    )
+    features = _features(spark, data_dir)
+    trial = experiments.try_models(scratch_lake(spark), features, {name: classifier}, score_both_sides=True)
+    return trial.scores.drop("model_name").withColumn("prediction", likely_to_leave().cast("int"))
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

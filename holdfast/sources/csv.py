@@ -18,10 +18,10 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # This makes a file whose header differs fail, rather than fill the wrong columns.
+    "enforceSchema": "false",
 }
-
-# Without enforceSchema, a file whose header differs fails rather than filling the wrong columns.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
+READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
 
 # A file whose values may hold line breaks cannot be split, so its size bounds the task that reads it.
 RECORDS_PER_FILE = 500_000
@@ -40,15 +40,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return spark.read.options(**READ_OPTIONS).csv(path, schema=schema)
 
 
-def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_source_csv(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
     """A source export under its own header, with the columns that the source declares numeric as doubles.
 
-    Text in such a column stops the read, since Bronze must not lose a value silently.
+    A malformed line or text in such a column stops the read, since Bronze must not lose a value silently.
+    Many tasks share a large file, unless its values may hold ``line_breaks``.
     """
     numeric = {field.name for field in SOURCE if isinstance(field.dataType, NumericType)}
     header = read_csv(spark, path).columns
     schema = schema_of(header, **{name: DoubleType() for name in header if snake_case_name(name) in numeric})
-    return spark.read.options(**READ_OPTIONS, mode="FAILFAST").csv(path, schema=schema)
+    return spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST").csv(path, schema=schema)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:

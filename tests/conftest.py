@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     options = {
         # A failed task gets a second attempt, as it would on a cluster.
-        "spark.master": "local[*,2]",
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

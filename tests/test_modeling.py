@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from holdfast.modeling.encoding import CATEGORY_INPUTS, NUMBER_INPUTS, Encoding
 from holdfast.modeling.interpretation import fit_odds, input_importances
 from holdfast.modeling.scoring import load_model, predict, save_model, score
-from holdfast.modeling.training import compact_forest, fit, logistic_baseline, training_table
+from holdfast.modeling.training import TrainingSet, compact_forest, logistic_baseline
 from holdfast.modeling.tuning import tune_forest
 from holdfast.operators.features import gold_features
 from holdfast.operators.splits import assign_folds, split_by_subscriber
 from holdfast.plans import experiments, publishing
 from holdfast.schemas import SILVER, UNLABELLED
+from holdfast.sources.scratch import materialize
 from tests.comparing import assert_same_rows, sorted_rows
 from tests.rows import NAN, column, keyed, planted_subscribers, silver_row, table
 
@@ -29,12 +30,12 @@ def _auc(scores, score_column: str = "p_churn") -> float:
 
 @pytest.fixture(scope="module")
 def features(spark):
-    return training_table(gold_features(table(spark, planted_subscribers(2_000), SILVER)))
+    return materialize(gold_features(table(spark, planted_subscribers(7_000), SILVER)))
 
 
 @pytest.fixture(scope="module")
 def forest(features):
-    return fit(compact_forest(), features)
+    return TrainingSet.of(features).fit(compact_forest())
 
 
 def test_vectors_equal_those_of_sparks_indexer_and_encoder(spark, features):
@@ -54,7 +55,7 @@ def test_vectors_equal_those_of_sparks_indexer_and_encoder(spark, features):
 
 def test_training_refuses_no_rows_and_a_runaway_vocabulary(features):
     with pytest.raises(ValueError, match="no usable rows"):
-        fit(compact_forest(), features.limit(0))
+        TrainingSet.of(features.limit(0))
     with pytest.raises(ValueError, match="over 5 values"):
         Encoding.learn(features, max_size=5)
 
@@ -66,14 +67,14 @@ def test_the_forest_finds_the_planted_inputs(spark, features, forest):
 
 
 def test_the_forest_does_not_depend_on_the_order_of_its_rows(features, forest):
-    reordered = fit(compact_forest(), training_table(features.orderBy("monthly_charges").repartition(5)))
+    reordered = TrainingSet.of(features.orderBy("monthly_charges").repartition(5)).fit(compact_forest())
     assert_same_rows(score(reordered, features), score(forest, features))
 
 
 @pytest.mark.parametrize("classifier", [logistic_baseline, compact_forest])
 @pytest.mark.parametrize("churn", [0, 1])
 def test_rows_of_one_class_give_that_class_as_every_score(features, classifier, churn):
-    model = fit(classifier(), features.where(F.col("churn") == churn))
+    model = TrainingSet.of(features.where(F.col("churn") == churn)).fit(classifier())
     assert set(column(score(model, features), "p_churn")) == {churn}
 
 
@@ -92,10 +93,11 @@ def test_a_saved_model_scores_exactly_as_before(lake, features, forest):
     assert sorted_rows(score(load_model(lake["model"]), features)) == sorted_rows(score(forest, features))
 
 
-def test_held_out_rows_influence_neither_model_nor_encoding(lake, features):
+@pytest.mark.parametrize("classifier", [logistic_baseline, compact_forest])
+def test_held_out_rows_influence_neither_model_nor_encoding(lake, features, classifier):
     def scores_after_training_on(rows):
-        trial = experiments.try_models(lake, rows, {"logistic": logistic_baseline()})
-        return column(score(trial.models["logistic"], features), "p_churn"), trial.quality.first().auc_roc
+        trial = experiments.try_models(lake, rows, {"model": classifier()})
+        return column(score(trial.models["model"], features), "p_churn"), trial.quality.first().auc_roc
 
     held_out = F.col("side") == "test"
     tampered = split_by_subscriber(features).withColumns(
@@ -105,7 +107,7 @@ def test_held_out_rows_influence_neither_model_nor_encoding(lake, features):
         }
     )
     scores, area = scores_after_training_on(features)
-    same_scores, reversed_area = scores_after_training_on(tampered.drop("side"))
+    same_scores, reversed_area = scores_after_training_on(tampered.where(~held_out | (F.col("base_id") < "3")).drop("side"))
     assert same_scores == pytest.approx(scores)
     assert area > 0.8 and reversed_area < 0.2
 
@@ -114,7 +116,7 @@ def test_each_fold_is_scored_by_a_forest_that_never_saw_it(features):
     tuning = tune_forest(features, depths=(0, 4))
     scores = keyed(tuning.scores, "max_depth")
     folded = assign_folds(features, 2)
-    by_hand = _auc(score(fit(compact_forest(4), folded.where("fold = 2")), folded.where("fold = 1")))
+    by_hand = _auc(score(TrainingSet.of(folded.where("fold = 2")).fit(compact_forest(4)), folded.where("fold = 1")))
     assert scores[0] == (0, 0.5, 0.5, 0.5, False)
     assert scores[4].auc_fold_1 == pytest.approx(by_hand)
     assert scores[4].mean_auc == pytest.approx((by_hand + scores[4].auc_fold_2) / 2)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.joins import Lookup, attach, with_group_total
 from holdfast.operators.ordering import rank_within, running_totals, top_rows
+from holdfast.operators.skew import deal_out, take_census
 from holdfast.operators.validation import validate_rows
 from holdfast.queries import audits, campaigns, splits, zones
 from holdfast.sources.tables import read_tables
@@ -19,7 +20,7 @@ N_ROWS = 30_000
 
 @pytest.fixture
 def rows(spark):
-    """Half of the rows have the key "hot", a tenth no key, and the rest one of 1,000 others."""
+    """Half of the rows have the key "hot", a tenth no key, and the rest one of 2,501 others."""
     key = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 10 != 1, (F.col("id") % 2_501).cast("string"))
     return spark.range(N_ROWS).select(key.alias("key"), F.xxhash64("id").alias("value"), (F.col("id") % 7).alias("n"))
 
@@ -42,6 +43,17 @@ def _largest_share(rows) -> float:
     return max(map(partitions.count, set(partitions))) / len(partitions)
 
 
+def test_the_census_finds_the_hot_keys_and_no_others(rows):
+    census = take_census(rows, ["key"])
+    assert (census.n_rows, set(column(rows.where(census.is_hot), "key"))) == (N_ROWS, {"hot", None})
+
+
+def test_the_copies_of_one_row_are_dealt_out_too(spark):
+    copies = spark.range(N_ROWS, numPartitions=64).select(F.greatest(F.col("id"), F.lit(N_ROWS - 100)).alias("value"))
+    assert_same_rows(deal_out(copies), copies)
+    assert _largest_share(deal_out(copies)) < 0.4
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_totals_equal_those_of_a_window(rows, fixed_partitions, by):
     group = Window.partitionBy(*by)

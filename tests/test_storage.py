@@ -123,6 +123,22 @@ def test_a_source_export_keeps_its_header_and_its_blank_totals(spark, tmp_path):
     assert source.first().asDict() == {"customerID": "A", "tenure": 0.0, "MonthlyCharges": 29.85, "TotalCharges": " "}
 
 
+def test_one_large_source_file_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    (tmp_path / "source.csv").write_text("customerID,tenure\n" + "".join(f'"A,{n}",{n}\n' for n in range(5_000)))
+    source = read_source_csv(spark, str(tmp_path))
+    assert source.rdd.getNumPartitions() > 5
+    assert_same_rows(source, [(f"A,{n}", float(n)) for n in range(5_000)])
+
+
+@pytest.mark.parametrize(("line", "values"), [('"A\nB",x', ("A\nB", "x")), ('A,"x\ny"', ("A", "x\ny"))])
+def test_line_breaks_in_a_source_stop_the_read_unless_announced(spark, tmp_path, line, values):
+    (tmp_path / "source.csv").write_text(f"customerID,note\n{line}\n")
+    assert_same_rows(read_source_csv(spark, str(tmp_path), line_breaks=True), [values])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_source_csv(spark, str(tmp_path)).collect()
+
+
 def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
