@@ -67,6 +67,11 @@ def nearest_int(name: str) -> Column:
     return whole_number(name).try_cast("int")
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The value, moved into the range. Null stays null, which it would not under ``least`` and ``greatest``."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``; null if ``whole`` is 0."""
     return F.try_divide(part, whole)

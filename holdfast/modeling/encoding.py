@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import row_hash
-from holdfast.functions.numbers import percent
-from holdfast.operators.joins import overall
 from holdfast.operators.ordering import rank_within
-from holdfast.operators.reshape import by_category, small_table
+from holdfast.operators.reshape import by_category, category_counts, small_table
 
 # The model's inputs, in the order of the feature vector.
 CATEGORY_INPUTS = (
@@ -51,10 +49,6 @@ def similar_rows_together(features: DataFrame) -> DataFrame:
     return features.withColumns(hashes).sortWithinPartitions("_categories", "tenure", "_row").drop(*hashes)
 
 
-def _category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return by_category(rows, columns, F.count("*").alias("n_rows"))
-
-
 def vocabulary_table(features: DataFrame, columns: Sequence[str] = CATEGORY_INPUTS) -> DataFrame:
     """Each column's values, numbered from 0 by falling frequency, and last an entry for unknown values."""
     # One weightless row of nulls gives every column its entry for unknown values.
@@ -65,13 +59,6 @@ def vocabulary_table(features: DataFrame, columns: Sequence[str] = CATEGORY_INPU
     return ranked.select("column_name", (F.col("rank_no") - 1).alias("category_no"), "category", "n_rows")
 
 
-def unknown_values(history: DataFrame, newcomers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The newcomers' values, null included, that a model trained on ``history`` would not know."""
-    known = _category_counts(history, columns)
-    unknown = _category_counts(newcomers, columns).join(known, ["column_name", "category"], "left_anti")
-    return unknown.withColumn("pct", percent("n_rows", overall(newcomers, F.count("*"))))
-
-
 @dataclass(frozen=True)
 class Encoding:
     """One-hot vocabularies, and the pipeline stages that apply them and append the numbers.
@@ -85,7 +72,7 @@ class Encoding:
     @classmethod
     def learn(cls, features: DataFrame, max_size: int = MAX_VOCABULARY) -> Encoding:
         """Learn all vocabularies in one pass: most frequent value first, ties in code point order."""
-        counts = _category_counts(features, CATEGORY_INPUTS).where(F.col("category").isNotNull())
+        counts = category_counts(features, CATEGORY_INPUTS).where(F.col("category").isNotNull())
         entries = counts.orderBy(F.desc("n_rows"), "category").limit(max_size + 1).collect()
         if len(entries) > max_size:
             raise ValueError(f"the categorical inputs hold over {max_size} values; validate them before training")

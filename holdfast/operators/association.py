@@ -8,7 +8,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import finite, number_array, ratio
+from holdfast.functions.numbers import clamp, finite, number_array, ratio
 from holdfast.operators.joins import attach
 from holdfast.operators.ordering import top_rows
 from holdfast.operators.reshape import by_category, small_table
@@ -60,7 +60,7 @@ def pearson(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> Dat
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     r = ratio(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     on_diagonal = F.col("pair").isin([number for number, (a, b) in enumerate(pairs) if a == b])
-    bounded = F.when(on_diagonal | (r > 1), 1.0).when(r < -1, -1.0).otherwise(r)
+    bounded = F.when(on_diagonal, 1.0).otherwise(clamp(r, -1, 1))
     half = values.groupBy("pair").agg(F.count("*").alias("n_pairs"), F.when(both_vary, bounded).alias("pearson_r"))
     both_ways = {(number, *ordered) for number, pair in enumerate(pairs) for ordered in (pair, pair[::-1])}
     return _name_pairs(half, sorted(both_ways), "n_pairs")

@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, ratio
 from holdfast.functions.outcomes import OPERATING_THRESHOLD, churn_counts, flagged, has_score
-from holdfast.operators.decision_quality import BY_MODEL
+from holdfast.operators.decision_quality import BY_MODEL, judged
 from holdfast.operators.joins import Lookup, overall
-from holdfast.operators.ordering import top_rows
+from holdfast.operators.ordering import running_totals, top_rows
 
 RATE_SEGMENT = ("contract", "internet_service")
 
 
+@dataclass(frozen=True)
+class Offer:
+    """A retention offer: its cost per subscriber, the share of leavers that it keeps, and for how long."""
+
+    cost: float = 50.0
+    keeps_share: float = 0.2
+    keeps_months: int = 12
+
+
 def _decision(threshold: float) -> Column:
     return flagged(threshold).cast("int").alias("churn_prediction")
 
@@ -52,6 +62,24 @@ def revenue_exposure(
     )
 
 
+def most_profitable_threshold(scores: DataFrame, by: Sequence[str] = BY_MODEL, offer: Offer = Offer()) -> DataFrame:
+    """Of all scores, the threshold from which making the offer would have paid best, given the outcomes.
+
+    ``net_gain`` is the revenue kept less the cost of all offers. If it is negative, no campaign pays.
+    """
+    leaving_revenue = F.sum(F.col("churn") * F.zeroifnull(finite("monthly_charges"))).alias("revenue")
+    steps = judged(scores).groupBy(*by, F.col("p_churn").alias("threshold")).agg(*churn_counts(), leaving_revenue)
+    kept_revenue = F.col("running_revenue") * offer.keeps_share * offer.keeps_months
+    campaigns = running_totals(steps, by, [F.desc("threshold")], ["n_rows", "n_churned", "revenue"]).select(
+        *by,
+        "threshold",
+        F.col("running_n_rows").alias("n_flagged"),
+        ratio("running_n_churned", "total_n_churned").alias("recall_pos"),
+        (kept_revenue - F.col("running_n_rows") * offer.cost).alias("net_gain"),
+    )
+    return top_rows(campaigns, by, [F.desc("net_gain"), "n_flagged"], 1).drop("rank_no")
+
+
 def score_by_segment(
     history: DataFrame,
     subscribers: DataFrame,

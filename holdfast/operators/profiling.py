@@ -11,7 +11,7 @@ from holdfast.functions.numbers import finite, is_number, parse_integer, percent
 from holdfast.functions.outcomes import churn_counts
 from holdfast.functions.text import is_blank, named
 from holdfast.operators.ordering import top_rows
-from holdfast.operators.reshape import by_category, by_column, melt, with_every_column
+from holdfast.operators.reshape import by_category, by_column, category_counts, melt, with_every_column
 from holdfast.schemas import CATEGORIES, MEASURES
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -103,8 +103,7 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: f
 def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of distinct non-null values per column."""
     texts = rows.select([named(name).cast("string").alias(name) for name in columns])
-    values = by_category(texts, columns, F.count("*").alias("n_rows"))
-    counts = values.groupBy("column_name").agg(F.count("category").alias("n_distinct"))
+    counts = category_counts(texts, columns).groupBy("column_name").agg(F.count("category").alias("n_distinct"))
     return with_every_column(counts, columns, zero=["n_distinct"])
 
 

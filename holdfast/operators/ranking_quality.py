@@ -7,11 +7,12 @@ unusable, and reports per group of ``by``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import number_array, ratio
+from holdfast.functions.numbers import clamp, number_array, ratio
 from holdfast.functions.outcomes import churned, likely_to_leave
 from holdfast.operators.decision_quality import BY_MODEL, f1_measures, judged
 from holdfast.operators.ordering import running_totals
@@ -99,6 +100,26 @@ def roc_area(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     )
 
 
+def roc_interval(steps: DataFrame, by: Sequence[str] = BY_MODEL, confidence: float = 0.95) -> DataFrame:
+    """The AUC-ROC with DeLong's standard error and confidence interval, from ``score_steps``.
+
+    Rows are taken to be independent, so give one per subscriber. Each class needs at least two.
+    """
+
+    def variance_of_mean(placement: Column, count: str) -> Column:
+        n = F.sum(count)
+        mean, mean_square = (ratio(F.sum(F.col(count) * value), n) for value in (placement, placement**2))
+        return ratio(F.greatest(mean_square - mean**2, F.lit(0.0)), n - 1)
+
+    # A row's placement is the share of the other class that scores higher, ties counting half.
+    of_leavers = variance_of_mean(ratio(F.col("fp") - F.col("neg") / 2, "total_neg"), "pos")
+    of_stayers = variance_of_mean(ratio(F.col("tp") - F.col("pos") / 2, "total_pos"), "neg")
+    error = F.when(_area_under_roc().isNotNull(), F.sqrt(of_leavers + of_stayers))
+    estimates = steps.groupBy(*by).agg(_area_under_roc().alias("auc_roc"), error.alias("standard_error"))
+    area, margin = F.col("auc_roc"), NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
+    return estimates.withColumns({"auc_low": clamp(area - margin, 0, 1), "auc_high": clamp(area + margin, 0, 1)})
+
+
 def pr_area(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """The exact AUC-PR beside ``base_rate``, the area that guessing would reach."""
     return (

@@ -42,6 +42,11 @@ def by_category(rows: DataFrame, columns: Sequence[str], *aggregates: Column, by
     return groups.select(*by, _column_name(columns), *groups.columns[len(by) + 1 :])
 
 
+def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many rows (``n_rows``) hold each ``category`` of each ``column_name``."""
+    return by_category(rows, columns, F.count("*").alias("n_rows"))
+
+
 def by_column(rows: DataFrame, aggregates: Mapping[str, Sequence[Column]]) -> DataFrame:
     """One row per ``column_name`` with its aggregates, all from a single pass, also over an empty table."""
     summaries = [F.struct(F.lit(name).alias("column_name"), *values) for name, values in aggregates.items()]

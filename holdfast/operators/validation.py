@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import parse_number
 from holdfast.functions.text import is_blank, names_where
 from holdfast.operators.joins import Lookup
-from holdfast.operators.reshape import by_category, by_column
+from holdfast.operators.reshape import by_column, category_counts
 from holdfast.schemas import NUMBERS, SERVICES, SUBSCRIBER_COLUMNS, TEXT_CATEGORIES, require_columns
 from holdfast.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def _check_value_sets(raw: DataFrame, allowed_values: DataFrame, max_inline: int
         return raw.withColumns({_passes(name): F.col(name).isin(value_sets[name]) for name in LISTED_COLUMNS})
 
     # Only the listed values that occur are looked up, which usually leaves lists short enough to broadcast.
-    occurring = by_category(raw, LISTED_COLUMNS, F.count("*")).withColumnRenamed("category", "allowed_value")
+    occurring = category_counts(raw, LISTED_COLUMNS).withColumnRenamed("category", "allowed_value")
     accepted = materialize(occurring.join(entries, entries.columns, "left_semi"))
     for name in LISTED_COLUMNS:
         values = accepted.where(F.col("column_name") == name)

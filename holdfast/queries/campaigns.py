@@ -50,6 +50,22 @@ WHERE p_churn BETWEEN 0 AND 1 GROUP BY model_name, contract
 """
 
 
+def campaign_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's most profitable threshold for an offer that costs 50 and keeps a fifth of leavers for a year."""
+    return campaigns.most_profitable_threshold(read_table(spark, data_dir, "holdout_scores"))
+
+
+CAMPAIGN_THRESHOLD_SQL = f"""
+WITH campaigns AS (
+    SELECT DISTINCT model_name, p_churn AS threshold, count(*) OVER falling AS n_flagged,
+           {sql.share("sum(churn) OVER falling", "sum(churn) OVER (PARTITION BY model_name)")} AS recall_pos,
+           sum(churn * coalesce({sql.finite("monthly_charges")}, 0) * 0.2 * 12 - 50) OVER falling AS net_gain
+    FROM holdout_scores WHERE churn IN (0, 1) AND p_churn BETWEEN 0 AND 1
+    WINDOW falling AS (PARTITION BY model_name ORDER BY p_churn DESC))
+FROM campaigns QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY net_gain DESC, n_flagged) = 1
+"""
+
+
 def segment_rate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new subscribers by their segment's past churn rate, as a floor for models to beat."""
     history, subscribers = read_tables(spark, data_dir, "silver_subscribers", "current_subscribers").values()

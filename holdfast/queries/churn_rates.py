@@ -1,4 +1,4 @@
-"""Class balance, and churn rates by category, derived feature and risk profile."""
+"""Class balance, and churn by category, derived feature, risk profile and month of tenure."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import churn_rates
 from holdfast.operators.features import gold_features
+from holdfast.operators.survival import retention_curves
 from holdfast.queries import sql_fragments as sql
 from holdfast.queries.replicas import one_row_per_subscriber
 from holdfast.schemas import CATEGORIES
@@ -106,3 +107,19 @@ SELECT n_traits, count(*) AS n_rows, {sql.N_CHURNED} AS n_churned, {_CHURN_PCT}
        {sql.share(_CHURN_PCT, f"(SELECT {_CHURN_PCT} FROM traits)")} AS lift
 FROM traits GROUP BY n_traits
 """
+
+
+def retention_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When subscribers leave: per contract, the share that stays beyond each month of tenure."""
+    return retention_curves(one_row_per_subscriber(spark, data_dir))
+
+
+RETENTION_BY_TENURE_SQL = f"""
+WITH months AS (
+    SELECT contract, TRY_CAST(round(tenure) AS INTEGER) AS month,
+           (sum(count(*)) OVER (PARTITION BY contract ORDER BY month DESC))::BIGINT AS n_at_risk,
+           {sql.N_CHURNED} AS n_churned
+    FROM ({sql.SUBSCRIBERS}) WHERE month >= 0 AND churn IN (0, 1) GROUP BY contract, month)
+SELECT *, n_churned / n_at_risk AS hazard, product(1 - hazard) OVER (PARTITION BY contract ORDER BY month) AS retention
+FROM months
+"""

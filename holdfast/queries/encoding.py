@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.modeling.encoding import CATEGORY_INPUTS, NUMBER_INPUTS, Encoding, unknown_values, vocabulary_table
+from holdfast.modeling.drift import CONTINUOUS_INPUTS, DECILES, population_stability, unknown_values
+from holdfast.modeling.encoding import CATEGORY_INPUTS, MODEL_INPUTS, NUMBER_INPUTS, Encoding, vocabulary_table
 from holdfast.operators.features import gold_features
+from holdfast.operators.replicas import one_per_subscriber
 from holdfast.plans.publishing import encode_subscribers
 from holdfast.queries import sql_fragments as sql
 from holdfast.schemas import SUBSCRIBER_COLUMNS, UNLABELLED
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_table, read_tables
 from holdfast.sources.zones import scratch_lake
 
@@ -82,3 +85,29 @@ SELECT column_name, category, count(*) AS n_rows,
 FROM {sql.categories("current_subscribers", _DELIVERED_INPUTS, "customer_id")}
 ANTI JOIN vocabulary USING (column_name, category) GROUP BY column_name, category
 """
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before scoring: how far each model input of the new subscribers has moved from Silver's subscribers."""
+    history, newcomers = _history_and_newcomers(spark, data_dir)
+    return population_stability(materialize(gold_features(one_per_subscriber(history))), gold_features(newcomers))
+
+
+def _drift_bins_sql(name: str) -> str:
+    edges = f"(SELECT coalesce(quantile_cont({name}, {list(DECILES.values())}::DOUBLE[]), []) FROM history)"
+    decile = f"CASE WHEN {name} IS NOT NULL THEN len([edge FOR edge IN {edges} IF {name} > edge]) END"
+    return f"""
+        SELECT '{name}' AS column_name, count(churn) + 0.5 AS n_old, count(*) - count(churn) + 0.5 AS n_new
+        FROM everyone GROUP BY {decile if name in CONTINUOUS_INPUTS else name}"""
+
+
+INPUT_DRIFT_SQL = f"""
+WITH history AS ({sql.features(f"({sql.SUBSCRIBERS})")}),
+everyone AS (FROM history UNION ALL BY NAME {sql.features("current_subscribers", UNLABELLED.names)}),
+shares AS (
+    SELECT column_name, n_old / sum(n_old) OVER input AS p, n_new / sum(n_new) OVER input AS q
+    FROM ({sql.for_each(MODEL_INPUTS, _drift_bins_sql)}) WINDOW input AS (PARTITION BY column_name))
+SELECT column_name, count(*) AS n_bins, sum((p - q) * ln(p / q)) AS psi,
+       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'drifting' ELSE 'shifted' END AS verdict
+FROM shares GROUP BY column_name
+"""

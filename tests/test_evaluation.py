@@ -105,3 +105,20 @@ def test_a_subscriber_is_called_once_with_its_highest_score(spark):
     scores = table(spark, records, "base_id string, p_churn double")
     assert campaigns.call_list(scores, by=()).orderBy("rank_no").collect() == [(1, "A", 0.8), (2, "B", 0.7), (3, "C", 0.7)]
     assert sorted(column(campaigns.call_list(scores, by=(), size=2), "base_id")) == ["A", "B"]
+
+
+def test_the_standard_error_of_the_auc_agrees_with_resampling(spark, classes):
+    chance = np.random.default_rng(9)
+    resampled = [[chance.choice(scores, len(scores)) for scores in classes] for _ in range(400)]
+    areas = [(np.sign(np.subtract.outer(*sample)).mean() + 1) / 2 for sample in resampled]
+    interval = ranking_quality.roc_interval(ranking_quality.score_steps(_scores(spark, *classes))).first()
+    assert interval.standard_error == pytest.approx(np.std(areas), rel=0.1)
+    assert [interval.auc_low, interval.auc_high] == pytest.approx(np.quantile(areas, [0.025, 0.975]), abs=0.005)
+
+
+@pytest.mark.parametrize(("cost", "best"), [(1.0, (0.2, 3, 1.0, 107.0)), (20.0, (0.9, 1, 0.5, 80.0))])
+def test_a_dearer_offer_goes_to_fewer_subscribers(spark, cost, best):
+    records = [(0.9, 1, 100.0), (0.6, 0, 500.0), (0.2, 1, 10.0), (0.1, 0, NAN)]
+    scores = table(spark, records, "p_churn double, churn int, monthly_charges double")
+    offer = campaigns.Offer(cost, keeps_share=0.5, keeps_months=2)
+    assert_same_rows(campaigns.most_profitable_threshold(scores, (), offer), [best])

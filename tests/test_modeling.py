@@ -10,7 +10,8 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from holdfast.modeling.encoding import CATEGORY_INPUTS, NUMBER_INPUTS, Encoding
+from holdfast.modeling.drift import population_stability
+from holdfast.modeling.encoding import CATEGORY_INPUTS, MODEL_INPUTS, NUMBER_INPUTS, Encoding
 from holdfast.modeling.interpretation import fit_odds, input_importances
 from holdfast.modeling.scoring import load_model, predict, save_model, score
 from holdfast.modeling.training import TrainingSet, compact_forest, logistic_baseline
@@ -53,6 +54,13 @@ def test_vectors_equal_those_of_sparks_indexer_and_encoder(spark, features):
     assert_same_rows(Encoding.learn(features).arrays(newcomers, keep=[]), expected)
 
 
+def test_drift_shows_in_the_inputs_that_moved_and_in_no_others(features):
+    changes = {"monthly_charges": F.col("monthly_charges") * 1.5, "payment_method": F.lit("Mobile wallet")}
+    drift = population_stability(features.where("base_id < '4'"), features.where("base_id >= '4'").withColumns(changes))
+    verdicts = dict(drift.select("column_name", "verdict").collect())
+    assert verdicts == dict.fromkeys(MODEL_INPUTS, "stable") | dict.fromkeys(changes, "shifted")
+
+
 def test_training_refuses_no_rows_and_a_runaway_vocabulary(features):
     with pytest.raises(ValueError, match="no usable rows"):
         TrainingSet.of(features.limit(0))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import association, distributions, profiling
 from holdfast.operators.replicas import one_per_subscriber, with_base_id
+from holdfast.operators.survival import retention_curves
 from holdfast.queries.profiles import approx_distinct_profile, approx_quantile_summary
 from holdfast.schemas import NUMBERS
 from holdfast.sources.tables import read_table
@@ -154,3 +155,9 @@ def test_screening_keeps_the_strongest_of_columns_that_repeat_each_other(spark):
     rows = table(spark, records, "strong string, echo string, noise string, churn int")
     verdicts = association.screen_features(rows, ["echo", "noise", "strong"]).drop("v_churn")
     assert_same_rows(verdicts, [("strong", None, "keep"), ("echo", "strong", "redundant"), ("noise", None, "weak")])
+
+
+def test_subscribers_who_stay_are_at_risk_up_to_their_tenure(spark):
+    records = [(1.01, 1), (2.0, 0), (2.97, 1), (3.0, 0), (9.0, 1), (-4.0, 1), (NAN, 1), (5.0, None)]
+    curve = retention_curves(table(spark, records, "tenure double, churn int"), by=())
+    assert_same_rows(curve, [(1, 5, 1, 0.2, 0.8), (2, 4, 0, 0.0, 0.8), (3, 3, 1, 1 / 3, 1.6 / 3), (9, 1, 1, 1.0, 0.0)])
