@@ -65,8 +65,9 @@ def _ingest(lake: Lake, arguments: argparse.Namespace) -> None:
 
 
 def _silver(lake: Lake, arguments: argparse.Namespace) -> None:
-    """Clean Bronze into Silver."""
-    medallion.build_silver(lake, require_all_columns=arguments.all_columns, strict_label=arguments.strict_label)
+    """Clean Bronze, or the accepted rows of a delivery, into Silver."""
+    raw = intake.accepted_rows(lake[arguments.accepted]) if arguments.accepted else None
+    medallion.build_silver(lake, raw, require_all_columns=arguments.all_columns, strict_label=arguments.strict_label)
 
 
 def _gold(lake: Lake, _: argparse.Namespace) -> None:
@@ -120,7 +121,7 @@ def _experiment(lake: Lake, arguments: argparse.Namespace) -> None:
 
 def _odds(lake: Lake, _: argparse.Namespace) -> None:
     """Estimate the odds ratios of the main risk factors from Silver."""
-    _show({"odds ratios": experiments.estimate_odds(lake["silver"].read())})
+    _show({"odds ratios": experiments.estimate_odds(lake, lake["silver"].read())})
 
 
 def _train(lake: Lake, _: argparse.Namespace) -> None:
@@ -185,6 +186,7 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
         loader.add_argument("--line-breaks", action="store_true", help="allow them in CSV values; one task per file")
         loader.add_argument("--factor", type=int, default=settings.factor, help="replicas per row (%(default)s)")
     silver = command(_silver)
+    silver.add_argument("--accepted", choices=("exports", "validated"), help="read this zone instead of Bronze")
     silver.add_argument("--all-columns", action="store_true", help="fail unless all subscriber columns are there")
     silver.add_argument("--strict-label", action="store_true", help="read unknown labels as null, not as staying")
     command(_gold)

@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import together
 from holdfast.functions.draws import SEED
 from holdfast.functions.outcomes import has_label
 from holdfast.modeling.encoding import MODEL_INPUTS, Encoding, has_all_numbers, similar_rows_together
@@ -58,11 +59,11 @@ class TrainingSet:
         A forest draws its bootstrap samples by position. With positions fixed, it depends neither on
         how the input was stored, nor on held-out rows, nor on which tasks had to be run again.
         """
-        encoding = Encoding.learn(rows)
+        inputs = rows.select(*MODEL_INPUTS, "churn")
+        encoding, dealt_out = together(rows.sparkSession, lambda: Encoding.learn(inputs), lambda: deal_out(inputs))
         if not encoding.vocabularies:
             raise ValueError("there are no usable rows to train on")
-        laid_out = similar_rows_together(deal_out(rows.select(*MODEL_INPUTS, "churn")))
-        return cls(encoding, materialize(encoding.apply(laid_out).select("features", "churn")))
+        return cls(encoding, materialize(encoding.apply(similar_rows_together(dealt_out)).select("features", "churn")))
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """Fit a classifier. The result includes the encoding, and so applies to plain feature rows."""

@@ -97,7 +97,7 @@ def box_plots(subscribers: DataFrame, columns: Sequence[str] = MEASURES) -> Data
     too_low, too_high = value < q1 - FENCE_IQRS * (q3 - q1), value > q3 + FENCE_IQRS * (q3 - q1)
     boxes = (
         # The quartiles are one row per column.
-        values.join(F.broadcast(materialize(_quantiles(values, QUARTILES))), "column_name")
+        values.join(F.broadcast(_quantiles(values, QUARTILES)), "column_name")
         .groupBy("column_name", "n_values", *QUARTILES)
         .agg(
             F.least(F.min(F.when(~too_low, value)), q1).alias("whisker_low"),

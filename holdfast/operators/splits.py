@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import SEED, uniform_draw
+from holdfast.functions.draws import SEED, row_hash, uniform_draw
 from holdfast.functions.numbers import percent
-from holdfast.functions.outcomes import churn_counts, has_label
+from holdfast.functions.outcomes import churned, has_label
 from holdfast.operators.joins import Lookup
 from holdfast.operators.replicas import with_base_id
 
@@ -35,7 +35,7 @@ def split_by_subscriber(rows: DataFrame, test_share: float = TEST_SHARE, seed: i
 
 def split_by_row(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add a ``side`` drawn per row. This lets replicas leak, and exists to measure that effect."""
-    return rows.withColumn("side", _side(uniform_draw("row side", *rows.columns, seed=seed), test_share))
+    return rows.withColumn("side", _side(uniform_draw("row side", row_hash(rows.columns), seed=seed), test_share))
 
 
 def assign_folds(rows: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
@@ -55,18 +55,25 @@ def held_out_side(split: DataFrame) -> DataFrame:
 
 def split_summary(split: DataFrame) -> DataFrame:
     """Per side: rows, subscribers, class balance, and the subscribers that it shares with the other."""
-    per_subscriber = split.groupBy("base_id", "side").agg(*churn_counts())
-    # At most one row per side is left of each subscriber.
-    n_sides = F.count("*").over(Window.partitionBy("base_id"))
+    sides = [
+        F.struct(
+            F.lit(side).alias("side"),
+            F.count_if(F.col("side") == side).alias("n_rows"),
+            F.count_if((F.col("side") == side) & churned()).alias("n_churned"),
+        )
+        for side in (TRAIN, TEST)
+    ]
+    subscribers = split.groupBy("base_id").agg(F.count("*").alias("n_all_rows"), F.array(*sides).alias("sides"))
     return (
-        per_subscriber.withColumn("n_sides", n_sides)
+        subscribers.select("n_all_rows", F.inline("sides"))
+        .where(F.col("n_rows") > 0)
         .groupBy("side")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.count("*").alias("n_subscribers"),
             F.sum("n_churned").alias("n_churned"),
             percent(F.sum("n_churned"), F.sum("n_rows")).alias("churn_pct"),
-            F.count_if(F.col("n_sides") > 1).alias("n_shared_subscribers"),
+            F.count_if(F.col("n_rows") < F.col("n_all_rows")).alias("n_shared_subscribers"),
         )
     )
 

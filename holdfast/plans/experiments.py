@@ -129,9 +129,10 @@ def measure_leakage(lake: Lake, features: DataFrame) -> DataFrame:
     return lake.report("split_leakage").replace(outcomes)
 
 
-def estimate_odds(silver: DataFrame) -> DataFrame:
-    """The odds ratios of the main risk factors, counting each subscriber once."""
+def estimate_odds(lake: Lake, silver: DataFrame) -> DataFrame:
+    """The odds ratios of the main risk factors, counting each subscriber once. The report adds how the fit went."""
     odds = fit_odds(one_per_subscriber(silver))
     level, verdict = (logging.INFO, "converged") if odds.converged else (logging.WARNING, "did not converge")
     log.log(level, "the odds model %s after %d iterations", verdict, odds.n_iterations)
-    return odds.ratios
+    diagnostics = {"n_iterations": F.lit(odds.n_iterations), "converged": F.lit(odds.converged)}
+    return lake.report("odds_ratios").replace(odds.ratios.withColumns(diagnostics)).drop(*diagnostics)

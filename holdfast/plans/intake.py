@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.changes import upsert
 from holdfast.operators.exports import parse_exports
 from holdfast.operators.validation import validate_rows
+from holdfast.schemas import SUBSCRIBER_COLUMNS
 from holdfast.sources.zones import Lake, Zone
 
 
@@ -43,6 +44,11 @@ def quarantine(lake: Lake, raw: DataFrame, allowed_values: DataFrame) -> Deliver
     return Delivery(accepted.select(raw.columns), failing)
 
 
+def accepted_rows(zone: Zone) -> DataFrame:
+    """The raw subscriber rows that passed in the zone's last delivery, from which Silver can be built."""
+    return zone.read().where(F.col("verdict") == "accepted").select(*SUBSCRIBER_COLUMNS)
+
+
 def merge_into_silver(lake: Lake, changes: DataFrame) -> DataFrame:
     """Publish Silver with a batch of changes merged in. The earlier table is readable throughout."""
     return lake["silver"].replace(upsert(lake["silver"].read(), changes))

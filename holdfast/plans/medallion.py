@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StageResult:
-    """What a stage read and wrote. ``rows`` is its output as stored."""
+    """What a stage read, a second time too if an executor was lost, and wrote. ``rows`` is its stored output."""
 
     stage: str
     rows_read: int
@@ -71,20 +71,22 @@ def ingest(lake: Lake, source: DataFrame, factor: int = DEFAULT_FACTOR) -> Stage
     return _reported(StageResult("bronze", n_rows // max(factor, 1), n_rows, read_bronze(lake, bronze.schema)))
 
 
-def build_silver(lake: Lake, *, require_all_columns: bool = False, strict_label: bool = False) -> StageResult:
-    """Replace Silver with the cleaned Bronze rows, once they are known to fit its schema.
+def build_silver(
+    lake: Lake, raw: DataFrame | None = None, *, require_all_columns: bool = False, strict_label: bool = False
+) -> StageResult:
+    """Replace Silver with the cleaned rows of Bronze, or of another ``raw`` table, if they fit its schema.
 
     Columns other than ``customer_id`` may be absent unless ``require_all_columns`` is set. With
     ``strict_label``, an unknown label becomes null instead of counting as a subscriber who stayed.
     """
 
-    def clean_and_check(bronze: DataFrame) -> DataFrame:
-        silver = clean(bronze, strict_label)
+    def clean_and_check(rows: DataFrame) -> DataFrame:
+        silver = clean(rows, strict_label)
         schemas.require_columns(silver, schemas.SUBSCRIBER_COLUMNS if require_all_columns else ["customer_id"])
         schemas.require_types(silver, schemas.SILVER)
         return silver
 
-    return _run_stage("silver", read_bronze(lake), clean_and_check, lake["silver"])
+    return _run_stage("silver", read_bronze(lake) if raw is None else raw, clean_and_check, lake["silver"])
 
 
 def build_features(lake: Lake) -> StageResult:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from holdfast.concurrency import together
 from holdfast.functions.outcomes import has_score
 from holdfast.modeling.encoding import Encoding
 from holdfast.modeling.scoring import load_model, predict, save_model, score
@@ -41,8 +42,11 @@ def release_model(lake: Lake) -> Release:
     split = checked_split(lake, usable_subscribers(lake["features"].read()))
     tuning = tune(lake, split)
     scores = materialize(score(tuning.model, split.test).select("base_id", "churn", "p_churn"))
-    quality = lake.report("release_quality").replace(quality_summary(score_steps(scores, by=()), by=()))
-    save_model(lake["model"], tuning.model)
+    quality, _ = together(
+        lake.spark,
+        lambda: lake.report("release_quality").replace(quality_summary(score_steps(scores, by=()), by=())),
+        lambda: save_model(lake["model"], tuning.model),
+    )
     return Release(split.summary, tuning.scores, quality, publish_predictions(lake, scores))
 
 

@@ -29,7 +29,8 @@ def retention_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETENTION_CALL_LIST_SQL = """
-SELECT model_name, (row_number() OVER (PARTITION BY model_name ORDER BY max(p_churn) DESC, base_id))::INTEGER AS rank_no,
+SELECT model_name,
+       (row_number() OVER (PARTITION BY model_name ORDER BY max(p_churn) DESC, base_id))::INTEGER AS rank_no,
        base_id, max(p_churn) AS p_churn
 FROM holdout_scores WHERE base_id IS NOT NULL AND p_churn BETWEEN 0.3 AND 1
 GROUP BY model_name, base_id QUALIFY rank_no <= 100

@@ -51,14 +51,15 @@ def auc_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUC_CONFIDENCE_SQL = f"""{_JUDGED},
 placed AS (
-    SELECT *, CASE churn
-        WHEN 1 THEN {sql.share("sum(1 - churn) OVER rising - sum(1 - churn) OVER tied / 2", "sum(1 - churn) OVER model")}
+    SELECT *, CASE WHEN churn = 1
+        THEN {sql.share("sum(1 - churn) OVER rising - sum(1 - churn) OVER tied / 2", "sum(1 - churn) OVER model")}
         ELSE 1 - {sql.share("sum(churn) OVER rising - sum(churn) OVER tied / 2", "sum(churn) OVER model")} END AS share
     FROM judged
     WINDOW model AS (PARTITION BY model_name), rising AS (model ORDER BY p_churn),
            tied AS (PARTITION BY model_name, p_churn)),
 classes AS (
-    SELECT model_name, avg(share) AS area, var_samp(share) / count(*) AS variance FROM placed GROUP BY model_name, churn)
+    SELECT model_name, avg(share) AS area, var_samp(share) / count(*) AS variance
+    FROM placed GROUP BY model_name, churn)
 SELECT model_name, avg(area) AS auc_roc, CASE WHEN count(variance) = 2 THEN sqrt(sum(variance)) END AS standard_error,
        CASE WHEN standard_error >= 0 THEN greatest(auc_roc - 1.959963984540054 * standard_error, 0) END AS auc_low,
        CASE WHEN standard_error >= 0 THEN least(auc_roc + 1.959963984540054 * standard_error, 1) END AS auc_high

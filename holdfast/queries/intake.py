@@ -41,7 +41,8 @@ def csv_exports_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_EXPORTS_READ_SQL = f"""{_EXPORTS}
 SELECT file_name, {sql.listed(
-    f"nullif(fields[list_position(match_keys, '{key}')], '') AS {name}" for name, key in zip(SUBSCRIBER_COLUMNS, _KEYS))}
+    f"nullif(fields[list_position(match_keys, '{key}')], '') AS {name}"
+    for name, key in zip(SUBSCRIBER_COLUMNS, _KEYS))}
 FROM records WHERE NOT malformed
 """
 

@@ -60,7 +60,7 @@ def split_leakage_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each main risk factor's effect on the odds of leaving, the others held equal."""
-    return experiments.estimate_odds(read_table(spark, data_dir, "silver_subscribers"))
+    return experiments.estimate_odds(scratch_lake(spark), read_table(spark, data_dir, "silver_subscribers"))
 
 
 def train_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CARDINALITY_PROFILE_SQL = sql.for_each(
-    CATEGORIES, lambda name: f"SELECT '{name}' AS column_name, count(DISTINCT {name}) AS n_distinct FROM {_FINITE_SILVER}"
+    CATEGORIES,
+    lambda name: f"SELECT '{name}' AS column_name, count(DISTINCT {name}) AS n_distinct FROM {_FINITE_SILVER}",
 )
 
 

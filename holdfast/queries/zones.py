@@ -27,8 +27,8 @@ def ingest_faithful_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_FAITHFUL_COPY_SQL = f"""
-SELECT * REPLACE (
-    {sql.listed(f"nullif({name}, '') AS {name}" for name in ("customer_id", *TEXT_CATEGORIES, "total_charges", "churn"))})
+SELECT * REPLACE ({sql.listed(
+    f"nullif({name}, '') AS {name}" for name in ("customer_id", *TEXT_CATEGORIES, "total_charges", "churn"))})
 FROM source_subscribers
 """
 
@@ -74,8 +74,7 @@ def medallion_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduced_schema_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a raw data set with fewer columns through the same stages to Gold features."""
     lake = scratch_lake(spark)
-    medallion.ingest(lake, read_table(spark, data_dir, "legacy_subscribers"), factor=1)
-    medallion.build_silver(lake)
+    medallion.build_silver(lake, read_table(spark, data_dir, "legacy_subscribers"))
     return medallion.build_features(lake).rows
 
 

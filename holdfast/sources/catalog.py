@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.text import sql_name, sql_text
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -33,9 +37,16 @@ class CatalogTable:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.database_folder)}")
         if spark.catalog.tableExists(self.name):
             if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table, and replacing it would delete its data")
-            if self.read(spark).schema.simpleString() == schema.simpleString():
+                self._set_aside(spark)
+            elif self.read(spark).schema.simpleString() != schema.simpleString():
+                spark.sql(f"DROP TABLE {self.name}")
+            else:
                 spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
                 return
-            spark.sql(f"DROP TABLE {self.name}")
         spark.catalog.createTable(self.name, path=folder, source="parquet", schema=schema)
+
+    def _set_aside(self, spark: SparkSession) -> None:
+        """Free the name of a table that owns its files, and would take them along if it were dropped."""
+        new_name = f"{self.table}_replaced_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"ALTER TABLE {self.name} RENAME TO {sql_name(self.database)}.{sql_name(new_name)}")
+        log.warning("%s was a managed table, and is kept as %s", self.name, new_name)

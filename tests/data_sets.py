@@ -52,7 +52,8 @@ EXPORTS = {
     "complete": ",".join(schemas.SUBSCRIBER_COLUMNS) + "\n" + ",".join("x" * 21) + "\n",
     "windows": f"\r\n{HEADER}\r\nA,Male,0,1,2.5,No\r\n\r\nA,Male,0,1,2.5,No\r\n",
     "quoted": f'{HEADER}\n"A,1","say ""no""",""," 3 ","""",\\\n,,,,,\n',
-    "broken lines": f'{HEADER}\nA,Male\nA,Male,0,1,2,No,more\nA,Ma"le,0,1,2,No\n"A"x,Male,0,1,2,No\n"A,Male,0,1,2,No\n \n',
+    "wrong lengths": f"{HEADER}\nA,Male\nA,Male,0,1,2,No,more\n \n",
+    "broken quoting": f'{HEADER}\nA,Ma"le,0,1,2,No\n"A"x,Male,0,1,2,No\n"A,Male,0,1,2,No\n',
     "broken header": 'customerID,"gender\nA,Male\n',
     "clashing": ' Total Charges ,TOTAL_CHARGES,totalCharges,CRMAccountRef,,"a,b",Été2X\n1,2,3,4,5,6,7\n',
     "one column": 'CHURN\nYes\n""\n \nCHURN\n',

@@ -90,7 +90,8 @@ def test_only_a_plain_yes_counts_as_a_service(spark):
 def test_features_need_nothing_but_the_id(spark):
     silver = table(spark, [silver_row(customer_id="A-r3", tech_support="Yes")], SILVER)
     features = gold_features(silver.select("customer_id", "tech_support", "total_charges"))
-    assert features.first().asDict() == {"base_id": "A", "customer_id": "A-r3", "tech_support": "Yes", "num_services": 1}
+    assert features.columns == ["base_id", "customer_id", "tech_support", "num_services"]
+    assert_same_rows(features, [("A", "A-r3", "Yes", 1)])
     with pytest.raises(SchemaError, match="customer_id"):
         gold_features(silver.drop("customer_id"))
 

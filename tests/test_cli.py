@@ -47,8 +47,14 @@ def test_stages_run_alone_give_what_the_rebuild_gives(spark, lake: Lake, run, ex
 
 def test_from_a_delivery_to_scored_subscribers(lake: Lake, run, export, small_tables):
     run("exports", export)
+    run("silver", "--accepted", "exports")
+    assert lake["silver"].read().count() == len(pd.read_csv(export))
+
     run("rebuild", small_tables / "bronze_subscribers.parquet", "--format", "parquet", "--factor", 1)
     assert "failed_columns" in run("validate", small_tables / "allowed_values.parquet")
+    run("silver", "--accepted", "validated")
+    assert lake["silver"].read().select("contract").distinct().count() == 3
+
     assert "inserted" in run("merge", small_tables / "subscriber_updates.parquet")
     run("gold")
     assert "n_shared_subscribers" in run("split")
@@ -58,7 +64,6 @@ def test_from_a_delivery_to_scored_subscribers(lake: Lake, run, export, small_ta
     assert "churn_proba" in run("score", small_tables / "current_subscribers.parquet")
     run("stream", "model_monitor", small_tables / "holdout_scores.parquet")
     assert "recall_pos" in run("inspect", "model_monitor")
-    assert lake["exports"].read().count() == len(pd.read_csv(export))
 
 
 def test_a_query_is_kept_as_a_report(lake: Lake, run, small_tables):

@@ -92,7 +92,8 @@ def test_equally_good_thresholds_give_way_to_the_lowest(spark):
 
 def test_tied_scores_share_a_decile(spark):
     steps = ranking_quality.score_steps(_scores(spark, [0.9, 0.1], [0.9] * 2 + [0.1] * 6))
-    assert_same_rows(ranking_quality.decile_lift(steps), [("model", 1, 3, 1, 5 / 3, 0.5), ("model", 4, 7, 1, 5 / 7, 1.0)])
+    expected = [("model", 1, 3, 1, 5 / 3, 0.5), ("model", 4, 7, 1, 5 / 7, 1.0)]
+    assert_same_rows(ranking_quality.decile_lift(steps), expected)
 
 
 def test_the_decision_is_taken_before_rounding(spark):
@@ -103,7 +104,7 @@ def test_the_decision_is_taken_before_rounding(spark):
 def test_a_subscriber_is_called_once_with_its_highest_score(spark):
     records = [("A", 0.4), ("A", 0.8), ("C", 0.7), ("B", 0.7), ("D", 0.29), (None, 0.99), ("E", NAN)]
     scores = table(spark, records, "base_id string, p_churn double")
-    assert campaigns.call_list(scores, by=()).orderBy("rank_no").collect() == [(1, "A", 0.8), (2, "B", 0.7), (3, "C", 0.7)]
+    assert_same_rows(campaigns.call_list(scores, by=()), [(1, "A", 0.8), (2, "B", 0.7), (3, "C", 0.7)])
     assert sorted(column(campaigns.call_list(scores, by=(), size=2), "base_id")) == ["A", "B"]
 
 

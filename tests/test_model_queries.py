@@ -23,7 +23,8 @@ def _auc(scores: pd.Series, labels: pd.Series) -> float:
 
 def _usable_rows(folder) -> pd.DataFrame:
     with open_duckdb(folder) as connection:
-        return connection.sql(SILVER_TO_GOLD_SQL).df().query("churn in (0, 1)").dropna(subset=["base_id", *NUMBER_INPUTS])
+        features = connection.sql(SILVER_TO_GOLD_SQL).df()
+    return features.query("churn in (0, 1)").dropna(subset=["base_id", *NUMBER_INPUTS])
 
 
 def _a_fifth_of(n: int):
@@ -72,7 +73,8 @@ def test_contract_and_tenure_outrank_the_household(spark, supplied_tables):
 
 
 def test_lower_thresholds_trade_false_alarms_for_fewer_misses(spark, supplied_tables, usable):
-    table = models.tuned_model_error_analysis(spark, str(supplied_tables)).toPandas().set_index("threshold").sort_index()
+    errors = models.tuned_model_error_analysis(spark, str(supplied_tables))
+    table = errors.toPandas().set_index("threshold").sort_index()
     assert list(table.index) == [0.2, 0.25, 0.3, 0.35, 0.4, 0.5]
     assert table.tp.is_monotonic_decreasing and table.fp.is_monotonic_decreasing
     assert (table.tp + table.fn).nunique() == (table.fp + table.tn).nunique() == 1

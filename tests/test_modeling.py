@@ -115,7 +115,8 @@ def test_held_out_rows_influence_neither_model_nor_encoding(lake, features, clas
         }
     )
     scores, area = scores_after_training_on(features)
-    same_scores, reversed_area = scores_after_training_on(tampered.where(~held_out | (F.col("base_id") < "3")).drop("side"))
+    thinned = tampered.where(~held_out | (F.col("base_id") < "3"))
+    same_scores, reversed_area = scores_after_training_on(thinned.drop("side"))
     assert same_scores == pytest.approx(scores)
     assert area > 0.8 and reversed_area < 0.2
 
@@ -146,7 +147,8 @@ def test_odds_ratios_equal_newtons_solution(spark):
     rows = planted_subscribers(1_500)
     traits = {"contract": "Month-to-month", "internet_service": "Fiber optic"}
     traits |= {"payment_method": "Electronic check", "tech_support": "No"}
-    x = np.array([[1, row["tenure"], row["monthly_charges"], *(row[k] == v for k, v in traits.items())] for row in rows])
+    indicators = [[row[name] == value for name, value in traits.items()] for row in rows]
+    x = np.hstack([[[1, row["tenure"], row["monthly_charges"]] for row in rows], indicators])
     y, weights = np.array([row["churn"] for row in rows]), np.zeros(7)
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))

@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from holdfast.operators import splits
 from holdfast.plans.splitting import publish_split

@@ -76,7 +76,8 @@ def test_distinct_estimates_stay_close_beyond_the_sketch_and_ignore_order(spark)
 
 
 def test_one_odd_value_decides_a_type(spark):
-    rows = table(spark, [("1", "1", "1", " "), (" -2", str(2**63), "NaN", None)], "a string, b string, c string, d string")
+    records = [("1", "1", "1", " "), (" -2", str(2**63), "NaN", None)]
+    rows = table(spark, records, "a string, b string, c string, d string")
     types = {name: row.inferred_type for name, row in keyed(profiling.inferred_types(rows), "column_name").items()}
     assert types == {"a": "bigint", "b": "double", "c": "string", "d": "string"}
 

@@ -89,9 +89,9 @@ def test_a_catalog_table_follows_its_zone_through_new_rows_and_columns(spark, tm
 def test_a_managed_table_of_the_same_name_is_not_destroyed(spark, tmp_path, database):
     spark.sql(f"CREATE DATABASE {database}")
     spark.range(9).write.saveAsTable(f"{database}.gold_churn_kpis")
-    with pytest.raises(ValueError, match="not an external table"):
-        Lake(spark, str(tmp_path), database)["kpis"].replace(spark.range(1))
-    assert spark.table(f"{database}.gold_churn_kpis").count() == 9
+    Lake(spark, str(tmp_path), database)["kpis"].replace(spark.range(1))
+    names = sorted(found.name for found in spark.catalog.listTables(database, "gold_churn_kpis*"))
+    assert [spark.table(f"{database}.{name}").count() for name in names] == [1, 9]
 
 
 def test_csv_keeps_any_text_apart_from_the_empty_one(spark, tmp_path):
