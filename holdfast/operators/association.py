@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import clamp, finite, number_array, ratio
-from holdfast.operators.joins import attach
+from holdfast.operators.joins import Lookup
 from holdfast.operators.ordering import top_rows
 from holdfast.operators.reshape import by_category, small_table
 from holdfast.schemas import TEXT_CATEGORIES
@@ -70,6 +70,7 @@ def contingency(rows: DataFrame, columns: Sequence[str] = CANDIDATE_CATEGORIES)
     """Each column's cross table with churn: every cell, its margins, and its count under independence."""
     counts = by_category(rows, columns, F.count("*").alias("n"), by=["churn"])
     cells = materialize(counts.dropna(subset=["category", "churn"]))
+    # A category's map, like a column's window, has one entry per label.
     categories = cells.groupBy("column_name", "category").agg(
         F.sum("n").alias("n_category"), F.map_from_entries(F.collect_list(F.struct("churn", "n"))).alias("by_label")
     )
@@ -78,7 +79,8 @@ def contingency(rows: DataFrame, columns: Sequence[str] = CANDIDATE_CATEGORIES)
         .agg(F.sum("n").alias("n_label"))
         .withColumn("n_total", F.sum("n_label").over(Window.partitionBy("column_name")))
     )
-    return attach(categories, labels, ["column_name"]).select(
+    every_cell = Lookup(labels, ["column_name"]).join(categories)
+    return every_cell.select(
         "column_name",
         "category",
         "churn",
@@ -100,23 +102,21 @@ def cramers_v(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     values = _paired_values(profiles, pairs, "_n").dropna()
     cells = materialize(values.groupBy("pair", "a", "b").agg(F.sum("_n").alias("observed")))
 
-    row_totals = cells.groupBy("pair", "a").agg(F.sum("observed").alias("n_a"), F.min("b").alias("first_b"))
-    column_totals = cells.groupBy("pair", "b").agg(F.sum("observed").alias("n_b"), F.min("a").alias("first_a"))
+    b_totals = Lookup(cells.groupBy("pair", "b").agg(F.sum("observed").alias("n_b")), ["pair", "b"])
     # One row per pair of columns.
-    totals = F.broadcast(cells.groupBy("pair").agg(F.sum("observed").alias("n")))
-    table = attach(attach(cells, row_totals, ["pair", "a"]), column_totals, ["pair", "b"]).join(totals, "pair")
-
-    n = F.col("n")
-    margins = F.col("n_a").cast("decimal(18,0)") * F.col("n_b").cast("decimal(18,0)")
-    expected = margins.cast("double") / n
-    # An empty cell adds its expected count. Together they add whatever the occurring cells leave of n,
-    # which is worked out in integers so that independent columns come out at exactly 0.
-    empty_cells = (n.cast("decimal(18,0)") * n.cast("decimal(18,0)") - F.sum(margins)).cast("double") / n
-    chi_squared = F.sum((F.col("observed") - expected) ** 2 / expected) + empty_cells
-    # Every row and every column of the cross table has exactly one first cell.
-    shorter_side = F.least(F.count_if(F.col("b") == F.col("first_b")), F.count_if(F.col("a") == F.col("first_a")))
-    v = F.least(F.sqrt(chi_squared / n / F.greatest(shorter_side - 1, F.lit(1))), F.lit(1.0))
-    statistics = table.groupBy("pair", "n").agg(v.alias("cramers_v")).withColumnRenamed("n", "n_subscribers")
+    sizes = b_totals.rows.groupBy("pair").agg(F.sum("n_b").alias("n_subscribers"), F.count("*").alias("b_values"))
+    table = b_totals.join(cells).join(F.broadcast(sizes), "pair")
+
+    # Chi-squared over n is the sum, over the values of a, of sum(observed ** 2 / n_b) / n_a - n_a / n, to
+    # which empty cells add nothing. A value with the same share of every b adds 0, without rounding error.
+    share, n_a = F.col("observed") / F.col("n_b"), F.sum("observed")
+    is_independent = (F.min(share) == F.max(share)) & (F.count("*") == F.col("b_values"))
+    term = F.when(is_independent, 0.0).otherwise(F.sum(F.col("observed") * share) / n_a - n_a / F.col("n_subscribers"))
+    terms = table.groupBy(*sizes.columns, "a").agg(term.alias("term"))
+
+    degrees = F.greatest(F.least(F.count("*"), F.col("b_values")) - 1, F.lit(1))
+    v = F.sqrt(clamp(F.sum("term") / degrees, 0, 1))
+    statistics = terms.groupBy(*sizes.columns).agg(v.alias("cramers_v")).drop("b_values")
     return _name_pairs(statistics, [(number, *pair) for number, pair in enumerate(pairs)], "n_subscribers")
 
 

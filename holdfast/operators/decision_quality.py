@@ -23,7 +23,6 @@ from holdfast.functions.outcomes import (
 from holdfast.operators.joins import with_group_total
 from holdfast.operators.ordering import top_rows
 from holdfast.operators.reshape import by_category
-from holdfast.sources.scratch import materialize
 
 BY_MODEL = ("model_name",)
 PROFILED_CATEGORIES = ("contract", "internet_service", "tech_support")
@@ -119,7 +118,7 @@ def missed_profile(
     counts = by_category(
         leavers, columns, F.count_if(~found).alias("n_missed"), F.count_if(found).alias("n_found"), by=by
     )
-    totals = with_group_total(materialize(counts), [*by, "column_name"], "n_missed", "all_missed")
+    totals = with_group_total(counts, [*by, "column_name"], "n_missed", "all_missed")
     return totals.withColumn("missed_share", ratio("n_missed", "all_missed")).drop("all_missed")
 
 

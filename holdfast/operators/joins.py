@@ -16,13 +16,6 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _SALTS_PER_TASK = 8
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add the lookup's other columns to the rows, matching on ``keys`` with null equal to null."""
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 class Lookup:
     """A table of unknown size and plain columns, to be joined to large tables whose keys may be hot.
 
@@ -37,22 +30,23 @@ class Lookup:
         self.is_small = may_broadcast and _size_in_bytes(self.rows) <= max_bytes
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``attach`` this lookup by an inner, left, semi or anti join.
+        """Join the rows to this lookup, with null equal to null, by an inner, left, semi or anti join.
 
         A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over many tasks,
         and each of those gets a copy of that key's entries.
         """
         if self.is_small:
-            return attach(rows, F.broadcast(self.rows), self.keys, how)
+            return _null_safe_join(rows, F.broadcast(self.rows), self.keys, how)
 
         n_salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
         is_hot = take_census(rows, self.keys).is_hot
         # The salt does not depend on the order of rows, so a task that is run again deals them out alike.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), row_hash(rows.columns)), F.lit(n_salts))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), row_hash(hashable)), F.lit(n_salts))
         salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         last_salt = F.when(is_hot, n_salts - 1).otherwise(0).cast("bigint")
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return attach(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+        return _null_safe_join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -61,16 +55,20 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 
+def _null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole table, for use in any row's expression."""
     return rows.agg(aggregate).scalar()
 
 
 def with_group_total(counts: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over the row's group. Unlike a window, this puts no group in one task.
-
-    ``counts`` is read twice, so it should be materialized if it is costly.
-    """
+    """Add the sum of ``column`` over the row's group. Unlike a window, this puts no group in one task."""
+    counts = materialize(counts)
     if not by:
         return counts.withColumn(name, overall(counts, F.sum(column)))
-    return attach(counts, counts.groupBy(*by).agg(F.sum(column).alias(name)), by)
+    return Lookup(counts.groupBy(*by).agg(F.sum(column).alias(name)), by).join(counts)

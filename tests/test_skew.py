@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import Lookup, attach, with_group_total
+from holdfast.operators.joins import Lookup, with_group_total
 from holdfast.operators.ordering import rank_within, running_totals, top_rows
 from holdfast.operators.skew import deal_out, take_census
 from holdfast.operators.validation import validate_rows
-from holdfast.queries import audits, campaigns, splits, zones
+from holdfast.queries import association, audits, campaigns, evaluation, splits, zones
 from holdfast.sources.tables import read_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import column, table
@@ -80,7 +80,7 @@ def test_a_lookup_joins_alike_whatever_its_size(rows, entries, how, max_bytes):
 
 
 def test_a_large_lookup_spreads_a_hot_key_that_a_plain_join_piles_up(rows, entries, fixed_partitions):
-    assert _largest_share(attach(rows, entries, ["key"])) > 0.75
+    assert _largest_share(rows.join(entries, "key")) > 0.75
     assert _largest_share(Lookup(entries, ["key"]).join(rows)) < 0.3
 
 
@@ -97,6 +97,9 @@ def test_group_totals_equal_those_of_a_window(rows, by):
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
+        pytest.param(association.contingency_with_churn, association.CONTINGENCY_WITH_CHURN_SQL, id="contingency"),
+        pytest.param(association.cramers_v_with_churn, association.CRAMERS_V_WITH_CHURN_SQL, id="association"),
+        pytest.param(evaluation.missed_churner_profile, evaluation.MISSED_CHURNER_PROFILE_SQL, id="misses"),
         pytest.param(zones.silver_upsert, zones.SILVER_UPSERT_SQL, id="upsert"),
         pytest.param(splits.split_rows_by_id_lists, splits.SPLIT_ROWS_BY_ID_LISTS_SQL, id="lists"),
         pytest.param(audits.duplicate_customer_ids, audits.DUPLICATE_CUSTOMER_IDS_SQL, id="duplicates"),
