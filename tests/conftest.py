@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
         # A failed task gets a second attempt, as it would on a cluster.
         "spark.master": "local[8,2]",
         "spark.driver.memory": "6g",
-        # The suite runs thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),

@@ -7,8 +7,9 @@ import math
 import pandas as pd
 import pytest
 
+from holdfast.concurrency import side_by_side
 from holdfast.modeling.encoding import MODEL_INPUTS, NUMBER_INPUTS
-from holdfast.queries import models, streams
+from holdfast.queries import all_queries, models, streams
 from holdfast.queries.zones import SILVER_TO_GOLD_SQL
 from tests.comparing import assert_same_rows, open_duckdb
 from tests.rows import column, keyed
@@ -31,14 +32,22 @@ def _a_fifth_of(n: int):
     return pytest.approx(0.2 * n, abs=2 * math.sqrt(n))
 
 
+@pytest.fixture(scope="module")
+def results(spark, supplied_tables) -> dict:
+    """The result of every model query on the supplied tables, by query."""
+    queries = [query for query in all_queries().values() if query.__module__ == models.__name__]
+    queries.append(streams.stream_score_subscribers)
+    return side_by_side(spark, lambda query: query(spark, str(supplied_tables)), queries)
+
+
 @pytest.fixture(scope="module")
 def usable(supplied_tables) -> pd.DataFrame:
     return _usable_rows(supplied_tables)
 
 
 @pytest.mark.parametrize("query", [models.train_logistic, models.train_random_forest])
-def test_training_scores_every_usable_row_and_ranks_held_out_ones_well(spark, supplied_tables, usable, query):
-    scores = query(spark, str(supplied_tables)).toPandas()
+def test_training_scores_every_usable_row_and_ranks_held_out_ones_well(results, usable, query):
+    scores = results[query].toPandas()
     ids = ["base_id", "customer_id", "churn"]
     assert_same_rows(scores[ids].to_numpy(), usable[ids].to_numpy())
     assert scores.p_churn.between(0, 1).all() and (scores.prediction == (scores.p_churn > 0.5)).all()
@@ -48,8 +57,8 @@ def test_training_scores_every_usable_row_and_ranks_held_out_ones_well(spark, su
     assert _auc(tested.p_churn, tested.churn) >= GOOD_AUC
 
 
-def test_both_models_are_compared_on_the_same_rows(spark, supplied_tables, usable):
-    table = models.compare_models(spark, str(supplied_tables)).toPandas()
+def test_both_models_are_compared_on_the_same_rows(results, usable):
+    table = results[models.compare_models].toPandas()
     assert sorted(table.model_name) == ["logistic", "random_forest"]
     assert set(table.n_usable_rows) == {len(usable)}
     assert table.n_test_rows.nunique() == table.test_churn_rate.nunique() == 1
@@ -57,8 +66,8 @@ def test_both_models_are_compared_on_the_same_rows(spark, supplied_tables, usabl
     assert (table.is_best == (table.auc_roc == table.auc_roc.max())).all()
 
 
-def test_cross_validation_marks_the_better_depth(spark, supplied_tables, usable):
-    table = models.cross_validate_forest(spark, str(supplied_tables)).toPandas()
+def test_cross_validation_marks_the_better_depth(results, usable):
+    table = results[models.cross_validate_forest].toPandas()
     n_subscribers = usable.base_id.nunique()
     assert (sorted(table.max_depth), set(table.n_subscribers)) == ([5, 8], {n_subscribers})
     assert n_subscribers - table.n_train_subscribers[0] == _a_fifth_of(n_subscribers)
@@ -66,14 +75,14 @@ def test_cross_validation_marks_the_better_depth(spark, supplied_tables, usable)
     assert (table.is_best == (table.mean_auc == table.mean_auc.max())).all()
 
 
-def test_contract_and_tenure_outrank_the_household(spark, supplied_tables):
-    ranks = dict(models.feature_importance(spark, str(supplied_tables)).select("feature", "rank_no").collect())
+def test_contract_and_tenure_outrank_the_household(results):
+    ranks = dict(results[models.feature_importance].select("feature", "rank_no").collect())
     assert (set(ranks), sorted(ranks.values())) == (set(MODEL_INPUTS), list(range(1, 15)))
     assert max(ranks["contract"], ranks["tenure"]) < min(ranks["partner"], ranks["dependents"], ranks["senior_citizen"])
 
 
-def test_lower_thresholds_trade_false_alarms_for_fewer_misses(spark, supplied_tables, usable):
-    errors = models.tuned_model_error_analysis(spark, str(supplied_tables))
+def test_lower_thresholds_trade_false_alarms_for_fewer_misses(results, usable):
+    errors = results[models.tuned_model_error_analysis]
     table = errors.toPandas().set_index("threshold").sort_index()
     assert list(table.index) == [0.2, 0.25, 0.3, 0.35, 0.4, 0.5]
     assert table.tp.is_monotonic_decreasing and table.fp.is_monotonic_decreasing
@@ -82,30 +91,30 @@ def test_lower_thresholds_trade_false_alarms_for_fewer_misses(spark, supplied_ta
     assert table.f1_pos[0.3] >= 0.45
 
 
-def test_only_the_split_by_row_shares_subscribers(spark, supplied_tables, usable):
-    kinds = keyed(models.split_leakage_effect(spark, str(supplied_tables)), "split_kind")
+def test_only_the_split_by_row_shares_subscribers(results, usable):
+    kinds = keyed(results[models.split_leakage_effect], "split_kind")
     assert kinds["by_row"].n_shared_subscribers > kinds["by_subscriber"].n_shared_subscribers == 0
     assert kinds["by_row"].n_test_rows == _a_fifth_of(len(usable))
     assert all(row.n_usable_rows == len(usable) and row.auc_roc >= GOOD_AUC for row in kinds.values())
 
 
-def test_published_predictions_rank_the_test_subscribers_well(spark, supplied_tables, usable):
-    predictions = models.train_and_publish_model(spark, str(supplied_tables)).toPandas()
+def test_published_predictions_rank_the_test_subscribers_well(results, usable):
+    predictions = results[models.train_and_publish_model].toPandas()
     assert predictions.base_id.is_unique and len(predictions) == _a_fifth_of(usable.base_id.nunique())
     assert _auc(predictions.churn_proba, predictions.churn) >= GOOD_AUC
 
 
-def test_current_subscribers_get_the_same_scores_in_batch_and_stream(spark, supplied_tables):
-    scores = models.score_with_saved_model(spark, str(supplied_tables))
-    assert_same_rows(streams.stream_score_subscribers(spark, str(supplied_tables)), scores)
+def test_current_subscribers_get_the_same_scores_in_batch_and_stream(results, supplied_tables):
+    scores = results[models.score_with_saved_model]
+    assert_same_rows(results[streams.stream_score_subscribers], scores)
     current = pd.read_parquet(supplied_tables / "current_subscribers.parquet")
     scored = current.merge(scores.toPandas(), on="customer_id", validate="one_to_one")
     risk = scored.groupby("contract").churn_proba.mean()
     assert len(scored) == len(current) and risk["Month-to-month"] > risk["Two year"]
 
 
-def test_a_monthly_contract_raises_the_odds_and_tenure_lowers_them(spark, supplied_tables):
-    odds = keyed(models.churn_odds_ratios(spark, str(supplied_tables)), "term")
+def test_a_monthly_contract_raises_the_odds_and_tenure_lowers_them(results):
+    odds = keyed(results[models.churn_odds_ratios], "term")
     assert len(odds) == 7 and odds["tenure"].odds_ratio < 1 < odds["monthly_contract"].odds_ratio
 
 

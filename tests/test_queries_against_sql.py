@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from holdfast.queries import all_queries
+from holdfast.queries import all_queries, zones
 from tests.comparing import assert_matches_sql
 
+MODULES = {name: inspect.getmodule(query) for name, query in all_queries().items()}
+STATEMENTS = {name: getattr(module, f"{name.upper()}_SQL", None) for name, module in MODULES.items()}
 
-def _queries_with_sql():
-    for name, query in all_queries().items():
-        statement = getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
-        if statement:
-            yield pytest.param(query, statement, id=name)
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running several at a time because such small jobs leave most cores idle."""
+
+    def compare(name: str, folder: Path) -> None:
+        assert_matches_sql(getattr(MODULES[name], name)(spark, str(folder)), STATEMENTS[name], folder)
+
+    running = {}
+    # The zone queries publish catalog tables of the same names, so they take turns.
+    with ThreadPoolExecutor(4) as at_once, ThreadPoolExecutor(1) as in_turn:
+        for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+            name, tables = case["name"], case["tables"]
+            pool = in_turn if MODULES[name] is zones else at_once
+            running[name, tables] = pool.submit(compare, name, request.getfixturevalue(tables))
+        yield running
 
 
 @pytest.mark.parametrize("tables", ["supplied_tables", "odd_tables", "empty_tables"])
-@pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, statement, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, str(folder)), statement, folder)
+@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
