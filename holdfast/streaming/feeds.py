@@ -15,6 +15,9 @@ from holdfast.sources.zones import Zone
 
 _STREAM_TAG = "stream"
 
+# By default Spark silently ignores a file that is a week older than the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,7 +40,8 @@ class Feed:
             folder, _, name = files.qualified(spark, path).rpartition("/")
             path = f"{folder}/{{{name}}}"
         options = csv.READ_OPTIONS if self.format == "csv" else {}
-        return spark.readStream.load(path, self.format, schema, maxFilesPerTrigger=self.files_per_batch, **options)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE, **options)
+        return reader.load(path, self.format, schema)
 
     def run(self, writer: DataStreamWriter, checkpoint: str, caught_up: Callable[[], None] = lambda: None) -> None:
         """Work off the backlog, call ``caught_up``, and keep watching if there is an interval."""
