@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,11 +69,12 @@ def class_densities(subscribers: DataFrame, columns: Sequence[str] = MEASURES, n
 
 def _quantile(share: float) -> Column:
     """The linearly interpolated quantile, as an aggregate over distinct values with running counts."""
-    position = share * (F.col("total_n") - 1)
+    # In doubles 0.7 * 90 falls short of 63, and the quantile would fall short of the value at that position.
+    position = F.lit(Decimal(str(share))) * (F.col("total_n") - 1)
     below, above = (
         F.min(F.when(F.col("running_n") > index, F.col("value"))) for index in (F.floor(position), F.ceil(position))
     )
-    return below + F.max(position - F.floor(position)) * (above - below)
+    return below + F.max((position % 1).cast("double")) * (above - below)
 
 
 def _quantiles(values: DataFrame, shares: Mapping[str, float]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.modeling.drift import CONTINUOUS_INPUTS, DECILES, population_stability, unknown_values
+from holdfast.modeling.drift import CONTINUOUS_INPUTS, population_stability, unknown_values
 from holdfast.modeling.encoding import CATEGORY_INPUTS, MODEL_INPUTS, NUMBER_INPUTS, Encoding, vocabulary_table
 from holdfast.operators.features import gold_features
 from holdfast.operators.replicas import one_per_subscriber
@@ -94,7 +94,11 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drift_bins_sql(name: str) -> str:
-    edges = f"(SELECT coalesce(quantile_cont({name}, {list(DECILES.values())}::DOUBLE[]), []) FROM history)"
+    # Positions are counted in tenths, because quantile_cont can fall just short of a value that is a decile.
+    edges = f"""(
+        SELECT [xs[tenths // 10 + 1] + tenths % 10 / 10 * (xs[(tenths + 9) // 10 + 1] - xs[tenths // 10 + 1])
+                FOR tenths IN [decile * (len(xs) - 1) FOR decile IN range(1, 10)]]
+        FROM (SELECT list({name} ORDER BY {name}) AS xs FROM history WHERE {name} IS NOT NULL))"""
     decile = f"CASE WHEN {name} IS NOT NULL THEN len([edge FOR edge IN {edges} IF {name} > edge]) END"
     return f"""
         SELECT '{name}' AS column_name, count(churn) + 0.5 AS n_old, count(*) - count(churn) + 0.5 AS n_new

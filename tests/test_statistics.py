@@ -88,6 +88,11 @@ def test_exact_quantiles_equal_numpy(spark, sample):
     assert_same_rows(result, [("x", len(sample), *np.quantile(sample, list(shares.values())))])
 
 
+def test_a_quantile_that_falls_on_a_value_is_exactly_that_value(spark):
+    rows = _numbers(spark, [float(number) for number in range(91)])
+    assert distributions.exact_quantiles(rows, ["x"], {"decile": 0.7}).first().decile == 63.0
+
+
 def test_histograms_equal_numpy(spark):
     values = np.random.default_rng(4).exponential(size=1_000).tolist()
     counts, edges = np.histogram(values, 40)
