@@ -50,7 +50,7 @@ class Lookup:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    texts = [F.col(name).cast("string") for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = F.octet_length(F.concat_ws("", F.lit(""), *texts)) + 16 * len(rows.columns)
     return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
