@@ -39,7 +39,7 @@ _HASH_BITS = 22
 # Densities are taken as if a text had this many more words, so that one word cannot dominate a very short one.
 _PRIOR_WORDS = 50
 _MIN_CHI_SQUARE = 15.0
-_RIDGE = 1.0
+_RIDGE = 0.1
 
 
 class StemTable:
@@ -55,13 +55,13 @@ class StemTable:
         return numbers
 
     def densities(self, texts: pa.Array) -> np.ndarray:
-        """For each text and stem, the root of its occurrences in a hundred words."""
+        """For each text and stem, the logarithm of one plus its occurrences in a hundred words."""
         rows, stems, n_words = _stems(texts)
         numbers = self._numbers[stems]
         known = np.flatnonzero(numbers)
         shape = len(texts), len(self.stems)
         counts = np.bincount(rows[known] * shape[1] + numbers[known] - 1, minlength=shape[0] * shape[1])
-        return np.sqrt(100 * counts.reshape(shape) / (n_words[:, None] + _PRIOR_WORDS), dtype=np.float32)
+        return np.log1p(100 * counts.reshape(shape) / (n_words[:, None] + _PRIOR_WORDS), dtype=np.float32)
 
 
 @dataclass(frozen=True)
