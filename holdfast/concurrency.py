@@ -14,7 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 1_000_000
+_MIN_TASK_ROWS, MAX_TASK_ROWS = 5_000, 1_000_000
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -25,7 +25,7 @@ def parallelism(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """One task per core, but fewer if they would have next to nothing to do, and more if they would be huge."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
-    return max(worthwhile, math.ceil(n_rows / _MAX_TASK_ROWS), 1)
+    return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS), 1)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

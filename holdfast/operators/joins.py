@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.concurrency import parallelism
 from holdfast.functions.draws import row_hash
-from holdfast.operators.skew import take_census
+from holdfast.operators.skew import Census, take_census
 from holdfast.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -29,7 +29,11 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = may_broadcast and _size_in_bytes(self.rows) <= max_bytes
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def census(self, rows: DataFrame) -> Census | None:
+        """The hot keys of these rows, if joining them needs that. It serves for any part of the rows too."""
+        return None if self.is_small else take_census(rows, self.keys)
+
+    def join(self, rows: DataFrame, how: str = "inner", census: Census | None = None) -> DataFrame:
         """Join the rows to this lookup, with null equal to null, by an inner, left, semi or anti join.
 
         A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over many tasks,
@@ -39,7 +43,7 @@ class Lookup:
             return _null_safe_join(rows, F.broadcast(self.rows), self.keys, how)
 
         n_salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
-        is_hot = take_census(rows, self.keys).is_hot
+        is_hot = (census or self.census(rows)).is_hot
         # The salt does not depend on the order of rows, so a task that is run again deals them out alike.
         hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), row_hash(hashable)), F.lit(n_salts))
@@ -61,6 +65,17 @@ def _null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def split_by_files(table: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a stored table that lie in the files of ``paths`` (file_path), and the rest. Each scans its own."""
+    in_files = file_path().isin([row.file_path for row in paths.select("file_path").distinct().collect()])
+    return table.where(in_files), table.where(~in_files)
+
+
+def file_path() -> Column:
+    """The file that a row of a stored table lies in."""
+    return F.col("_metadata.file_path")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole table, for use in any row's expression."""
     return rows.agg(aggregate).scalar()

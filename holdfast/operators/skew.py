@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.concurrency import tasks_for
+from holdfast.concurrency import MAX_TASK_ROWS, parallelism
 from holdfast.functions.draws import row_hash
 
-MAX_HOT_KEYS = 1_000
+_MIN_HOT_KEYS, _MAX_HOT_KEYS = 1_000, 100_000
 _MIN_HOT_ROWS = 100
+_BLOCK_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -24,20 +26,24 @@ class Census:
 
 
 def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
-    """Find the keys that hold over a thousandth of the rows each, in one pass that shuffles only sketches."""
+    """Find the keys that would fill half a task, or hold a thousandth of the rows. Only sketches are shuffled."""
+    n_keys = min(max(2 * parallelism(rows.sparkSession), _MIN_HOT_KEYS), _MAX_HOT_KEYS)
     key_hash = row_hash(keys)
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS))
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(n_keys), F.lit(10 * n_keys))
     n_rows, most_frequent = rows.agg(F.count("*"), sketch).collect()[0]
-    hot_from = max(n_rows / MAX_HOT_KEYS, _MIN_HOT_ROWS)
+    hot_from = max(n_rows / n_keys, _MIN_HOT_ROWS)
     return Census(n_rows, key_hash.isin([hashed for hashed, count in most_frequent if count > hot_from]))
 
 
 def deal_out(rows: DataFrame) -> DataFrame:
-    """The rows in even partitions, chosen by their values and not by how they were stored.
+    """The rows in even partitions that follow from the rows alone, not from their storage or the cluster's size.
 
-    The copies of a much repeated row would all meet in one partition, so they go by their origin as well.
+    The copies of a much repeated row would all meet in one partition, so they go by their copy number as well.
     """
-    census = take_census(rows, rows.columns)
-    place = F.xxhash64(row_hash(rows.columns), F.when(census.is_hot, F.spark_partition_id()))
-    n_partitions = tasks_for(rows.sparkSession, census.n_rows)
-    return rows.withColumn("_place", place).repartition(n_partitions, "_place").drop("_place")
+    n_rows = rows.count()
+    n_partitions = max(math.ceil(math.sqrt(n_rows / _BLOCK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS), 1)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_BLOCK_ROWS))))
+    placed = blocks.repartition(n_partitions, row_hash([*rows.columns, "_first"]))
+    block_size = F.least(F.col("_copies") - F.col("_first"), F.lit(_BLOCK_ROWS)).cast("int")
+    return placed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), block_size))).select(*rows.columns)

@@ -54,6 +54,22 @@ def test_the_copies_of_one_row_are_dealt_out_too(spark):
     assert _largest_share(deal_out(copies)) < 0.4
 
 
+def test_the_more_tasks_there_are_the_sooner_a_key_is_hot(spark, configure):
+    rows = spark.range(400_000).select(F.greatest("id", F.lit(299)).alias("key"))
+    assert rows.where(take_census(rows, ["key"]).is_hot).count() == 0
+    configure("spark.sql.shuffle.partitions", 2_000)
+    assert rows.where(take_census(rows, ["key"]).is_hot).count() == 300
+
+
+def test_rows_are_dealt_out_alike_on_any_cluster_and_from_any_layout(spark, monkeypatch):
+    def layout(n_cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        rows = spark.range(0, N_ROWS, numPartitions=n_cores).select(F.greatest("id", F.lit(10_000)).alias("value"))
+        return deal_out(rows).select("value", F.spark_partition_id()).collect()
+
+    assert_same_rows(layout(2), layout(5))
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_totals_equal_those_of_a_window(rows, fixed_partitions, by):
     group = Window.partitionBy(*by)
