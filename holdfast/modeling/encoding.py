@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import row_hash
+from holdfast.operators.joins import Lookup
 from holdfast.operators.ordering import rank_within
 from holdfast.operators.reshape import by_category, category_counts, small_table
 
@@ -30,8 +30,8 @@ CATEGORY_INPUTS = (
 NUMBER_INPUTS = ("tenure", "monthly_charges", "avg_monthly_spend", "num_services", "senior_citizen")
 MODEL_INPUTS = (*CATEGORY_INPUTS, *NUMBER_INPUTS)
 
-# The vocabularies are part of the model and travel with it to every task.
-MAX_VOCABULARY = 100_000
+# Spark ML sizes a vocabulary by the terms that it counts, up to this, the longest vector there can be.
+_ALL_TERMS = 2**31 - 1
 
 
 def has_all_numbers() -> Column:
@@ -43,7 +43,7 @@ def similar_rows_together(features: DataFrame) -> DataFrame:
     """Give each partition a fixed order in which rows with equal categories follow each other.
 
     Such rows take the same paths through a forest, which then stay in the processor's cache. That saves
-    about a third of the time of a fit, and of scoring.
+    about a third of the time of a fit.
     """
     hashes = {"_categories": F.xxhash64(*CATEGORY_INPUTS), "_row": row_hash(features.columns)}
     return features.withColumns(hashes).sortWithinPartitions("_categories", "tenure", "_row").drop(*hashes)
@@ -59,62 +59,60 @@ def vocabulary_table(features: DataFrame, columns: Sequence[str] = CATEGORY_INPU
     return ranked.select("column_name", (F.col("rank_no") - 1).alias("category_no"), "category", "n_rows")
 
 
+def slot_table(features: DataFrame) -> DataFrame:
+    """The slots of ``feature_arrays``: each input's categories by falling frequency, and then the numbers."""
+    categories = category_counts(features, CATEGORY_INPUTS).where(F.col("category").isNotNull())
+    numbers = small_table(features.sparkSession, [(name,) for name in NUMBER_INPUTS], "column_name string")
+    order = [F.array_position(F.lit(list(MODEL_INPUTS)), F.col("column_name")), F.desc("n_rows"), "category"]
+    ranked = rank_within(categories.unionByName(numbers, allowMissingColumns=True), [], order)
+    return ranked.select((F.col("rank_no") - 1).alias("slot_no"), "column_name", "category")
+
+
+def feature_arrays(features: DataFrame, slots: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and the inputs as a plain array laid out by a ``slot_table``. It is null if a number is missing."""
+    one_hot = Lookup(slots.where(F.col("category").isNotNull()), ["column_name", "category"])
+    rows = features.select(*dict.fromkeys([*keep, *MODEL_INPUTS]))
+    for name in CATEGORY_INPUTS:
+        keyed = rows.withColumns({"column_name": F.lit(name), "category": F.col(name)})
+        rows = one_hot.join(keyed, "left").withColumnRenamed("slot_no", f"{name}_slot")
+    zeros = F.array_repeat(F.lit(0), one_hot.rows.count())
+    own_slots = [F.col(f"{name}_slot") for name in CATEGORY_INPUTS]
+    blocks = F.transform(zeros, lambda _, slot: F.when(slot.isin(own_slots), 1.0).otherwise(0.0))
+    array = F.concat(blocks, F.array(*NUMBER_INPUTS).cast("array<double>"))
+    return rows.select(*keep, F.when(has_all_numbers(), array).alias("features"))
+
+
 @dataclass(frozen=True)
 class Encoding:
-    """One-hot vocabularies, and the pipeline stages that apply them and append the numbers.
+    """The stages of a model that one-hot encode the categories and append the numbers.
 
-    A null or unseen category gives a block of zeros. A null number gives NaN; see ``has_all_numbers``.
+    A row is treated as a bag of ``column=value`` terms. Up to the order of their slots, the vectors equal those of a
+    ``StringIndexer`` and ``OneHotEncoder`` per column, at a fraction of the cost, and the empty text, on which those
+    fail, is a category like any other. A null or unseen category sets no slot. A null number gives NaN.
     """
 
-    vocabularies: Mapping[str, Sequence[str]]
     stages: Sequence[Transformer]
 
     @classmethod
-    def learn(cls, features: DataFrame, max_size: int = MAX_VOCABULARY) -> Encoding:
-        """Learn all vocabularies in one pass: most frequent value first, ties in code point order."""
-        counts = category_counts(features, CATEGORY_INPUTS).where(F.col("category").isNotNull())
-        entries = counts.orderBy(F.desc("n_rows"), "category").limit(max_size + 1).collect()
-        if len(entries) > max_size:
-            raise ValueError(f"the categorical inputs hold over {max_size} values; validate them before training")
-        found = {name: [entry.category for entry in entries if entry.column_name == name] for name in CATEGORY_INPUTS}
-        vocabularies = {name: values for name, values in found.items() if values}
-        return cls(vocabularies, _stages(vocabularies))
+    def learn(cls, features: DataFrame) -> Encoding:
+        """Have Spark ML learn every category, however many there are."""
+        terms = ", ".join(f"concat('{name}=', {name})" for name in CATEGORY_INPUTS)
+        as_terms = SQLTransformer(statement=f"SELECT *, array_compact(array({terms})) AS terms FROM __THIS__")
+        counter = CountVectorizer(inputCol="terms", outputCol="one_hot", vocabSize=_ALL_TERMS)
+        assemble = VectorAssembler(inputCols=["one_hot", *NUMBER_INPUTS], outputCol="features", handleInvalid="keep")
+        return cls([as_terms, counter.fit(as_terms.transform(features)), assemble])
+
+    @classmethod
+    def of(cls, model: PipelineModel) -> Encoding:
+        """The encoding that a fitted model begins with."""
+        return cls(model.stages[:-1])
 
     @property
     def slots(self) -> list[tuple[str, str | None]]:
         """The source column and the category of each slot of the vector. Numbers have no category."""
-        one_hot = [(name, value) for name, values in self.vocabularies.items() for value in values]
+        one_hot = [tuple(term.split("=", 1)) for term in self.stages[1].vocabulary]
         return [*one_hot, *((name, None) for name in NUMBER_INPUTS)]
 
-    def slot_table(self, spark: SparkSession) -> DataFrame:
-        """``slots`` as a table, numbered from 0."""
-        numbered = [(number, *slot) for number, slot in enumerate(self.slots)]
-        return small_table(spark, numbered, "slot_no int, column_name string, category string")
-
     def apply(self, features: DataFrame) -> DataFrame:
         """The feature rows with their vector in the column ``features``."""
         return PipelineModel(list(self.stages)).transform(features)
-
-    def arrays(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and the vector as a plain array, which is null if a number is missing."""
-        array = F.when(has_all_numbers(), vector_to_array("features"))
-        return self.apply(features).select(*keep, array.alias("features"))
-
-
-def _stages(vocabularies: Mapping[str, Sequence[str]]) -> list[Transformer]:
-    """One-hot encode all columns in one step, by treating a row as a bag of ``column=value`` terms.
-
-    The vectors equal those of a ``StringIndexer`` and ``OneHotEncoder`` per column, at a fraction of the
-    cost per row, and the empty text, on which those fail, is a category like any other.
-    """
-    terms = [f"{name}={value}" for name, values in vocabularies.items() for value in values]
-    parts = ["one_hot", *NUMBER_INPUTS] if terms else list(NUMBER_INPUTS)
-    assemble = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
-    if not terms:
-        return [assemble]
-    row_terms = ", ".join(f"concat_ws('=', '{name}', {name})" for name in vocabularies)
-    return [
-        SQLTransformer(statement=f"SELECT *, array({row_terms}) AS terms FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="one_hot"),
-        assemble,
-    ]

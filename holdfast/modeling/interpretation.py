@@ -22,10 +22,10 @@ ODDS_NUMBERS = ("tenure", "monthly_charges")
 ODDS_TRAITS = ("monthly_contract", "fiber", "electronic_check", "no_support")
 
 
-def input_importances(spark: SparkSession, model: PipelineModel, encoding: Encoding) -> DataFrame:
+def input_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each model input's share of a forest's impurity decrease, summed over its one-hot slots, ranked."""
     shares = dict.fromkeys(MODEL_INPUTS, 0.0)
-    for (name, _), share in zip(encoding.slots, model.stages[-1].featureImportances.toArray(), strict=True):
+    for (name, _), share in zip(Encoding.of(model).slots, model.stages[-1].featureImportances.toArray(), strict=True):
         shares[name] += float(share)
     total = sum(shares.values())
     if total and not math.isclose(total, 1.0):

@@ -9,11 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.modeling.encoding import has_all_numbers, similar_rows_together
+from holdfast.modeling.encoding import has_all_numbers
 from holdfast.operators.campaigns import predictions
 from holdfast.operators.features import gold_features
 from holdfast.operators.reshape import union_by_name
-from holdfast.sources.scratch import materialize
 from holdfast.sources.zones import Zone
 
 
@@ -26,10 +25,9 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def score_with_each(
     models: Mapping[str, PipelineModel], features: DataFrame, keep: Sequence[str] = ("churn",)
 ) -> DataFrame:
-    """``model_name``, ``keep`` and ``p_churn`` for every model and row, stored to be evaluated together."""
-    arranged = similar_rows_together(features.hint("rebalance"))
-    scores = {name: score(model, arranged).select(*keep, "p_churn") for name, model in models.items()}
-    return materialize(union_by_name(scores, "model_name"))
+    """``model_name``, ``keep`` and ``p_churn`` for every model and row. Rows are scored where they lie."""
+    scores = {name: score(model, features).select(*keep, "p_churn") for name, model in models.items()}
+    return union_by_name(scores, "model_name")
 
 
 def predict(model: PipelineModel, subscribers: DataFrame) -> DataFrame:

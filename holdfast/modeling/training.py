@@ -47,22 +47,25 @@ def usable_subscribers(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """An encoding and the stored vectors of the rows that it was learned from, for any number of fits."""
+    """An encoding and the vectors of the rows that it was learned from, for any number of fits."""
 
     encoding: Encoding
     vectors: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame) -> TrainingSet:
-        """Encode usable feature rows once, and store them in a layout that their values alone decide.
+    def of(cls, rows: DataFrame, for_forests: bool = True) -> TrainingSet:
+        """Encode usable feature rows. For forests, store them in a layout that their values alone decide.
 
-        A forest draws its bootstrap samples by position. With positions fixed, it depends neither on
-        how the input was stored, nor on held-out rows, nor on which tasks had to be run again.
+        A forest draws its bootstrap samples by position. With positions fixed, it depends neither on how the
+        input was stored, nor on the cluster's size, nor on held-out rows, nor on which tasks had to be run again.
         """
         inputs = rows.select(*MODEL_INPUTS, "churn")
-        encoding, dealt_out = together(rows.sparkSession, lambda: Encoding.learn(inputs), lambda: deal_out(inputs))
-        if not encoding.vocabularies:
+        if inputs.isEmpty():
             raise ValueError("there are no usable rows to train on")
+        if not for_forests:
+            encoding = Encoding.learn(inputs)
+            return cls(encoding, encoding.apply(inputs))
+        encoding, dealt_out = together(rows.sparkSession, lambda: Encoding.learn(inputs), lambda: deal_out(inputs))
         return cls(encoding, materialize(encoding.apply(similar_rows_together(dealt_out)).select("features", "churn")))
 
     def fit(self, classifier: Estimator) -> PipelineModel:

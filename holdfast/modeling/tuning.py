@@ -11,11 +11,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.concurrency import side_by_side
+from holdfast.concurrency import side_by_side, together
 from holdfast.modeling.scoring import score
 from holdfast.modeling.training import TrainingSet, compact_forest
 from holdfast.operators.ordering import top_rows
 from holdfast.operators.ranking_quality import roc_area
+from holdfast.operators.reshape import small_table
 from holdfast.operators.splits import assign_folds
 from holdfast.sources.scratch import materialize
 
@@ -60,6 +61,9 @@ def cross_validate(rows: DataFrame, depths: Sequence[int] = DEPTHS, n_folds: int
 
 def tune_forest(rows: DataFrame, depths: Sequence[int] = DEPTHS, n_folds: int = N_FOLDS) -> Tuning:
     """Cross-validate the depths and refit the best one on all of ``rows``."""
-    scores = materialize(cross_validate(rows, depths, n_folds))
-    best_depth = scores.where("is_best").first().max_depth
-    return Tuning(scores, best_depth, TrainingSet.of(rows).fit(compact_forest(best_depth)))
+    spark = rows.sparkSession
+    scores, training = together(spark, lambda: cross_validate(rows, depths, n_folds), lambda: TrainingSet.of(rows))
+    by_depth = scores.collect()
+    best_depth = next(row.max_depth for row in by_depth if row.is_best)
+    model = training.fit(compact_forest(best_depth))
+    return Tuning(small_table(spark, by_depth, scores.schema.toDDL()), best_depth, model)

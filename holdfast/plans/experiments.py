@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +52,12 @@ def try_models(
     lake: Lake, features: DataFrame, classifiers: Mapping[str, Estimator], *, score_both_sides: bool = False
 ) -> Trial:
     """Fit classifiers on one split and one encoding, replicas included, and report their test quality."""
-    split = checked_split(lake, usable_rows(features))
-    training = TrainingSet.of(split.train)
+    split = checked_split(lake, materialize(usable_rows(features)))
+    all_linear = all(isinstance(classifier, LogisticRegression) for classifier in classifiers.values())
+    training = TrainingSet.of(split.train, for_forests=not all_linear)
     models = side_by_side(lake.spark, lambda name: training.fit(classifiers[name]), classifiers)
     scored_rows = split.rows if score_both_sides else split.test
-    scores = score_with_each(models, scored_rows, keep=["base_id", "customer_id", "churn", "side"])
+    scores = materialize(score_with_each(models, scored_rows, keep=["base_id", "customer_id", "churn", "side"]))
     steps = score_steps(splits.held_out_side(scores))
     return Trial(split, models, scores, steps, lake.report("trial_quality").replace(quality_summary(steps)))
 
@@ -98,7 +100,7 @@ def choose_depth(lake: Lake, features: DataFrame) -> DataFrame:
 def rank_inputs(lake: Lake, features: DataFrame) -> DataFrame:
     """The importance of each input in the compact forest."""
     training = TrainingSet.of(checked_split(lake, usable_subscribers(features)).train)
-    importances = input_importances(lake.spark, training.fit(compact_forest()), training.encoding)
+    importances = input_importances(lake.spark, training.fit(compact_forest()))
     return lake.report("input_importances").replace(importances)
 
 
@@ -112,7 +114,7 @@ def analyse_errors(lake: Lake, features: DataFrame) -> DataFrame:
 
 def measure_leakage(lake: Lake, features: DataFrame) -> DataFrame:
     """The forest's test AUC-ROC under a split by row, which leaks replicas, and under one by subscriber."""
-    rows = usable_rows(features)
+    rows = materialize(usable_rows(features))
     kinds = {"by_row": splits.split_by_row(rows), "by_subscriber": splits.split_by_subscriber(rows)}
 
     def outcome(kind: str) -> DataFrame:

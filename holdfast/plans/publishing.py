@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from holdfast.concurrency import together
+from holdfast.concurrency import side_by_side, together
 from holdfast.functions.outcomes import has_score
-from holdfast.modeling.encoding import Encoding
+from holdfast.modeling.encoding import feature_arrays, slot_table
+from holdfast.modeling.interpretation import input_importances
 from holdfast.modeling.scoring import load_model, predict, save_model, score
 from holdfast.modeling.training import TrainingSet, compact_forest, usable_subscribers
 from holdfast.operators.campaigns import predictions
+from holdfast.operators.decision_quality import confusion, missed_profile, sweep
 from holdfast.operators.features import gold_features
 from holdfast.operators.ranking_quality import quality_summary, score_steps
 from holdfast.plans.experiments import tune
@@ -38,16 +40,26 @@ def publish_predictions(lake: Lake, scores: DataFrame) -> DataFrame:
 
 
 def release_model(lake: Lake) -> Release:
-    """Tune the forest on the Gold features, test it on held-out subscribers, and publish both results."""
+    """Tune the forest on the Gold features, test it on held-out subscribers, and publish it with its predictions.
+
+    The reports ``release_*`` explain this very model: its quality, errors, inputs, thresholds and blind spots.
+    """
     split = checked_split(lake, usable_subscribers(lake["features"].read()))
     tuning = tune(lake, split)
-    scores = materialize(score(tuning.model, split.test).select("base_id", "churn", "p_churn"))
-    quality, _ = together(
+    scores = materialize(score(tuning.model, split.test))
+    reports = {
+        "quality": lambda: quality_summary(score_steps(scores, by=()), by=()),
+        "confusion": lambda: confusion(scores, by=()),
+        "importances": lambda: input_importances(lake.spark, tuning.model),
+        "thresholds": lambda: sweep(scores, by=()),
+        "missed_churners": lambda: missed_profile(scores, by=()),
+    }
+    stored, _ = together(
         lake.spark,
-        lambda: lake.report("release_quality").replace(quality_summary(score_steps(scores, by=()), by=())),
+        lambda: side_by_side(lake.spark, lambda name: lake.report(f"release_{name}").replace(reports[name]()), reports),
         lambda: save_model(lake["model"], tuning.model),
     )
-    return Release(split.summary, tuning.scores, quality, publish_predictions(lake, scores))
+    return Release(split.summary, tuning.scores, stored["quality"], publish_predictions(lake, scores))
 
 
 def retrain_model(lake: Lake, features: DataFrame) -> None:
@@ -62,6 +74,5 @@ def score_subscribers(lake: Lake, subscribers: DataFrame) -> DataFrame:
 
 def encode_subscribers(lake: Lake, history: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Model input as plain arrays, for use outside Spark ML. What each slot means goes to a report."""
-    encoding = Encoding.learn(gold_features(history))
-    lake.report("feature_slots").replace(encoding.slot_table(lake.spark))
-    return encoding.arrays(gold_features(subscribers), keep=["customer_id"])
+    slots = lake.report("feature_slots").replace(slot_table(gold_features(history)))
+    return feature_arrays(gold_features(subscribers), slots, keep=["customer_id"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.modeling.drift import CONTINUOUS_INPUTS, population_stability, unknown_values
-from holdfast.modeling.encoding import CATEGORY_INPUTS, MODEL_INPUTS, NUMBER_INPUTS, Encoding, vocabulary_table
+from holdfast.modeling.encoding import CATEGORY_INPUTS, MODEL_INPUTS, NUMBER_INPUTS, slot_table, vocabulary_table
 from holdfast.operators.features import gold_features
 from holdfast.operators.replicas import one_per_subscriber
 from holdfast.plans.publishing import encode_subscribers
@@ -63,7 +63,7 @@ FROM newcomers
 
 def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source column and the category behind each slot of the feature vector."""
-    return Encoding.learn(gold_features(read_table(spark, data_dir, "silver_subscribers"))).slot_table(spark)
+    return slot_table(gold_features(read_table(spark, data_dir, "silver_subscribers")))
 
 
 FEATURE_SLOTS_SQL = f"""{_VOCABULARY}

@@ -11,9 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.modeling.drift import population_stability
-from holdfast.modeling.encoding import CATEGORY_INPUTS, MODEL_INPUTS, NUMBER_INPUTS, Encoding
+from holdfast.modeling.encoding import CATEGORY_INPUTS, MODEL_INPUTS, NUMBER_INPUTS, Encoding, feature_arrays, slot_table
 from holdfast.modeling.interpretation import fit_odds, input_importances
-from holdfast.modeling.scoring import load_model, predict, save_model, score
+from holdfast.modeling.scoring import load_model, predict, save_model, score, score_with_each
 from holdfast.modeling.training import TrainingSet, compact_forest, logistic_baseline
 from holdfast.modeling.tuning import tune_forest
 from holdfast.operators.features import gold_features
@@ -51,7 +51,34 @@ def test_vectors_equal_those_of_sparks_indexer_and_encoder(spark, features):
         ]
     )
     expected = standard.fit(features).transform(newcomers).select(vector_to_array("features"))
-    assert_same_rows(Encoding.learn(features).arrays(newcomers, keep=[]), expected)
+    slots = slot_table(features)
+    assert_same_rows(feature_arrays(newcomers, slots, keep=[]), expected)
+
+    encoding = Encoding.learn(features)
+    places = [encoding.slots.index(slot[1:]) for slot in sorted_rows(slots)]
+    vectors = column(encoding.apply(newcomers), "features")
+    assert_same_rows([(vector.toArray()[places].tolist(),) for vector in vectors], expected)
+
+
+def test_a_polluted_column_gets_every_slot_and_still_trains(spark, features):
+    n_values = 105_000
+    polluted = features.withColumn("copy", F.explode(F.lit(list(range(15))))).withColumn(
+        "payment_method", F.concat_ws("/", "base_id", "copy")
+    )
+    slots = materialize(slot_table(polluted))
+    assert slots.where("column_name = 'payment_method'").count() == n_values
+    arrays = column(feature_arrays(polluted.limit(2), slots, keep=[]), "features")
+    assert [(len(array), sum(array[:-5])) for array in arrays] == [(slots.count(), 9)] * 2
+
+    model = TrainingSet.of(polluted, for_forests=False).fit(logistic_baseline(max_iterations=5))
+    assert model.stages[-1].numFeatures == slots.count()
+    assert _auc(score(model, features)) > 0.8
+
+
+def test_scoring_neither_shuffles_nor_sorts(features, forest, capsys):
+    score_with_each({"one": forest, "other": forest}, features).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Sort" not in plan
 
 
 def test_drift_shows_in_the_inputs_that_moved_and_in_no_others(features):
@@ -61,15 +88,13 @@ def test_drift_shows_in_the_inputs_that_moved_and_in_no_others(features):
     assert verdicts == dict.fromkeys(MODEL_INPUTS, "stable") | dict.fromkeys(changes, "shifted")
 
 
-def test_training_refuses_no_rows_and_a_runaway_vocabulary(features):
+def test_training_refuses_no_rows(features):
     with pytest.raises(ValueError, match="no usable rows"):
         TrainingSet.of(features.limit(0))
-    with pytest.raises(ValueError, match="over 5 values"):
-        Encoding.learn(features, max_size=5)
 
 
 def test_the_forest_finds_the_planted_inputs(spark, features, forest):
-    ranking = input_importances(spark, forest, Encoding.learn(features)).orderBy("rank_no").collect()
+    ranking = input_importances(spark, forest).orderBy("rank_no").collect()
     assert {row.feature for row in ranking[:3]} == {"contract", "tenure", "tenure_bucket"}
     assert (len(ranking), sum(row.importance for row in ranking)) == (14, pytest.approx(1))
 
@@ -140,7 +165,49 @@ def test_a_release_publishes_the_model_behind_its_predictions_and_reports(spark,
     shown = expected.select("base_id", "churn", F.round("p_churn", 4), (F.col("p_churn") >= 0.3).cast("int"))
     assert_same_rows(lake["predictions"].read(), shown)
     assert release.quality.first().auc_roc == pytest.approx(_auc(expected))
-    assert lake.report_names() == ["cross_validation", "release_quality", "split_summary"]
+    explanations = ["confusion", "importances", "missed_churners", "quality", "thresholds"]
+    assert lake.report_names() == ["cross_validation", *(f"release_{name}" for name in explanations), "split_summary"]
+
+
+def test_a_release_explains_the_saved_model_when_the_deeper_forest_wins(spark, lake, features):
+    # Churn alternates with the bill, in more bands than a shallow tree can follow.
+    banded = lake["features"].replace(features.withColumn("churn", (F.col("monthly_charges") / 4).cast("int") % 2))
+    publishing.release_model(lake)
+    model = load_model(lake["model"])
+    assert model.stages[-1].getMaxDepth() == 8
+    assert_same_rows(lake.report("release_importances").read(), input_importances(spark, model))
+
+    leavers = score(model, split_by_subscriber(banded).where("side = 'test' AND churn = 1")).collect()
+    assert lake.report("release_confusion").read().first().tp == sum(row.p_churn > 0.5 for row in leavers)
+    found = dict(lake.report("release_thresholds").read().select("threshold", "tp").collect())
+    assert found == {cut: sum(row.p_churn >= cut for row in leavers) for cut in (0.5, 0.4, 0.35, 0.3, 0.25, 0.2)}
+    profile = lake.report("release_missed_churners").read().where("column_name = 'contract'")
+    assert [sum(column(profile, name)) for name in ("n_found", "n_missed")] == [found[0.3], len(leavers) - found[0.3]]
+
+
+def test_the_comparison_writes_the_curves_behind_its_areas(lake, features):
+    areas = keyed(experiments.compare(lake, features.where("base_id < '1'")), "model_name")
+    curves = lake.report("trial_curves").read().orderBy(F.desc("threshold")).collect()
+    assert set(areas) == {"logistic", "random_forest"}
+    for name, quality in areas.items():
+        tpr, fpr = zip((0, 0), *[(point.tpr, point.fpr) for point in curves if point.model_name == name])
+        assert np.trapezoid(tpr, fpr) == pytest.approx(quality.auc_roc)
+
+
+def test_the_error_analysis_reports_the_leavers_that_it_misses(lake, features):
+    operating = keyed(experiments.analyse_errors(lake, features), "threshold")[0.3]
+    totals = lake.report("missed_churners").read().groupBy("column_name").sum("n_missed", "n_found")
+    profiled = ("contract", "internet_service", "tech_support")
+    assert_same_rows(totals, [(name, operating.fn, operating.tp) for name in profiled])
+
+
+def test_encoded_subscribers_come_with_the_meaning_of_each_slot(spark, lake):
+    history = table(spark, [silver_row(partner="No"), silver_row(), silver_row()], SILVER)
+    encoded = publishing.encode_subscribers(lake, history, table(spark, [silver_row(partner="No")], UNLABELLED))
+    assert_same_rows(encoded, [("1234-ABCDE", [0.0, *[1.0] * 9, 10.0, 50.0, 40.0, 0.0, 0.0])])
+    slots = sorted_rows(lake.report("feature_slots").read())
+    assert slots[:3] == [(0, "partner", "Yes"), (1, "partner", "No"), (2, "dependents", "No")]
+    assert slots[9:11] == [(9, "tenure_bucket", "0-1y"), (10, "tenure", None)] and len(slots) == 15
 
 
 def test_odds_ratios_equal_newtons_solution(spark):
