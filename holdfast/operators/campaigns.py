@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, ratio
 from holdfast.functions.outcomes import OPERATING_THRESHOLD, churn_counts, flagged, has_score
-from holdfast.operators.decision_quality import BY_MODEL, judged
+from holdfast.operators.decision_quality import BY_MODEL, judged_subscribers
 from holdfast.operators.joins import Lookup, overall
 from holdfast.operators.ordering import running_totals, top_rows
 
@@ -65,10 +65,12 @@ def revenue_exposure(
 def most_profitable_threshold(scores: DataFrame, by: Sequence[str] = BY_MODEL, offer: Offer = Offer()) -> DataFrame:
     """Of all scores, the threshold from which making the offer would have paid best, given the outcomes.
 
-    ``net_gain`` is the revenue kept less the cost of all offers. If it is negative, no campaign pays.
+    ``net_gain`` is the revenue kept less one offer for each flagged subscriber. If it is negative, no campaign pays.
     """
-    leaving_revenue = F.sum(F.col("churn") * F.zeroifnull(finite("monthly_charges"))).alias("revenue")
-    steps = judged(scores).groupBy(*by, F.col("p_churn").alias("threshold")).agg(*churn_counts(), leaving_revenue)
+    charged = scores.withColumn("charges", F.zeroifnull(finite("monthly_charges")))
+    leaving_revenue = F.sum(F.col("churn") * F.col("charges")).alias("revenue")
+    subscribers = judged_subscribers(charged, by, carry=["charges"])
+    steps = subscribers.groupBy(*by, F.col("p_churn").alias("threshold")).agg(*churn_counts(), leaving_revenue)
     kept_revenue = F.col("running_revenue") * offer.keeps_share * offer.keeps_months
     campaigns = running_totals(steps, by, [F.desc("threshold")], ["n_rows", "n_churned", "revenue"]).select(
         *by,

@@ -33,6 +33,16 @@ def judged(scores: DataFrame) -> DataFrame:
     return scores.where(has_score() & has_label())
 
 
+def judged_subscribers(scores: DataFrame, by: Sequence[str] = BY_MODEL, carry: Sequence[str] = ()) -> DataFrame:
+    """One ``judged`` row per group and non-null ``base_id``: the highest by score, outcome and ``carry`` in turn.
+
+    Replicas and repeated rows are no further evidence about a model, and no further people to call.
+    """
+    highest = F.max(F.struct("p_churn", "churn", *carry)).alias("highest")
+    known = judged(scores).where(F.col("base_id").isNotNull())
+    return known.groupBy(*by, "base_id").agg(highest).select(*by, "base_id", "highest.*")
+
+
 def _cells(predicted: Column) -> list[Column]:
     """The four confusion counts. A row whose prediction is null is in none of them."""
     left = churned()

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import clamp, number_array, ratio
 from holdfast.functions.outcomes import churned, likely_to_leave
-from holdfast.operators.decision_quality import BY_MODEL, f1_measures, judged
+from holdfast.operators.decision_quality import BY_MODEL, f1_measures, judged, judged_subscribers
+from holdfast.operators.joins import Lookup
 from holdfast.operators.ordering import running_totals
+from holdfast.sources.scratch import materialize
 
 _SKETCH_POINTS = 1_000
 _SKETCH_ACCURACY = 2_000
@@ -100,11 +102,12 @@ def roc_area(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     )
 
 
-def roc_interval(steps: DataFrame, by: Sequence[str] = BY_MODEL, confidence: float = 0.95) -> DataFrame:
-    """The AUC-ROC with DeLong's standard error and confidence interval, from ``score_steps``.
+def roc_interval(scores: DataFrame, by: Sequence[str] = BY_MODEL, confidence: float = 0.95) -> DataFrame:
+    """The AUC-ROC over ``judged_subscribers``, with DeLong's standard error and confidence interval.
 
-    Rows are taken to be independent, so give one per subscriber. Each class needs at least two.
+    The error is null unless each class has at least two subscribers.
     """
+    steps = score_steps(judged_subscribers(scores, by), by)
 
     def variance_of_mean(placement: Column, count: str) -> Column:
         n = F.sum(count)
@@ -120,6 +123,47 @@ def roc_interval(steps: DataFrame, by: Sequence[str] = BY_MODEL, confidence: flo
     return estimates.withColumns({"auc_low": clamp(area - margin, 0, 1), "auc_high": clamp(area + margin, 0, 1)})
 
 
+def roc_leads(scores: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Each model's ``lead`` in AUC-ROC over its ``rival``, the best other model, by DeLong's paired test.
+
+    The two are compared on the ``judged_subscribers`` that both scored, with the same outcome. Their errors then
+    largely cancel, so a lead can be real although their own intervals overlap. A model that shares no leaver or
+    no stayer with its rival has no row.
+    """
+    subscribers = materialize(judged_subscribers(scores))
+    areas = roc_area(subscribers).where(F.col("auc_roc").isNotNull())
+    leaders = [row.model_name for row in areas.orderBy(F.round("auc_roc", 12).desc(), "model_name").take(2)]
+    best, second = (F.lit(name).cast("string") for name in [*leaders, None, None][:2])
+    paired = subscribers.withColumn("rival", F.when(F.col("model_name") == best, second).otherwise(best)).join(
+        subscribers.toDF("rival", "base_id", "p_rival", "churn"), ["rival", "base_id", "churn"]
+    )
+    pair = ["model_name", "rival"]
+    both_scores = F.posexplode(F.array("p_churn", "p_rival")).alias("side", "p_churn")
+    sides = materialize(paired.select(*pair, "base_id", "churn", both_scores))
+
+    # A subscriber's placement is the share of the other class that the model ranks on the right side of it.
+    steps = score_steps(sides, ["model_name", "side"]).select(
+        "model_name",
+        "side",
+        "p_churn",
+        (1 - ratio(F.col("fp") - F.col("neg") / 2, "total_neg")).alias("as_leaver"),
+        ratio(F.col("tp") - F.col("pos") / 2, "total_pos").alias("as_stayer"),
+    )
+    placement = F.when(churned(), F.col("as_leaver")).otherwise(F.col("as_stayer"))
+    placed = Lookup(steps, ["model_name", "side", "p_churn"]).join(sides)
+    gaps = placed.groupBy(*pair, "churn", "base_id").agg(F.sum(placement * (1 - 2 * F.col("side"))).alias("gap"))
+    classes = gaps.groupBy(*pair, "churn").agg(
+        F.count("*").alias("n"), F.avg("gap").alias("gap"), (F.var_samp("gap") / F.count("*")).alias("variance")
+    )
+    leads = classes.groupBy(*pair).agg(
+        F.sum("n").alias("n_subscribers"),
+        F.avg("gap").alias("lead"),
+        F.when(F.count("variance") == 2, F.sqrt(F.sum("variance"))).alias("standard_error"),
+    )
+    is_real = F.abs("lead") > NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
+    return leads.where(F.col("lead").isNotNull()).withColumn("is_real", is_real)
+
+
 def pr_area(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """The exact AUC-PR beside ``base_rate``, the area that guessing would reach."""
     return (

@@ -45,11 +45,12 @@ FROM ranked GROUP BY model_name
 
 
 def auc_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's AUC-ROC with a 95% interval, to tell a real lead from the luck of the test set."""
-    return ranking_quality.roc_interval(ranking_quality.score_steps(_scores(spark, data_dir)))
+    """Each model's AUC-ROC with a 95% interval, counting each subscriber once."""
+    return ranking_quality.roc_interval(_scores(spark, data_dir))
 
 
-AUC_CONFIDENCE_SQL = f"""{_JUDGED},
+AUC_CONFIDENCE_SQL = f"""
+WITH judged AS ({sql.JUDGED_SUBSCRIBERS}),
 placed AS (
     SELECT *, CASE WHEN churn = 1
         THEN {sql.share("sum(1 - churn) OVER rising - sum(1 - churn) OVER tied / 2", "sum(1 - churn) OVER model")}
@@ -67,6 +68,11 @@ FROM classes GROUP BY model_name
 """
 
 
+def auc_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model against the best other on the same subscribers, to tell a real lead from the luck of the test set."""
+    return ranking_quality.roc_leads(_scores(spark, data_dir))
+
+
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points of each model's ROC and precision-recall curves."""
     return ranking_quality.curve_points(ranking_quality.score_steps(_scores(spark, data_dir)))
@@ -179,7 +185,7 @@ SELECT *, {sql.share("n_missed", "sum(n_missed) OVER (PARTITION BY model_name, c
 FROM (
     SELECT model_name, column_name, category,
            count(*) FILTER (p_churn < 0.3) AS n_missed, count(*) FILTER (p_churn >= 0.3) AS n_found
-    FROM {sql.categories("judged", decision_quality.PROFILED_CATEGORIES, "model_name, p_churn, churn")}
+    FROM {sql.categories("judged", ["contract", "internet_service", "tech_support"], "model_name, p_churn, churn")}
     WHERE churn = 1 GROUP BY ALL)
 """
 

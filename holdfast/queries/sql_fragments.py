@@ -98,3 +98,11 @@ SELECT {BASE_ID} AS base_id, * FROM silver_subscribers
 QUALIFY row_number() OVER (
     PARTITION BY {BASE_ID} ORDER BY {listed(f'{name} NULLS FIRST' for name in SUBSCRIBER_COLUMNS)}) = 1
 """
+
+
+JUDGED_SUBSCRIBERS = f"""
+SELECT * FROM holdout_scores WHERE base_id IS NOT NULL AND churn IN (0, 1) AND p_churn BETWEEN 0 AND 1
+QUALIFY row_number() OVER (
+    PARTITION BY model_name, base_id
+    ORDER BY p_churn DESC, churn DESC, coalesce({finite("monthly_charges")}, 0) DESC) = 1
+"""

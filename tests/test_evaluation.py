@@ -11,12 +11,14 @@ from holdfast.operators import campaigns, decision_quality, ranking_quality
 from holdfast.queries.evaluation import approx_auc_by_contract
 from holdfast.sources.tables import read_table
 from tests.comparing import assert_same_rows, sorted_rows
-from tests.rows import NAN, column, table
+from tests.rows import NAN, column, keyed, table
+
+SCORES = "base_id string, model_name string, p_churn double, churn int"
 
 
 def _scores(spark, leavers, stayers):
     records = [("model", score, churn) for churn, scores in ((1, leavers), (0, stayers)) for score in scores]
-    return table(spark, records, "model_name string, p_churn double, churn int")
+    return table(spark, [(str(n), *record) for n, record in enumerate(records)], SCORES)
 
 
 @pytest.fixture
@@ -112,14 +114,42 @@ def test_the_standard_error_of_the_auc_agrees_with_resampling(spark, classes):
     chance = np.random.default_rng(9)
     resampled = [[chance.choice(scores, len(scores)) for scores in classes] for _ in range(400)]
     areas = [(np.sign(np.subtract.outer(*sample)).mean() + 1) / 2 for sample in resampled]
-    interval = ranking_quality.roc_interval(ranking_quality.score_steps(_scores(spark, *classes))).first()
+    interval = ranking_quality.roc_interval(_scores(spark, *classes)).first()
     assert interval.standard_error == pytest.approx(np.std(areas), rel=0.1)
     assert [interval.auc_low, interval.auc_high] == pytest.approx(np.quantile(areas, [0.025, 0.975]), abs=0.005)
 
 
+def test_repeated_rows_change_neither_the_interval_nor_the_campaign(spark, classes):
+    scores = _scores(spark, *classes).withColumn("monthly_charges", F.lit(70.0))
+    fourfold = scores.withColumn("copy", F.explode(F.lit([1, 2, 3, 4])))
+    for measure in (ranking_quality.roc_interval, campaigns.most_profitable_threshold):
+        assert_same_rows(measure(fourfold), measure(scores))
+
+
+def test_the_paired_lead_agrees_with_resampling(spark, classes):
+    def area(leavers, stayers) -> float:
+        return (np.sign(np.subtract.outer(leavers, stayers)).mean() + 1) / 2
+
+    def lead(picks) -> float:
+        return area(*map(np.take, classes, picks)) - area(*map(np.take, blurred, picks))
+
+    chance = np.random.default_rng(10)
+    blurred = [np.clip(chance.normal(scores, 0.07), 0, 1).round(2).tolist() for scores in classes]
+    resampled = [lead([chance.integers(len(scores), size=len(scores)) for scores in classes]) for _ in range(400)]
+    others = table(spark, [("unshared", "model", 0.9, 1), ("0", "leavers only", 0.9, 1), (None, "model", 0.1, 1)], SCORES)
+    scores = _scores(spark, *classes).union(_scores(spark, *blurred).withColumn("model_name", F.lit("blurred")))
+    leads = keyed(ranking_quality.roc_leads(scores.union(scores).union(others)), "model_name")
+    gap, error = area(*classes) - area(*blurred), pytest.approx(np.std(resampled), rel=0.1)
+    assert leads == {
+        "model": ("model", "blurred", 1_200, pytest.approx(gap), error, True),
+        "blurred": ("blurred", "model", 1_200, pytest.approx(-gap), error, True),
+    }
+    assert ranking_quality.roc_leads(others).count() == 0
+
+
 @pytest.mark.parametrize(("cost", "best"), [(1.0, (0.2, 3, 1.0, 107.0)), (20.0, (0.9, 1, 0.5, 80.0))])
 def test_a_dearer_offer_goes_to_fewer_subscribers(spark, cost, best):
-    records = [(0.9, 1, 100.0), (0.6, 0, 500.0), (0.2, 1, 10.0), (0.1, 0, NAN)]
-    scores = table(spark, records, "p_churn double, churn int, monthly_charges double")
+    records = [("A", 0.9, 1, 100.0), ("B", 0.6, 0, 500.0), ("C", 0.2, 1, 10.0), ("D", 0.1, 0, NAN)]
+    scores = table(spark, records, "base_id string, p_churn double, churn int, monthly_charges double")
     offer = campaigns.Offer(cost, keeps_share=0.5, keeps_months=2)
     assert_same_rows(campaigns.most_profitable_threshold(scores, (), offer), [best])
