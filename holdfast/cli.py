@@ -13,10 +13,10 @@ from holdfast.operators.cleaning import normalise_names
 from holdfast.plans import experiments, intake, medallion, publishing, reports, splitting
 from holdfast.queries import all_queries
 from holdfast.schemas import SchemaError
-from holdfast.session import open_session
+from holdfast.session import default_options, open_session
 from holdfast.settings import Settings
-from holdfast.sources.csv import read_export_files, read_source_csv
-from holdfast.sources.zones import Lake
+from holdfast.sources.csv import read_export_lines, read_source_csv
+from holdfast.sources.zones import DATABASE_OPTION, ROOT_OPTION, Lake
 from holdfast.streaming import jobs
 from holdfast.streaming.feeds import Feed
 from holdfast.streaming.latest_features import keep_latest_features, read_latest_features
@@ -66,7 +66,10 @@ def _ingest(lake: Lake, arguments: argparse.Namespace) -> None:
 
 def _silver(lake: Lake, arguments: argparse.Namespace) -> None:
     """Clean Bronze, or the accepted rows of a delivery, into Silver."""
-    raw = intake.accepted_rows(lake[arguments.accepted]) if arguments.accepted else None
+    if arguments.accepted:
+        raw = intake.accepted_rows(lake[arguments.accepted])
+    else:
+        raw = medallion.read_bronze(lake, line_breaks=arguments.line_breaks)
     medallion.build_silver(lake, raw, require_all_columns=arguments.all_columns, strict_label=arguments.strict_label)
 
 
@@ -82,7 +85,7 @@ def _rebuild(lake: Lake, arguments: argparse.Namespace) -> None:
 
 def _exports(lake: Lake, arguments: argparse.Namespace) -> None:
     """Read a folder of CSV exports whose headers differ, quarantining malformed lines."""
-    delivery = intake.load_exports(lake, read_export_files(lake.spark, arguments.folder))
+    delivery = intake.load_exports(lake, read_export_lines(lake.spark, arguments.folder))
     _show({"malformed lines": delivery.quarantined})
 
 
@@ -142,13 +145,14 @@ def _evaluate(lake: Lake, arguments: argparse.Namespace) -> None:
 
 def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
     """Keep a zone current from the files that arrive in a folder."""
-    feed = Feed(arguments.folder, arguments.format, arguments.files_per_batch, arguments.interval)
+    feed = Feed(arguments.folder, arguments.format, arguments.files_per_batch, arguments.interval, arguments.line_breaks)
     STREAMS[arguments.zone](lake, feed)
 
 
 def _query(lake: Lake, arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables, and keep its result as a report."""
-    result = all_queries()[arguments.name](lake.spark, arguments.data_dir)
+    with default_options(lake.spark, {ROOT_OPTION: lake.root, DATABASE_OPTION: arguments.database}):
+        result = all_queries()[arguments.name](lake.spark, arguments.data_dir)
     _show({arguments.name: lake.report(arguments.name).replace(result)})
 
 
@@ -180,10 +184,10 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
         return added
 
     command(_init)
-    for loader in map(command, (_rebuild, _ingest)):
+    loaders = [command(_rebuild), command(_ingest)]
+    for loader in loaders:
         loader.add_argument("source", help="a file or folder that all executors can read")
         loader.add_argument("--format", choices=("csv", "parquet"), default="csv")
-        loader.add_argument("--line-breaks", action="store_true", help="allow them in CSV values; one task per file")
         loader.add_argument("--factor", type=int, default=settings.factor, help="replicas per row (%(default)s)")
     silver = command(_silver)
     silver.add_argument("--accepted", choices=("exports", "validated"), help="read this zone instead of Bronze")
@@ -207,6 +211,8 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     stream.add_argument("--format", choices=("csv", "parquet"), default=Feed.format)
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     stream.add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
+    for reader in (*loaders, silver, stream):
+        reader.add_argument("--line-breaks", action="store_true", help="allow them in CSV values; one task per file")
     query = command(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder of input tables")

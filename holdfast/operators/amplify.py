@@ -25,21 +25,24 @@ def amplify(
     exclude: Collection[str] = (),
     noise: float = NOISE,
     seed: int = SEED,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Replace each row by ``factor`` replicas. A factor of 1 or less returns the source untouched.
 
     A replica's id gets a numbered suffix, and its numeric columns, apart from ``exclude``, are all scaled
-    by one multiplier within ``noise`` of 1. The same source always gives the same replicas.
+    by one multiplier within ``noise`` of 1. The same source always gives the same replicas. A caller
+    that has counted the source passes ``n_rows``, which saves counting it again.
     """
     if factor <= 1:
         return source
 
+    n_rows = source.count() if n_rows is None else n_rows
     # The work is dealt out while it is still small, as blocks of replicas. The result is never shuffled.
     blocks = source.select(
         "*",
         row_hash(source.columns).alias("_row"),
         F.explode(F.sequence(F.lit(0), F.lit(factor - 1), F.lit(_REPLICAS_PER_BLOCK))).alias("_first"),
-    ).repartition(tasks_for(source.sparkSession, source.count() * factor))
+    ).repartition(tasks_for(source.sparkSession, n_rows * factor))
     last = F.least(F.col("_first") + _REPLICAS_PER_BLOCK, F.lit(factor)) - 1
     replicas = blocks.withColumn("_replica", F.explode(F.sequence("_first", last))).withColumn(
         "_multiplier", (1 - noise) + 2 * noise * uniform_draw("noise", "_row", "_replica", seed=seed)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import percent
 from holdfast.functions.outcomes import churned
-from holdfast.operators.joins import Lookup
+from holdfast.operators.joins import Lookup, file_path, split_by_files
 from holdfast.schemas import require_columns
 from holdfast.sources.scratch import materialize
 
@@ -27,23 +29,50 @@ def newest_per_id(changes: DataFrame) -> DataFrame:
     return newest.select(KEY, "change.*").select(*changes.columns)
 
 
-def upsert(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table after each id's newest change has replaced all its rows, or been added.
+@dataclass(frozen=True)
+class Affected:
+    """A stored table as some ids divide it: those of the ids that it holds, their rows, and all other rows."""
+
+    ids: DataFrame
+    rows: DataFrame
+    others: DataFrame
+
 
-    ``merge_action`` says whether this merge "kept", "updated" or "inserted" a row, and ``update_id`` names
-    the change. If the changed ids are few, the table's rows are not shuffled at all.
+def affected_by(table: DataFrame, changes: DataFrame) -> Affected:
+    """Divide a stored table by the ids of ``changes``.
+
+    A scan of the ids alone finds the files that hold any. Only their rows enter a join, and if the ids are few,
+    no row is shuffled at all.
     """
+    changed_ids = Lookup(changes.select(KEY), [KEY])
+    census = changed_ids.census(table)
+    hits = materialize(changed_ids.join(table.select(KEY, file_path()), "left_semi", census).distinct())
+    near, far = split_by_files(table, hits)
+    rows, others = (changed_ids.join(near, how, census) for how in ("left_semi", "left_anti"))
+    return Affected(hits.select(KEY).distinct(), rows, others.unionByName(far))
+
+
+@dataclass(frozen=True)
+class Merge:
+    """A table after a merge, and for each changed id its ``update_id`` and ``merge_action``."""
+
+    rows: DataFrame
+    actions: DataFrame
+
+    def annotated(self) -> DataFrame:
+        """The rows with their change's ``update_id``, and whether they were "kept", "updated" or "inserted"."""
+        return Lookup(self.actions, [KEY]).join(self.rows, "left").fillna("kept", ["merge_action"])
+
+
+def upsert(table: DataFrame, changes: DataFrame) -> Merge:
+    """Let each id's newest change replace all its rows in a stored table, or be added. The columns stay the same."""
     columns = [name for name in table.columns if name not in MERGE_COLUMNS]
     require_columns(changes, columns)
     winners = materialize(newest_per_id(changes.select(*RECENCY, *columns)))
-    changed_ids = Lookup(winners.select(KEY), [KEY])
-
-    kept = changed_ids.join(table, "left_anti").select(
-        *columns, F.lit(None).cast("bigint").alias("update_id"), F.lit("kept").alias("merge_action")
-    )
-    known_ids = changed_ids.join(table.select(KEY), "left_semi").distinct()
-    merged = winners.join(known_ids.withColumn("merge_action", F.lit("updated")), KEY, "left")
-    return kept.unionByName(merged.fillna("inserted", ["merge_action"]).select(*columns, *MERGE_COLUMNS))
+    affected = affected_by(table, winners)
+    known = affected.ids.withColumn("merge_action", F.lit("updated"))
+    actions = winners.select(KEY, "update_id").join(known, KEY, "left").fillna("inserted", ["merge_action"])
+    return Merge(affected.others.select(columns).union(winners.select(columns)), actions)
 
 
 def daily_churn(changes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Branch exports: CSV files, one per row of ``(file_name, csv_text)``, each with a header of its own."""
+"""Branch exports: CSV files, each with a header of its own, as rows of ``(file_name, csv_text)`` or line by line."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.csv import csv_fields, csv_header, csv_lines
 from holdfast.functions.text import empty_as_null, snake_case
+from holdfast.operators.joins import Lookup
 from holdfast.schemas import SUBSCRIBER_COLUMNS
+from holdfast.sources.scratch import materialize
 
 LINES_PER_BLOCK = 2_000
 
@@ -22,7 +24,6 @@ def _match_key(name: Column) -> Column:
 def _blocks(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data lines in blocks, at least one per file, each with the layout of its file's header.
 
-    ``positions`` holds, for each of ``columns``, the index of its leftmost header field, or -1.
     Blocks are spread over the cluster before they are parsed, so one huge file does not hold up a task.
     """
     split = files.select("file_name", csv_lines(F.coalesce("csv_text", F.lit(""))).alias("all_lines"))
@@ -31,19 +32,18 @@ def _blocks(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     blocks = split.select("file_name", F.get("all_lines", 0).alias("header"), cut.alias("blocks")).select(
         "file_name", "header", F.posexplode_outer("blocks").alias("block_no", "lines")
     )
+    return _with_layout(blocks.repartition("file_name", "block_no"), columns)
 
+
+def _with_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``header`` by ``n_columns``, and by ``positions``: each column's leftmost header field, or -1."""
     header_fields = F.coalesce(csv_fields(F.col("header")), F.array().cast("array<string>"))
     wanted = F.transform(F.lit(list(columns)), _match_key)
-    return (
-        blocks.repartition("file_name", "block_no")
-        .withColumn("keys", F.transform(header_fields, _match_key))
-        .select(
-            "file_name",
-            F.size("keys").alias("n_columns"),
-            F.transform(wanted, lambda key: F.array_position("keys", key).cast("int") - 1).alias("positions"),
-            "lines",
-        )
-    )
+    layout = {
+        "n_columns": F.size("keys"),
+        "positions": F.transform(wanted, lambda key: F.array_position("keys", key).cast("int") - 1),
+    }
+    return rows.withColumn("keys", F.transform(header_fields, _match_key)).withColumns(layout).drop("header", "keys")
 
 
 def _is_malformed(fields: Column) -> Column:
@@ -56,9 +56,19 @@ def parse_exports(files: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS)
     A line is "malformed" if its or its header's quoting is broken or their field counts differ. Its text
     is then kept in ``malformed_line`` and its columns are null. All other lines are "accepted".
     """
-    lines = _blocks(files, columns).select(
-        "file_name", "n_columns", "positions", F.explode("lines").alias("line")
-    )
+    return _parse(_blocks(files, columns).withColumn("line", F.explode("lines")), columns)
+
+
+def parse_export_lines(lines: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS) -> DataFrame:
+    """``parse_exports`` for rows of (file_name, place, line), so that a file may be of any size."""
+    lines = materialize(lines.where(F.col("line") != ""))
+    first = F.min(F.struct("place", "line"))
+    headers = lines.groupBy("file_name").agg(first["place"].alias("header_place"), first["line"].alias("header"))
+    laid_out = Lookup(_with_layout(headers, columns), ["file_name"]).join(lines)
+    return _parse(laid_out.where(F.col("place") != F.col("header_place")), columns)
+
+
+def _parse(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     split = lines.withColumn("fields", csv_fields(F.col("line")))
     malformed = _is_malformed(F.col("fields"))
     checked = split.select(

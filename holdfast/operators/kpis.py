@@ -24,10 +24,12 @@ def kpi_table(features: DataFrame, group_by: str | None = None) -> DataFrame:
     """
     wanted = [group_by] if group_by else KPI_GROUPINGS
     groupings = present(features, wanted)
-    if not groupings:
-        raise SchemaError(f"KPIs need one of the columns {', '.join(wanted)}")
     if "churn" not in features.columns:
         features = features.limit(0).withColumn("churn", F.lit(0))
+        if not groupings:
+            features, groupings = features.withColumn(wanted[0], F.lit("")), wanted
+    if not groupings:
+        raise SchemaError(f"KPIs need one of the columns {', '.join(wanted)}")
 
     indicators = {
         "nb_clients": F.count("*"),

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.changes import upsert
-from holdfast.operators.exports import parse_exports
+from holdfast.concurrency import together
+from holdfast.operators.changes import Merge, upsert
+from holdfast.operators.exports import parse_export_lines, parse_exports
 from holdfast.operators.validation import validate_rows
 from holdfast.schemas import SUBSCRIBER_COLUMNS
 from holdfast.sources.zones import Lake, Zone
@@ -33,8 +34,12 @@ def _store_by_verdict(zone: Zone, rows: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def load_exports(lake: Lake, files: DataFrame) -> Delivery:
-    """Read every file by its own header into the raw schema, and quarantine its malformed lines."""
-    accepted, malformed = _store_by_verdict(lake["exports"], parse_exports(files))
+    """Read every file by its own header into the raw schema, and quarantine its malformed lines.
+
+    ``files`` has a row for each file (file_name, csv_text), or for each line as ``read_export_lines`` gives them.
+    """
+    parse = parse_exports if "csv_text" in files.columns else parse_export_lines
+    accepted, malformed = _store_by_verdict(lake["exports"], parse(files))
     return Delivery(accepted.drop("malformed_line"), malformed.select("file_name", "malformed_line"))
 
 
@@ -50,5 +55,14 @@ def accepted_rows(zone: Zone) -> DataFrame:
 
 
 def merge_into_silver(lake: Lake, changes: DataFrame) -> DataFrame:
-    """Publish Silver with a batch of changes merged in. The earlier table is readable throughout."""
-    return lake["silver"].replace(upsert(lake["silver"].read(), changes))
+    """Publish Silver with a batch of changes merged in, and return it with what happened to each row.
+
+    Silver keeps its columns, so the earlier table is readable throughout. The actions go to a report.
+    """
+    merge = upsert(lake["silver"].read(), changes)
+    stored = together(
+        lake.spark,
+        lambda: lake["silver"].replace(merge.rows),
+        lambda: lake.report("merge_actions").replace(merge.actions),
+    )
+    return Merge(*stored).annotated()

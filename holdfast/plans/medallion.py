@@ -56,19 +56,24 @@ def _run_stage(stage: str, source: DataFrame, rule: Callable[[DataFrame], DataFr
     return _reported(StageResult(stage, rows_read, rows_written, stored))
 
 
-def read_bronze(lake: Lake, schema: StructType | None = None) -> DataFrame:
-    """The Bronze zone with a declared schema, or as text under its own header."""
-    return read_csv(lake.spark, lake["bronze"].current(), schema)
+def read_bronze(lake: Lake, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
+    """The Bronze zone with a declared schema, or as text under its own header.
+
+    Ingested files are of bounded size and may hold any text. Files that others put into the zone are split among
+    tasks, unless their values may hold ``line_breaks``.
+    """
+    ingested = lake["bronze"].published()
+    return read_csv(lake.spark, ingested or lake["bronze"].current(), schema, line_breaks or bool(ingested))
 
 
 def ingest(lake: Lake, source: DataFrame, factor: int = DEFAULT_FACTOR) -> StageResult:
     """Replace Bronze with the source as CSV, amplified ``factor`` times. Nothing is cleaned or renamed."""
     id_column = next((name for name in source.columns if snake_case_name(name) == "customer_id"), "customer_id")
-    bronze, written = amplify(source, factor, id_column=id_column), Observation()
+    n_read = source.count()
+    bronze, written = amplify(source, factor, id_column=id_column, n_rows=n_read), Observation()
     with lake["bronze"].new_version() as folder:
         write_csv(_counted(bronze, written), folder)
-    n_rows = written.get["n_rows"]
-    return _reported(StageResult("bronze", n_rows // max(factor, 1), n_rows, read_bronze(lake, bronze.schema)))
+    return _reported(StageResult("bronze", n_read, written.get["n_rows"], read_bronze(lake, bronze.schema)))
 
 
 def build_silver(

@@ -1,7 +1,8 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of input tables.
 
-A query that writes zones does so in a new lake below ``spark.checkpoint.dir``, and never in ``data_dir``.
-To write to a lake of your own, call the job in ``holdfast.plans`` or use the command line.
+Queries that publish catalog tables write to the lake that the session options ``spark.holdfast.root`` and
+``spark.holdfast.database`` name, as the command line sets them. Without a root, and for all other zones, a query
+takes a new lake below ``spark.checkpoint.dir``. None writes to ``data_dir``.
 
 Where SQL can state a result, a DuckDB statement named after the query stands beside it. It documents
 the result, and the tests compare the two.

@@ -8,12 +8,12 @@ from holdfast.operators import campaigns
 from holdfast.plans.publishing import publish_predictions
 from holdfast.queries import sql_fragments as sql
 from holdfast.sources.tables import read_table, read_tables
-from holdfast.sources.zones import scratch_lake
+from holdfast.sources.zones import session_lake
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish raw scores as the analysts' table, with the decision at the operating threshold."""
-    return publish_predictions(scratch_lake(spark), read_table(spark, data_dir, "holdout_scores"))
+    return publish_predictions(session_lake(spark), read_table(spark, data_dir, "holdout_scores"))
 
 
 PREDICTION_TABLE_SQL = """
@@ -57,12 +57,12 @@ def campaign_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CAMPAIGN_THRESHOLD_SQL = f"""
-WITH campaigns AS (
+WITH subscribers AS ({sql.JUDGED_SUBSCRIBERS}),
+campaigns AS (
     SELECT DISTINCT model_name, p_churn AS threshold, count(*) OVER falling AS n_flagged,
            {sql.share("sum(churn) OVER falling", "sum(churn) OVER (PARTITION BY model_name)")} AS recall_pos,
            sum(churn * coalesce({sql.finite("monthly_charges")}, 0) * 0.2 * 12 - 50) OVER falling AS net_gain
-    FROM holdout_scores WHERE churn IN (0, 1) AND p_churn BETWEEN 0 AND 1
-    WINDOW falling AS (PARTITION BY model_name ORDER BY p_churn DESC))
+    FROM subscribers WINDOW falling AS (PARTITION BY model_name ORDER BY p_churn DESC))
 FROM campaigns QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY net_gain DESC, n_flagged) = 1
 """
 

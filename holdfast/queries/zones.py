@@ -11,9 +11,8 @@ from holdfast.operators.reshape import union_by_name
 from holdfast.plans import intake, medallion
 from holdfast.queries import sql_fragments as sql
 from holdfast.schemas import SUBSCRIBER_COLUMNS, TEXT_CATEGORIES
-from holdfast.settings import DEFAULT_DATABASE
 from holdfast.sources.tables import read_table, table_path
-from holdfast.sources.zones import scratch_lake
+from holdfast.sources.zones import scratch_lake, session_lake
 
 
 def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ FROM source_subscribers
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw rows in Bronze, clean them into Silver, and publish that for SQL users."""
-    lake = scratch_lake(spark, DEFAULT_DATABASE)
+    lake = session_lake(spark)
     medallion.ingest(lake, read_table(spark, data_dir, "bronze_subscribers"), factor=1)
     return medallion.build_silver(lake, require_all_columns=True).rows
 
@@ -45,7 +44,7 @@ BRONZE_TO_SILVER_SQL = sql.cleaned("bronze_subscribers")
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the Gold features and KPIs as folders and catalog tables, and return the features."""
-    lake = scratch_lake(spark, DEFAULT_DATABASE, silver=table_path(data_dir, "silver_subscribers"))
+    lake = session_lake(spark, silver=table_path(data_dir, "silver_subscribers"))
     features, _ = medallion.build_gold(lake)
     return features.rows
 
@@ -55,7 +54,7 @@ SILVER_TO_GOLD_SQL = sql.features("silver_subscribers")
 
 def kpi_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's table of rows, churn rate and mean monthly revenue per contract."""
-    lake = scratch_lake(spark, DEFAULT_DATABASE)
+    lake = session_lake(spark)
     return medallion.build_kpis(lake, read_table(spark, data_dir, "silver_subscribers")).rows
 
 
@@ -67,7 +66,7 @@ KPI_BY_CONTRACT_SQL = f"SELECT contract, {_KPIS} FROM silver_subscribers GROUP B
 
 def medallion_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every zone from the source, and return the published KPIs."""
-    lake = scratch_lake(spark, DEFAULT_DATABASE)
+    lake = session_lake(spark)
     return medallion.rebuild(lake, read_table(spark, data_dir, "source_subscribers"))[-1].rows
 
 
@@ -99,7 +98,7 @@ FROM ({REDUCED_SCHEMA_TO_GOLD_SQL}) GROUP BY tenure_bucket
 
 def catalog_segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the features, and answer the dashboard's drill-downs, with all subtotals, from the catalog."""
-    lake = scratch_lake(spark, DEFAULT_DATABASE, silver=table_path(data_dir, "silver_subscribers"))
+    lake = session_lake(spark, silver=table_path(data_dir, "silver_subscribers"))
     medallion.build_features(lake)
     return segment_kpis(lake["features"].table.read(spark))
 

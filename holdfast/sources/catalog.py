@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,14 @@ from holdfast.functions.text import sql_name, sql_text
 log = logging.getLogger(__name__)
 
 
+def lives_outside(spark: SparkSession, database: str, folder: str) -> bool:
+    """Whether the database exists, and was created somewhere else than below this qualified folder."""
+    name = sql_name(database)
+    if not spark.catalog.databaseExists(name):
+        return False
+    return not unquote(spark.catalog.getDatabase(name).locationUri).startswith(unquote(folder))
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A table name, and the folder that its database gets if it has to be created."""

@@ -21,7 +21,6 @@ _DIALECT = {
     # This makes a file whose header differs fail, rather than fill the wrong columns.
     "enforceSchema": "false",
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
 
 # A file whose values may hold line breaks cannot be split, so its size bounds the task that reads it.
 RECORDS_PER_FILE = 500_000
@@ -32,27 +31,35 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files with a declared schema, or else as text under the header's own names.
+def read_options(line_breaks: bool) -> dict[str, object]:
+    """Many tasks share a large file, unless its values may hold ``line_breaks``. A malformed line stops the read."""
+    return {**_DIALECT, "multiLine": line_breaks, "mode": "FAILFAST"}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
+    """Read CSV files with a declared schema, or else as text under the header's own names; see ``read_options``.
 
     Types are never inferred: that costs a pass over the data and lets one odd value change a column.
     """
-    return spark.read.options(**READ_OPTIONS).csv(path, schema=schema)
+    return spark.read.options(**read_options(line_breaks)).csv(path, schema=schema)
 
 
 def read_source_csv(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
     """A source export under its own header, with the columns that the source declares numeric as doubles.
 
     A malformed line or text in such a column stops the read, since Bronze must not lose a value silently.
-    Many tasks share a large file, unless its values may hold ``line_breaks``.
     """
     numeric = {field.name for field in SOURCE if isinstance(field.dataType, NumericType)}
-    header = read_csv(spark, path).columns
+    header = read_csv(spark, path, line_breaks=line_breaks).columns
     schema = schema_of(header, **{name: DoubleType() for name in header if snake_case_name(name) in numeric})
-    return spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST").csv(path, schema=schema)
+    return read_csv(spark, path, schema, line_breaks)
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file, as ``file_name`` and ``csv_text``, for files whose headers differ."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("csv_text"))
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of delivered files whose headers differ: file_name, a ``place`` that orders them, and the line."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        place.alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
 
+_FILE_LIST = "_spark_metadata"
+_COMPLETE_EVERY = 10
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,6 +64,45 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new name that no other file has."""
+    system, location = _locate(spark, path)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def is_data(name: str) -> bool:
+    """Whether Spark's readers take a file of this name for data."""
+    return not name.startswith(("_", "."))
+
+
+def show_only(spark: SparkSession, folder: str, subfolder: str) -> None:
+    """Make Spark's readers see just the files of the partition ``subfolder`` when they are given ``folder``.
+
+    They obey the list of files that a streaming sink keeps in its folder. Every tenth entry of that list is complete
+    in itself, so adding one switches all readers over in a single step.
+    """
+    system, location = _locate(spark, subfolder)
+    listed = [
+        {
+            "path": status.getPath().toUri().toString(),
+            "size": status.getLen(),
+            "isDir": False,
+            "modificationTime": status.getModificationTime(),
+            "blockReplication": status.getReplication(),
+            "blockSize": status.getBlockSize(),
+            "action": "add",
+        }
+        for status in system.listStatus(location)
+        if is_data(status.getPath().getName())
+    ]
+    entries = f"{folder}/{_FILE_LIST}"
+    last = max((int(name.partition(".")[0]) for name in child_names(spark, entries) if is_data(name)), default=-1)
+    unfinished = f"{entries}/.{uuid.uuid4().hex}"
+    write_bytes(spark, unfinished, "\n".join(["v1", *map(json.dumps, listed)]).encode())
+    move(spark, unfinished, f"{entries}/{last + _COMPLETE_EVERY - (last + 1) % _COMPLETE_EVERY}.compact")
+
+
 class OwnFolder:
     """A folder that this run creates. It is the only kind of path that the library can remove."""
 

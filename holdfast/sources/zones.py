@@ -3,10 +3,11 @@
 Overwriting a folder deletes the old data before the new data exists, so a stopped job leaves nothing.
 A zone is therefore replaced by writing a new numbered folder and then marking it as published::
 
-    silver/churn_clean/v000007-5c1f09ab/part-....parquet
-    silver/churn_clean/v000007-5c1f09ab/_PUBLISHED
+    silver/churn_clean/version=v000007-5c1f09ab/part-....parquet
+    silver/churn_clean/version=v000007-5c1f09ab/_PUBLISHED
 
-Readers take the highest published version, and never see a half-written one.
+Readers take the highest published version, and never see a half-written one. That holds for plain Spark too:
+``spark.read.parquet("<root>/silver/churn_clean")`` gives each current row once, with the ``version`` as a last column.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql.types import StructType
 from holdfast.session import default_options
 from holdfast.settings import DEFAULT_DATABASE
 from holdfast.sources import files
-from holdfast.sources.catalog import CatalogTable
-from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.catalog import CatalogTable, lives_outside
+from holdfast.sources.scratch import scratch_folder, shared_folder
 
-# Each zone's folder below the lake's root, and the catalog tables that show three of them.
+# Each zone's folder below the lake's root, and the catalog tables that show some of them.
 ZONE_FOLDERS = {
     "bronze": "bronze/churn_raw",
     "silver": "silver/churn_clean",
@@ -41,10 +42,22 @@ ZONE_FOLDERS = {
     "exports": "intake/exports",
     "validated": "intake/validated",
 }
-ZONE_TABLES = {"silver": "silver_churn_clean", "features": "gold_churn_features", "kpis": "gold_churn_kpis"}
+ZONE_TABLES = {
+    "silver": "silver_churn_clean",
+    "features": "gold_churn_features",
+    "kpis": "gold_churn_kpis",
+    "predictions": "gold_churn_predictions",
+    "current_predictions": "gold_current_predictions",
+    "latest_features": "gold_latest_features",
+}
+# These zones hold subfolders, so there is no one table that their folder could show.
+NESTED_ZONES = ("split", "model", "exports", "validated")
 REPORTS_FOLDER = "logs"
 
-_VERSION = re.compile(r"v([0-9]+)-\w+")
+# Session options that tell the ready-made queries where to publish.
+ROOT_OPTION, DATABASE_OPTION = "spark.holdfast.root", "spark.holdfast.database"
+
+_VERSION = re.compile(r"(?:version=)?v([0-9]+)-\w+")
 _MARKER = "_PUBLISHED"
 
 # With a file open per subfolder, a task need not sort its rows before it writes them.
@@ -55,16 +68,23 @@ class Zone:
     """One replaceable data set.
 
     Until a version is published, the zone shows ``initial``, an existing table that is only ever read,
-    or else the files that lie directly in its folder.
+    or else the files that lie directly in its folder. If it is ``plainly_readable``, Spark's own readers
+    find the published version under ``path``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, table: CatalogTable | None = None, initial: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        table: CatalogTable | None = None,
+        initial: str | None = None,
+        plainly_readable: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.table = table
         self._initial = initial
+        self._plainly_readable = plainly_readable
         self._own_versions: list[files.OwnFolder] = []
 
     def _versions(self) -> list[tuple[int, str]]:
@@ -82,7 +102,7 @@ class Zone:
 
     def _has_loose_files(self) -> bool:
         names = files.child_names(self.spark, self.path)
-        return any(not name.startswith(("_", ".")) and not _VERSION.fullmatch(name) for name in names)
+        return any(files.is_data(name) and not _VERSION.fullmatch(name) for name in names)
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -101,14 +121,16 @@ class Zone:
         versions = self.versions()
         return versions[: versions.index(published)] if published else []
 
-    def next_folder(self, tag: str | None = None) -> str:
+    def next_folder(self) -> str:
         """The folder for a version that ranks above all existing ones."""
         number = max((number for number, _ in self._versions()), default=0) + 1
-        return f"{self.path}/v{number:06d}-{tag or uuid.uuid4().hex[:8]}"
+        return f"{self.path}/version=v{number:06d}-{uuid.uuid4().hex[:8]}"
 
     def publish(self, folder: str, schema: StructType | None = None) -> None:
         """Show a finished version to readers and, given its Parquet schema, to SQL users."""
         files.make_marker(self.spark, f"{folder}/{_MARKER}")
+        if self._plainly_readable:
+            files.show_only(self.spark, self.path, folder)
         if self.table and schema:
             self.table.point_at(self.spark, folder, schema)
 
@@ -158,7 +180,8 @@ class Lake:
         for name, folder in ZONE_FOLDERS.items():
             in_catalog = database and name in ZONE_TABLES
             table = CatalogTable(database, ZONE_TABLES[name], f"{self.root}/warehouse") if in_catalog else None
-            self.zones[name] = Zone(spark, f"{self.root}/{folder}", table, (initial or {}).get(name))
+            stand_in = (initial or {}).get(name)
+            self.zones[name] = Zone(spark, f"{self.root}/{folder}", table, stand_in, name not in NESTED_ZONES)
 
     def __getitem__(self, name: str) -> Zone:
         return self.zones[name]
@@ -182,6 +205,22 @@ class Lake:
         return [folder for zone in zones for folder in zone.superseded()]
 
 
-def scratch_lake(spark: SparkSession, database: str | None = None, **initial: str) -> Lake:
-    """A new lake in the cluster's shared folder, for a run that is given no root of its own."""
-    return Lake(spark, scratch_folder(spark, "lake"), database, initial)
+def scratch_lake(spark: SparkSession, **initial: str) -> Lake:
+    """A new lake without catalog tables in the cluster's shared folder."""
+    return Lake(spark, scratch_folder(spark, "lake"), None, initial)
+
+
+def session_lake(spark: SparkSession, **inputs: str) -> Lake:
+    """The lake that the session's options name, or else a new one in the shared folder.
+
+    ``inputs`` maps zone names to tables that are read in their place. A lake in the shared folder never takes over a
+    database that lives elsewhere; its tables then go to ``<database>_scratch``.
+    """
+    root, database = spark.conf.get(ROOT_OPTION, None), spark.conf.get(DATABASE_OPTION, DEFAULT_DATABASE)
+    if not root:
+        root = scratch_folder(spark, "lake")
+        if lives_outside(spark, database, f"{files.qualified(spark, shared_folder(spark))}/"):
+            database = f"{database}_scratch"
+    lake = Lake(spark, root, database)
+    lake.zones |= {name: scratch_lake(spark, **inputs)[name] for name in inputs}
+    return lake

@@ -1,20 +1,19 @@
-"""Arriving files as a stream, and the two ways in which a stream reaches a zone."""
+"""Arriving files as a stream, and the ways in which a stream reaches a zone."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from holdfast.session import default_options
 from holdfast.sources import csv, files
 from holdfast.sources.zones import Zone
 
-_STREAM_TAG = "stream"
-
 # By default Spark silently ignores a file that is a week older than the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
@@ -25,12 +24,14 @@ class Feed:
 
     A job works off what has arrived, in batches of at most ``files_per_batch``, and then returns. With
     an ``interval`` such as ``"1 minute"`` it keeps watching instead. Either way it resumes where it stopped.
+    CSV files whose values may hold ``line_breaks`` are read by one task each.
     """
 
     path: str
     format: str = "parquet"
     files_per_batch: int = 1_000
     interval: str | None = None
+    line_breaks: bool = False
 
     def open(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows, read with a declared schema."""
@@ -39,50 +40,49 @@ class Feed:
             # The file source takes folders and patterns only.
             folder, _, name = files.qualified(spark, path).rpartition("/")
             path = f"{folder}/{{{name}}}"
-        options = csv.READ_OPTIONS if self.format == "csv" else {}
+        options = csv.read_options(self.line_breaks) if self.format == "csv" else {}
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE, **options)
         return reader.load(path, self.format, schema)
 
-    def run(self, writer: DataStreamWriter, checkpoint: str, caught_up: Callable[[], None] = lambda: None) -> None:
-        """Work off the backlog, call ``caught_up``, and keep watching if there is an interval."""
-        writer = writer.option("checkpointLocation", checkpoint)
-        writer.trigger(availableNow=True).start().awaitTermination()
-        caught_up()
-        if self.interval:
-            writer.trigger(processingTime=self.interval).start().awaitTermination()
-
+    def checkpoint(self, zone: Zone) -> str:
+        """Where a zone keeps its progress through this feed. It outlasts whatever batch jobs publish there."""
+        feed_id = hashlib.sha256(files.qualified(zone.spark, self.path).encode()).hexdigest()[:16]
+        return f"{zone.path}/_checkpoints/{feed_id}"
 
-def for_each_batch(feed: Feed, rows: DataFrame, zone: Zone, store: Callable[[DataFrame], object], mode: str) -> None:
-    """Hand every batch to ``store``, which must bear being given the last batch again after a restart."""
-    # Progress through one feed says nothing about another, so each has its own checkpoint.
-    feed_id = hashlib.sha256(files.qualified(zone.spark, feed.path).encode()).hexdigest()[:16]
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))
-    feed.run(writer, f"{zone.path}/_checkpoints/{feed_id}")
+    def run(self, writer: DataStreamWriter, zone: Zone, options: Mapping[str, str] | None = None) -> None:
+        """Work off the backlog, and keep watching if there is an interval. Session ``options`` are the stream's own."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        # A stream copies the session's options when it starts.
+        with default_options(zone.spark, options or {}):
+            stream = writer.option("checkpointLocation", self.checkpoint(zone)).trigger(**trigger).start()
+        stream.awaitTermination()
 
 
-def refresh_zone(feed: Feed, totals: DataFrame, zone: Zone) -> None:
+def refresh_zone(feed: Feed, totals: DataFrame, zone: Zone, options: Mapping[str, str] | None = None) -> None:
     """Publish a streaming aggregate anew after every batch. A repeated batch publishes the same rows."""
-    for_each_batch(feed, totals, zone, zone.replace, "complete")
-
-
-def _rows_to_inherit(zone: Zone, schema: StructType) -> DataFrame:
-    """What a batch job left in the zone, as a stream that delivers it once."""
-    inherits = zone.exists() and not zone.current().endswith(_STREAM_TAG)
-    # A restarted stream must have as many sources as before, so "nothing" is a pattern without matches.
-    return Feed(zone.current() if inherits else f"{zone.path}/{{nothing}}").open(zone.spark, schema)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: zone.replace(batch))
+    feed.run(writer, zone, options)
 
 
 def append_to_zone(
-    feed: Feed, rows: DataFrame, zone: Zone, admit: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    feed: Feed, rows: DataFrame, zone: Zone, admit: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> None:
-    """Append a stream to a zone, through Spark's exactly-once Parquet sink.
+    """Append what ``admit`` lets through of each batch to a zone, exactly once.
 
-    That sink needs a folder of its own. The stream therefore takes over the zone's present rows into a
-    new version, which is published once the backlog is worked off and grows from then on. ``admit``
-    sees the old rows as well as the new, so it can turn away what the zone already holds.
+    A batch is first stored whole under its number, and its files then move into the zone's current version one by
+    one. If it comes again after a restart, only the files that are still waiting move. Rows that a batch job has
+    replaced in the meantime therefore stay replaced.
     """
-    live = zone.versions()[len(zone.superseded()) :]
-    folder = next((version for version in live if version.endswith(_STREAM_TAG)), None) or zone.next_folder(_STREAM_TAG)
-    admitted = admit(rows.unionByName(_rows_to_inherit(zone, rows.schema)))
-    writer = admitted.writeStream.format("parquet").option("path", folder)
-    feed.run(writer, f"{folder}/_checkpoint", caught_up=lambda: zone.publish(folder, admitted.schema))
+
+    def append(batch: DataFrame, number: int) -> None:
+        waiting = Zone(zone.spark, f"{feed.checkpoint(zone)}/batches/{number}")
+        if not waiting.published():
+            waiting.replace(admit(batch))
+        if not zone.published():
+            zone.replace(zone.read() if zone.exists() else batch.limit(0))
+        source, version = waiting.current(), zone.current()
+        for name in filter(files.is_data, files.child_names(zone.spark, source)):
+            files.move(zone.spark, f"{source}/{name}", f"{version}/{name}")
+        zone.publish(version, rows.schema)
+
+    feed.run(rows.writeStream.foreachBatch(append), zone)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,17 +12,24 @@ from holdfast.operators.changes import daily_churn
 from holdfast.operators.cleaning import clean_each_row
 from holdfast.operators.decision_quality import operating_measures
 from holdfast.operators.kpis import kpi_table
-from holdfast.session import default_options
 from holdfast.sources.zones import Lake
 from holdfast.streaming.feeds import Feed, append_to_zone, refresh_zone
-from holdfast.streaming.repeats import STATE_ON_DISK, first_deliveries
+from holdfast.streaming.repeats import STATE_ON_DISK, first_deliveries, new_rows
 
 
 def keep_silver(lake: Lake, feed: Feed, schema: StructType = schemas.RAW) -> None:
     """Clean raw rows as they land, and append to Silver those that it does not hold yet."""
-    cleaned = clean_each_row(feed.open(lake.spark, schema))
-    with default_options(lake.spark, STATE_ON_DISK):
-        append_to_zone(feed, cleaned, lake["silver"], admit=first_deliveries)
+    silver = lake["silver"]
+
+    def admit(batch: DataFrame) -> DataFrame:
+        if not silver.exists():
+            return batch.distinct()
+        stored = silver.read()
+        # The total tells apart the many people who share a placeholder id.
+        probe = schemas.present(stored, schemas.present(batch, ["customer_id", "total_charges"]))
+        return new_rows(batch, stored, probe)
+
+    append_to_zone(feed, clean_each_row(feed.open(lake.spark, schema)), silver, admit)
 
 
 def keep_kpis(lake: Lake, feed: Feed) -> None:
@@ -33,8 +41,7 @@ def keep_daily_churn(lake: Lake, feed: Feed) -> None:
     """Refresh churn per day and contract. Each update counts once, on its own day, however late it is."""
     changes = feed.open(lake.spark, schemas.UPDATES).where(F.col("changed_at").isNotNull())
     needed = changes.select("update_id", "changed_at", "sent_at", "contract", "churn")
-    with default_options(lake.spark, STATE_ON_DISK):
-        refresh_zone(feed, daily_churn(first_deliveries(needed, ["update_id"])), lake["daily_churn"])
+    refresh_zone(feed, daily_churn(first_deliveries(needed, ["update_id"])), lake["daily_churn"], STATE_ON_DISK)
 
 
 def keep_predictions(lake: Lake, feed: Feed) -> None:

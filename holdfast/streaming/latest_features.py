@@ -1,56 +1,38 @@
-"""One current feature row per customer id, kept up to date from the change feed.
-
-Rewriting a large table for every small batch would cost far more than the batch. A batch's winning
-changes are therefore parked beside the table, where readers merge them in, and the table is rewritten
-only once they have grown to a fixed share of it. Since the newest change wins wherever it is found, a
-batch that is parked twice after a restart changes nothing.
-"""
+"""One current feature row per customer id, kept up to date from the change feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from holdfast import schemas
-from holdfast.operators.changes import newest_per_id
+from holdfast.operators.changes import affected_by, newest_per_id
 from holdfast.operators.features import gold_features
-from holdfast.sources import files
-from holdfast.sources.zones import Lake, Zone
-from holdfast.streaming.feeds import Feed, for_each_batch
-
-REWRITE_AT_SHARE = 0.2
-
-
-def _parked_folder(version: str) -> str:
-    return f"{version}/_parked/changes"
-
-
-def _merged(zone: Zone) -> DataFrame:
-    version = zone.current()
-    table = zone.spark.read.parquet(version)
-    if not files.exists(zone.spark, _parked_folder(version)):
-        return table
-    return newest_per_id(table.unionByName(zone.spark.read.schema(table.schema).parquet(_parked_folder(version))))
+from holdfast.sources.scratch import materialize
+from holdfast.sources.zones import Lake
+from holdfast.streaming.feeds import Feed
 
 
 def read_latest_features(lake: Lake) -> DataFrame:
     """The current Gold features of every customer id, with the ``update_id`` that they come from."""
-    return _merged(lake["latest_features"]).drop("changed_at")
+    return lake["latest_features"].read().drop("changed_at")
+
 
+def upsert_features(lake: Lake, changes: DataFrame) -> None:
+    """Publish the table with one batch of changes merged in. Only the rows of the changed ids are shuffled.
 
-def upsert_features(lake: Lake, changes: DataFrame, rewrite_at_share: float = REWRITE_AT_SHARE) -> None:
-    """Merge one batch of changes. An older change never replaces a newer one, whenever it arrives."""
-    zone, read = lake["latest_features"], lake.spark.read
-    winners = gold_features(newest_per_id(changes), carry=["update_id", "changed_at"])
-    version = zone.published()
-    if version is None:
-        zone.replace(winners)
-        return
-    winners.write.mode("append").parquet(_parked_folder(version))
-    if read.parquet(_parked_folder(version)).count() >= rewrite_at_share * read.parquet(version).count():
-        zone.replace(_merged(zone))
+    The newest change wins wherever it is found, so a late one never replaces a newer one, and a batch that comes
+    again after a restart changes nothing.
+    """
+    zone = lake["latest_features"]
+    rows = gold_features(newest_per_id(changes), carry=["update_id", "changed_at"])
+    if zone.exists():
+        winners = materialize(rows)
+        affected = affected_by(zone.read(), winners)
+        rows = affected.others.unionByName(newest_per_id(affected.rows.unionByName(winners)))
+    zone.replace(rows)
 
 
 def keep_latest_features(lake: Lake, feed: Feed) -> None:
     """Upsert the change feed into the table of latest features as it arrives."""
     changes = feed.open(lake.spark, schemas.UPDATES)
-    for_each_batch(feed, changes, lake["latest_features"], lambda batch: upsert_features(lake, batch), "append")
+    feed.run(changes.writeStream.foreachBatch(lambda batch, _: upsert_features(lake, batch)), lake["latest_features"])

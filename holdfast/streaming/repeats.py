@@ -5,7 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.operators.joins import Lookup, file_path, split_by_files
+from holdfast.sources.scratch import materialize
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -16,6 +20,26 @@ STATE_ON_DISK = {
 }
 
 
+def new_rows(batch: DataFrame, table: DataFrame, probe: Sequence[str]) -> DataFrame:
+    """The distinct rows of a batch that a stored table lacks. The table is the only state there is.
+
+    A scan of the ``probe`` columns alone finds the files that may hold any of the rows. Those files are compared by
+    the rows' SHA-256 fingerprints, so no stored row is shuffled.
+    """
+    arrived = materialize(batch.distinct())
+    probes = Lookup(arrived.select(*probe).distinct(), probe)
+    near, _ = split_by_files(table, probes.join(table.select(*probe, file_path()), "left_semi"))
+    stored = near.unionByName(arrived.limit(0), allowMissingColumns=True)
+    known = stored.select(_fingerprint(arrived).alias("_fingerprint"))
+    return arrived.join(known, _fingerprint(arrived) == F.col("_fingerprint"), "left_anti")
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    # Adding zero turns a negative zero into the zero that it equals.
+    values = [(F.col(name) + 0.0 if kind == "double" else F.col(name)).alias(name) for name, kind in rows.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def first_deliveries(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """The first row of each ``key``, or each distinct row once.
 

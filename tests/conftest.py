@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -47,16 +48,22 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+def _supplied(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> Path:
     """The supplied tables at their smallest scale."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def supplied_tables() -> Path:
     """The supplied tables at a scale that is large enough to train on."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +76,12 @@ def empty_tables(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def database() -> str:
+    """The name of a catalog database that no other test uses."""
+    return f"test_{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     """An empty lake without catalog tables."""

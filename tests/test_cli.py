@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 
 from holdfast.cli import main
-from holdfast.sources.zones import Lake
+from holdfast.queries.zones import kpi_by_contract
+from holdfast.sources.zones import DATABASE_OPTION, Lake
 from tests.comparing import assert_same_rows, sorted_rows
 
 
@@ -71,6 +72,16 @@ def test_a_query_is_kept_as_a_report(lake: Lake, run, small_tables):
     assert lake.report("label_distribution").read().columns == ["churn", "n_rows", "pct"]
 
 
+def test_queries_publish_to_the_named_lake_and_never_from_scratch(spark, lake, run, database, configure, small_tables):
+    run("--database", database, "query", "kpi_by_contract", small_tables)
+    run("--database", database, "query", "prediction_table", small_tables)
+    configure(DATABASE_OPTION, database)
+    assert_same_rows(kpi_by_contract(spark, str(small_tables)), lake["kpis"].read())
+    assert_same_rows(spark.table(f"{database}_scratch.gold_churn_kpis"), lake["kpis"].read())
+    for zone in ("kpis", "predictions"):
+        assert set(spark.table(f"{database}.gold_churn_{zone}").inputFiles()) == set(lake[zone].read().inputFiles())
+
+
 def test_a_stage_without_input_says_what_is_missing(lake: Lake, capsys):
     assert main(["--root", lake.root, "gold"]) == 1
     assert "nothing has been published" in capsys.readouterr().err

@@ -11,8 +11,10 @@ import pytest
 from pyspark import TaskContext
 
 from holdfast import schemas
+from holdfast.operators.exports import parse_export_lines, parse_exports
 from holdfast.plans import intake, medallion, reports
 from holdfast.queries import evaluation, zones
+from holdfast.sources.csv import read_export_lines
 from holdfast.sources.tables import read_table, read_tables, table_path
 from holdfast.sources.zones import Lake, Zone
 from tests.comparing import assert_matches_sql, assert_same_rows, sorted_rows
@@ -87,6 +89,25 @@ def test_a_stage_that_writes_nothing_still_counts_what_it_read(spark, lake):
     assert str(medallion.build_kpis(lake, unlabelled)) == "gold_kpis: read 1 rows, wrote 0 rows of 4 columns"
 
 
+def test_the_ingest_report_would_show_a_loss(lake, source, monkeypatch):
+    monkeypatch.setattr(medallion, "amplify", lambda rows, *_, **__: rows.limit(6))
+    result = medallion.ingest(lake, source, factor=3)
+    assert (result.rows_read, result.rows_written) == (source.count(), 6)
+
+
+def test_an_input_with_neither_label_nor_grouping_has_empty_kpis(spark, lake):
+    kpis = medallion.build_kpis(lake, table(spark, [("A",)], "customer_id string")).rows
+    assert (kpis.columns, kpis.count()) == (["contract", "nb_clients", "taux_churn_pct"], 0)
+
+
+def test_a_file_that_others_put_into_bronze_is_read_by_many_tasks(lake, configure):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    lake.create_zones()
+    Path(lake["bronze"].path.removeprefix("file:"), "raw.csv").write_text("customerID,tenure\n" + "A,1\n" * 20_000)
+    bronze = medallion.read_bronze(lake)
+    assert bronze.rdd.getNumPartitions() > 5 and bronze.count() == 20_000
+
+
 def test_a_stopped_rebuild_goes_no_further_and_a_restart_equals_a_clean_run(spark, tmp_path, monkeypatch, source):
     clean_run, stopped = (Lake(spark, str(tmp_path / name), database=None) for name in ("clean", "stopped"))
     medallion.rebuild(clean_run, source, factor=3)
@@ -146,6 +167,18 @@ def test_exports_are_read_by_their_own_headers(spark, lake):
     assert_same_rows(delivery.quarantined, [("b", "C"), ("b", 'D,"1"2')])
 
 
+def test_export_files_read_by_line_in_many_tasks_parse_like_whole_ones(spark, tmp_path, configure):
+    # Some lines are corrupted on purpose, and one repeats its header.
+    texts = {"a": "\r\n\nChurn,customerID\r\n" + 'No,"A\r1"\r\n\nx\n' * 3_000 + "Churn,customerID", "b": 'x"\n1\n', "c": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    configure("spark.sql.files.maxPartitionBytes", 5_000)
+    lines = read_export_lines(spark, str(tmp_path))
+    whole = table(spark, [(f"file:{tmp_path}/{name}", text) for name, text in texts.items()], schemas.EXPORT_FILES)
+    assert lines.rdd.getNumPartitions() > 5
+    assert_same_rows(parse_export_lines(lines), parse_exports(whole))
+
+
 @pytest.fixture
 def changes(spark):
     updates = [
@@ -179,6 +212,22 @@ def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, lake, monkeypa
     assert_same_rows(lake["silver"].read(), earlier)
 
 
+def test_sql_users_can_read_silver_after_every_statement_of_a_merge(spark, tmp_path, database, monkeypatch, changes):
+    lake, run_sql, seen = Lake(spark, str(tmp_path), database), spark.sql, []
+    lake["silver"].replace(table(spark, [silver_row(customer_id=name) for name in "ABC"], schemas.SILVER))
+
+    def run_and_look(statement: str):
+        result, silver = run_sql(statement), spark.table(f"{database}.silver_churn_clean")
+        seen.append((len(silver.columns), silver.count()))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    intake.merge_into_silver(lake, changes)
+    assert seen == [(21, 3), (21, 4)]
+    assert lake["silver"].read().columns == schemas.SILVER.names
+    assert_same_rows(lake.report("merge_actions").read(), [("A", 2, "updated"), ("new", 5, "inserted")])
+
+
 def test_the_exploration_writes_its_reports_and_no_zone(spark, tmp_path, small_tables):
     lake = Lake(spark, str(tmp_path), None, {"silver": table_path(str(small_tables), "silver_subscribers")})
     findings = reports.explore(lake)

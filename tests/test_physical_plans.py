@@ -17,7 +17,9 @@ from holdfast.operators.kpis import kpi_table
 from holdfast.operators.splits import labelled_rows, split_by_subscriber
 from holdfast.operators.validation import validate_rows
 from holdfast.queries import all_queries
+from holdfast.schemas import SILVER, UPDATES
 from holdfast.sources.tables import DECLARED_SCHEMAS, read_tables
+from tests.rows import silver_row, table, update_row, write_parquet
 
 
 def _plan(rows: DataFrame) -> str:
@@ -72,7 +74,20 @@ def test_the_plan_of_an_amplification_does_not_grow_with_the_factor(tables):
 
 
 def test_a_small_batch_of_changes_leaves_the_kept_rows_where_they_are(tables):
-    assert "BroadcastHashJoin LeftAnti" in _plan(upsert(tables["silver_subscribers"], tables["subscriber_updates"]))
+    assert "BroadcastHashJoin LeftAnti" in _plan(upsert(tables["silver_subscribers"], tables["subscriber_updates"]).rows)
+
+
+def test_a_large_merge_joins_only_the_files_that_hold_a_changed_id(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    for part in range(4):
+        rows = [silver_row(customer_id=f"{part}-{n}") for n in range(10)]
+        write_parquet(tmp_path / f"part {part}.parquet", rows, SILVER)
+    merged = upsert(spark.read.parquet(str(tmp_path)), table(spark, [update_row(1, customer_id="2-5")], UPDATES)).rows
+    assert len(merged.collect()) == 40
+    leaves = merged._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n).metrics() for n in range(leaves.size()) if "parquet" in leaves.apply(n).nodeName()]
+    assert [scan.apply("numFiles").value() for scan in scans] == [1, 3]
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from contextlib import suppress
 from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
@@ -21,11 +21,6 @@ from tests.data_sets import ODD_TEXTS
 from tests.rows import INF, NAN, column, table
 
 
-@pytest.fixture
-def database() -> str:
-    return f"test_{uuid.uuid4().hex}"
-
-
 def test_zones_lie_in_fixed_folders_below_the_root(spark, tmp_path):
     lake = Lake(spark, f"{tmp_path}/")
     assert lake["bronze"].path == f"file:{tmp_path}/bronze/churn_raw"
@@ -47,6 +42,19 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, lake):
     assert zone.read().count() == 5
 
 
+def test_plain_spark_finds_the_current_rows_once_under_the_zones_own_path(spark, tmp_path):
+    root = tmp_path / "a lake's root 100%"
+    for size, stops in ((3, False), (100, True), (5, False)):
+        zone = Lake(spark, str(root), database=None)["features"]
+        with suppress(InterruptedError), zone.new_version() as folder:
+            spark.range(size).write.parquet(folder)
+            if stops:
+                raise InterruptedError
+        for recursive in (False, True):
+            found = spark.read.parquet(f"{root}/gold/churn_features", recursiveFileLookup=recursive)
+            assert_same_rows(found.drop("version"), spark.range(3 if stops else size))
+
+
 def test_a_zone_can_be_replaced_from_its_own_rows(spark, lake):
     lake["silver"].replace(spark.range(3))
     for _ in range(3):
@@ -99,8 +107,8 @@ def test_csv_keeps_any_text_apart_from_the_empty_one(spark, tmp_path):
     records = [*product(ODD_TEXTS, repeat=2), ("first", "second")]
     write_csv(table(spark, records, schema).repartition(12), str(tmp_path / "csv"))
     expected = [[value or None for value in record] for record in records]
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), schema), expected)
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv")), expected)
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), schema, line_breaks=True), expected)
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), line_breaks=True), expected)
 
 
 def test_csv_keeps_any_number(spark, tmp_path):
