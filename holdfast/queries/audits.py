@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import audits
 from holdfast.operators.profiling import inferred_types
 from holdfast.operators.reshape import union_by_name
-from holdfast.operators.validation import SERVICE_DEPENDENCIES, service_consistency
+from holdfast.operators.validation import service_consistency
 from holdfast.queries import sql_fragments as sql
-from holdfast.schemas import NUMBERS, SUBSCRIBER_COLUMNS
+from holdfast.schemas import NUMBERS, SERVICES, SUBSCRIBER_COLUMNS
 from holdfast.sources.tables import read_table, read_tables
 
 
@@ -122,7 +122,8 @@ def service_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contradictions_sql(name: str) -> str:
-    parent, marker = SERVICE_DEPENDENCIES[name]
+    kind = "phone" if name == "multiple_lines" else "internet"
+    parent, marker = f"{kind}_service", f"No {kind} service"
     return f"""
         SELECT '{name}' AS column_name, '{parent}' AS parent_column, count(*) AS n_checked,
                count(*) FILTER ({parent} = 'No' AND {name} <> '{marker}') AS n_marker_missing,
@@ -130,4 +131,4 @@ def _contradictions_sql(name: str) -> str:
         FROM silver_subscribers WHERE {name} IS NOT NULL AND {parent} IS NOT NULL"""
 
 
-SERVICE_CONSISTENCY_CHECK_SQL = sql.for_each(SERVICE_DEPENDENCIES, _contradictions_sql)
+SERVICE_CONSISTENCY_CHECK_SQL = sql.for_each(["multiple_lines", *SERVICES], _contradictions_sql)

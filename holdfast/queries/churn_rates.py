@@ -75,7 +75,8 @@ def subscriber_churn_by_category(spark: SparkSession, data_dir: str) -> DataFram
 SUBSCRIBER_CHURN_BY_CATEGORY_SQL = f"""
 WITH subscribers AS ({sql.SUBSCRIBERS})
 SELECT column_name, category, count(*) AS n_subscribers, {sql.N_CHURNED} AS n_churned, {_CHURN_PCT} AS churn_pct
-FROM {sql.categories("subscribers", churn_rates.CHARTED_CATEGORIES)}
+FROM {sql.categories("subscribers", [
+    "contract", "internet_service", "payment_method", "online_security", "tech_support", "paperless_billing"])}
 WHERE category IS NOT NULL GROUP BY column_name, category
 """
 
