@@ -76,11 +76,11 @@ def is_data(name: str) -> bool:
     return not name.startswith(("_", "."))
 
 
-def show_only(spark: SparkSession, folder: str, subfolder: str) -> None:
+def show_only(spark: SparkSession, folder: str, subfolder: str) -> OwnFolder:
     """Make Spark's readers see just the files of the partition ``subfolder`` when they are given ``folder``.
 
     They obey the list of files that a streaming sink keeps in its folder. Every tenth entry of that list is complete
-    in itself, so adding one switches all readers over in a single step.
+    in itself, so adding one switches all readers over in a single step. Returns that entry.
     """
     system, location = _locate(spark, subfolder)
     listed = [
@@ -100,11 +100,13 @@ def show_only(spark: SparkSession, folder: str, subfolder: str) -> None:
     last = max((int(name.partition(".")[0]) for name in child_names(spark, entries) if is_data(name)), default=-1)
     unfinished = f"{entries}/.{uuid.uuid4().hex}"
     write_bytes(spark, unfinished, "\n".join(["v1", *map(json.dumps, listed)]).encode())
-    move(spark, unfinished, f"{entries}/{last + _COMPLETE_EVERY - (last + 1) % _COMPLETE_EVERY}.compact")
+    entry = OwnFolder(spark, f"{entries}/{last + _COMPLETE_EVERY - (last + 1) % _COMPLETE_EVERY}.compact")
+    move(spark, unfinished, entry.path)
+    return entry
 
 
 class OwnFolder:
-    """A folder that this run creates. It is the only kind of path that the library can remove."""
+    """A folder or file that this run creates. It is the only kind of path that the library can remove."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         if exists(spark, path):

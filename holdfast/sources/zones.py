@@ -64,6 +64,13 @@ _MARKER = "_PUBLISHED"
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
+def keep_last_two(made: list[files.OwnFolder], newest: files.OwnFolder) -> None:
+    """Add to the paths that this run made one after the other, and remove the oldest beyond two."""
+    made.append(newest)
+    if len(made) > 2:
+        made.pop(0).remove()
+
+
 class Zone:
     """One replaceable data set.
 
@@ -86,6 +93,7 @@ class Zone:
         self._initial = initial
         self._plainly_readable = plainly_readable
         self._own_versions: list[files.OwnFolder] = []
+        self._own_listings: list[files.OwnFolder] = []
 
     def _versions(self) -> list[tuple[int, str]]:
         matches = map(_VERSION.fullmatch, files.child_names(self.spark, self.path))
@@ -130,7 +138,7 @@ class Zone:
         """Show a finished version to readers and, given its Parquet schema, to SQL users."""
         files.make_marker(self.spark, f"{folder}/{_MARKER}")
         if self._plainly_readable:
-            files.show_only(self.spark, self.path, folder)
+            keep_last_two(self._own_listings, files.show_only(self.spark, self.path, folder))
         if self.table and schema:
             self.table.point_at(self.spark, folder, schema)
 
@@ -144,9 +152,7 @@ class Zone:
         version = files.OwnFolder(self.spark, self.next_folder())
         yield version.path
         self.publish(version.path, schema)
-        self._own_versions.append(version)
-        if len(self._own_versions) > 2:
-            self._own_versions.pop(0).remove()
+        keep_last_two(self._own_versions, version)
 
     def read(self) -> DataFrame:
         """The current rows of a Parquet zone."""

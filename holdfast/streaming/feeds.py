@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.session import default_options
 from holdfast.sources import csv, files
-from holdfast.sources.zones import Zone
+from holdfast.sources.zones import Zone, keep_last_two
 
 # By default Spark silently ignores a file that is a week older than the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
@@ -73,9 +73,12 @@ def append_to_zone(
     one. If it comes again after a restart, only the files that are still waiting move. Rows that a batch job has
     replaced in the meantime therefore stay replaced.
     """
+    own_batches: list[files.OwnFolder] = []
 
     def append(batch: DataFrame, number: int) -> None:
         waiting = Zone(zone.spark, f"{feed.checkpoint(zone)}/batches/{number}")
+        if not files.exists(zone.spark, waiting.path):
+            keep_last_two(own_batches, files.OwnFolder(zone.spark, waiting.path))
         if not waiting.published():
             waiting.replace(admit(batch))
         if not zone.published():
