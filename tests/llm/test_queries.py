@@ -127,6 +127,13 @@ def test_a_task_that_runs_again_leaves_each_record_once(spark, tmp_path):
     assert_same_rows(warc.read_headers(spark, str(tmp_path)), written)
 
 
+def test_the_readme_example_runs(spark, small_tables, tmp_path, capsys):
+    readme = Path(queries.__file__).with_name("README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example, {"spark": spark, "data_dir": small_tables, "output": tmp_path})
+    assert "n_tokens" in capsys.readouterr().out
+
+
 def test_a_workspace_lies_in_the_shared_folder_until_its_job_ends(spark):
     with Workspace(spark, "short-lived") as workspace:
         assert workspace.store(spark.range(3)).count() == 3
