@@ -145,7 +145,9 @@ def _evaluate(lake: Lake, arguments: argparse.Namespace) -> None:
 
 def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
     """Keep a zone current from the files that arrive in a folder."""
-    feed = Feed(arguments.folder, arguments.format, arguments.files_per_batch, arguments.interval, arguments.line_breaks)
+    feed = Feed(
+        arguments.folder, arguments.format, arguments.files_per_batch, arguments.interval, arguments.line_breaks
+    )
     STREAMS[arguments.zone](lake, feed)
 
 

@@ -93,7 +93,8 @@ def evaluate_scores(lake: Lake, scores: DataFrame) -> dict[str, DataFrame]:
     steps = materialize(ranking_quality.score_steps(scores))
     reports = {
         "model_quality": lambda: ranking_quality.quality_summary(steps),
-        "auc_intervals": lambda: ranking_quality.roc_interval(steps),
+        "auc_intervals": lambda: ranking_quality.roc_interval(scores),
+        "auc_leads": lambda: ranking_quality.roc_leads(scores),
         "model_curves": lambda: ranking_quality.curve_points(steps),
         "decile_lift": lambda: ranking_quality.decile_lift(steps),
         "confusion": lambda: decision_quality.confusion(scores),

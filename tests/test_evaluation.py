@@ -136,7 +136,8 @@ def test_the_paired_lead_agrees_with_resampling(spark, classes):
     chance = np.random.default_rng(10)
     blurred = [np.clip(chance.normal(scores, 0.07), 0, 1).round(2).tolist() for scores in classes]
     resampled = [lead([chance.integers(len(scores), size=len(scores)) for scores in classes]) for _ in range(400)]
-    others = table(spark, [("unshared", "model", 0.9, 1), ("0", "leavers only", 0.9, 1), (None, "model", 0.1, 1)], SCORES)
+    unpaired = [("unshared", "model", 0.9, 1), ("0", "leavers only", 0.9, 1), (None, "model", 0.1, 1)]
+    others = table(spark, unpaired, SCORES)
     scores = _scores(spark, *classes).union(_scores(spark, *blurred).withColumn("model_name", F.lit("blurred")))
     leads = keyed(ranking_quality.roc_leads(scores.union(scores).union(others)), "model_name")
     gap, error = area(*classes) - area(*blurred), pytest.approx(np.std(resampled), rel=0.1)

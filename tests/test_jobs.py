@@ -169,7 +169,8 @@ def test_exports_are_read_by_their_own_headers(spark, lake):
 
 def test_export_files_read_by_line_in_many_tasks_parse_like_whole_ones(spark, tmp_path, configure):
     # Some lines are corrupted on purpose, and one repeats its header.
-    texts = {"a": "\r\n\nChurn,customerID\r\n" + 'No,"A\r1"\r\n\nx\n' * 3_000 + "Churn,customerID", "b": 'x"\n1\n', "c": ""}
+    large = "\r\n\nChurn,customerID\r\n" + 'No,"A\r1"\r\n\nx\n' * 3_000 + "Churn,customerID"
+    texts = {"a": large, "b": 'x"\n1\n', "c": ""}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
     configure("spark.sql.files.maxPartitionBytes", 5_000)

@@ -11,7 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.modeling.drift import population_stability
-from holdfast.modeling.encoding import CATEGORY_INPUTS, MODEL_INPUTS, NUMBER_INPUTS, Encoding, feature_arrays, slot_table
+from holdfast.modeling.encoding import (
+    CATEGORY_INPUTS,
+    MODEL_INPUTS,
+    NUMBER_INPUTS,
+    Encoding,
+    feature_arrays,
+    slot_table,
+)
 from holdfast.modeling.interpretation import fit_odds, input_importances
 from holdfast.modeling.scoring import load_model, predict, save_model, score, score_with_each
 from holdfast.modeling.training import TrainingSet, compact_forest, logistic_baseline

@@ -74,7 +74,8 @@ def test_the_plan_of_an_amplification_does_not_grow_with_the_factor(tables):
 
 
 def test_a_small_batch_of_changes_leaves_the_kept_rows_where_they_are(tables):
-    assert "BroadcastHashJoin LeftAnti" in _plan(upsert(tables["silver_subscribers"], tables["subscriber_updates"]).rows)
+    merge = upsert(tables["silver_subscribers"], tables["subscriber_updates"])
+    assert "BroadcastHashJoin LeftAnti" in _plan(merge.rows)
 
 
 def test_a_large_merge_joins_only_the_files_that_hold_a_changed_id(spark, tmp_path, configure):
