@@ -40,6 +40,7 @@ _HASH_BITS = 22
 _PRIOR_WORDS = 50
 _MIN_CHI_SQUARE = 15.0
 _RIDGE = 0.1
+_FAMILY_WORDS = 5
 
 
 class StemTable:
@@ -143,8 +144,8 @@ def fit_chain(
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their id, and at most ``n_stems`` stems
     for each model. A null label leaves the document out of that category alone. An id that is labelled twice takes the
-    higher label, one that several documents share counts once, and a null id matches nothing. Equal texts share a
-    fold. A category without a positive example, as with an empty table, has probability 0 everywhere.
+    higher label, one that several documents share counts once, and a null id matches nothing. Copies of a text
+    count once. A category without a positive example, as with an empty table, has probability 0 everywhere.
     """
     if not categories or n_folds < 2:
         raise ValueError("a chain needs a category and at least two folds")
@@ -187,7 +188,18 @@ def _examples(
     drawn = present.orderBy(uniform_draw("toxicity sample", "doc_id"), "doc_id").limit(max_examples)
     texts = Lookup(drawn, ["doc_id"]).join(documents.select(doc_id(), whole_text()))
     single = texts.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
-    return materialize(single.withColumn("fold", F.floor(uniform_draw("toxicity fold", "text") * n_folds).cast("int")))
+
+    # Copies and most near copies share their lowest shingle hash. Counted each, a large family would crowd out the
+    # stems that matter with its own, and leak across the folds.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _FAMILY_WORDS + 1, F.lit(1)))
+    family = F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _FAMILY_WORDS))))
+    families = (
+        single.withColumn("words", F.split("text", r"\s+"))
+        .groupBy(family.alias("family"))
+        .agg(F.min(F.struct("doc_id", "labels", "text")).alias("example"))
+    )
+    fold_no = F.floor(uniform_draw("toxicity fold", "family") * n_folds).cast("int")
+    return materialize(families.select("example.*", fold_no.alias("fold")))
 
 
 def _select_stems(examples: DataFrame, n_categories: int, n_folds: int, n_stems: int) -> dict[tuple, list[int]]:

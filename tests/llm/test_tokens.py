@@ -73,7 +73,8 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
 def test_spliced_chunks_count_like_whole_texts_and_overlaps_widen(spark, name):
     chance = random.Random(4)
     rows = [(n, "".join(chance.choices(AWKWARD_PIECES, k=10 * n))) for n in range(150)]
-    rows += [(200, prose(1, 30) + "x" * 2_000 + prose(2, 3_000)), (201, "1234567 " * 300), (202, "a" + " " * 3_000 + "b")]
+    rows += [(200, prose(1, 30) + "x" * 2_000 + prose(2, 3_000))]
+    rows += [(201, "1234567 " * 300), (202, "a" + " " * 3_000 + "b")]
     counts = count_tokens(table(spark, rows), name, chunk_bytes=101, overlap_bytes=90).collect()
     expected = [(doc_id, len(text.encode()), len(whole_ids(name, text))) for doc_id, text in rows]
     assert_same_rows([row[:3] for row in counts], expected)

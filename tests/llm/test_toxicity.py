@@ -35,8 +35,11 @@ DOCUMENTS, MARKS = map(list, zip(*map(labelled, range(900))))
 @pytest.fixture(scope="module")
 def chain(spark):
     odd_marks = [MARKS[0], (None, 1, 1, 1), (9_000, 0, None, 0), (9_006, 0, 0, 0), (9_001, None, None, None)]
-    documents = corpora.with_clashing_columns(table(spark, DOCUMENTS + corpora.odd_documents()))
-    return fit_chain(documents, table(spark, MARKS[:600] + odd_marks, LABELS), CATEGORIES)
+    # A third of the labelled rows are near copies of one abusive text.
+    family = [(n, f"{prose('family', 600)} {'dworp skrunch ' * 9} {n}") for n in range(1_000, 1_300)]
+    marks = MARKS[:600] + odd_marks + [(n, 1, 1, 1) for n, _ in family]
+    documents = corpora.with_clashing_columns(table(spark, DOCUMENTS + family + corpora.odd_documents()))
+    return fit_chain(documents, table(spark, marks, LABELS), CATEGORIES)
 
 
 def test_every_category_is_right_on_held_out_documents(spark, chain):
