@@ -67,7 +67,8 @@ def with_leaks(
     Documents and the items of ``benchmark`` (item_id, text) are compared without case, punctuation and layout. A
     document holds an item if some stretch of it differs by at most ``error_rate`` times the item's characters in
     insertions, deletions and substitutions. Null items and those under ``min_chars``, which would occur by chance, are
-    not searched, and a repeated item counts once. A null or empty document holds nothing.
+    not searched, and a repeated item counts once. A null or empty document holds nothing, and a very long one is
+    searched to its end. Each row is judged on its own, whatever its id and further columns. No rows give no rows.
 
     Items are broadcast in blocks of about ``block_chars``, and each further block takes another pass over the corpus.
     """

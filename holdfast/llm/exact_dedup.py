@@ -53,10 +53,11 @@ class DigestIndex:
     def add(self, documents: DataFrame) -> DataFrame:
         """Append a batch's new texts, and return doc_id, digest, keep_id, group_size and kept for each of its rows.
 
-        Texts are equal if their bytes are, and null is empty. A text of an earlier batch stays with that batch's
+        Texts are equal if all their bytes are, and null is empty. A text of an earlier batch stays with that batch's
         document. Otherwise the row with the largest id stays, where null is the smallest, and of repeated rows just
         one. ``group_size`` counts the rows of this batch. Adding a batch again changes nothing and gives the same
-        answer, so a job that was stopped can simply be repeated. An empty batch gives no rows.
+        answer, so a job that was stopped can simply be repeated. Further columns play no part, and an empty batch
+        gives no rows.
         """
         rows = materialize(documents.select(doc_id(), text_digest(), F.monotonically_increasing_id().alias("row_no")))
         groups = materialize(

@@ -38,7 +38,8 @@ def mix_report(
 
     Null is a source like any other. A source without a positive weight is left out, and the weights of one that is
     listed twice add up. A document without words keeps one copy if its source has a weight. Rows with the same id and
-    text get the same number of copies, and count as one document for the bound above.
+    text get the same number of copies, and count as one document for the bound above. A null id is an id, a null text
+    is empty, and a very long one is counted whole. Further columns play no part, and no rows give no rows.
     """
     sizes = materialize(documents.select(doc_id(), *_measures(seed)))
     copied = _with_copies(_plan(sizes, weights, share, max_copies).join(sizes), max_copies)

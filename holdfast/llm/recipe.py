@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from holdfast.llm.toxicity import ClassifierChain, fit_chain
 from holdfast.operators.ordering import rank_within
 from holdfast.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
+# The session option that names a new folder for the token files. Without it they go to the shared folder.
+TOKEN_FOLDER_OPTION = "spark.holdfast.tokenFolder"
+
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -43,8 +50,9 @@ def toxicity_chain(documents: DataFrame, labels: DataFrame) -> ClassifierChain:
 
 
 def export_tokens(documents: DataFrame) -> DataFrame:
-    """Write the token files to a new shared folder, and return each document's place and checksum as read back."""
+    """Write the token files, and return each document's place and checksum as read back."""
     spark = documents.sparkSession
-    folder = scratch_folder(spark, "tokens")
+    folder = spark.conf.get(TOKEN_FOLDER_OPTION, None) or scratch_folder(spark, "tokens")
     write_token_files(documents, folder, OUTPUT_TOKENIZER, END_ID)
+    log.info("the token files are in %s", folder)
     return with_checksums(read_token_files(spark, folder))

@@ -5,9 +5,9 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import count
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from holdfast.concurrency import tasks_for
 from holdfast.llm.arrays import slices_by_size
 from holdfast.sources.files import OwnFolder, write_bytes
 from holdfast.sources.scratch import scratch_folder
@@ -24,13 +25,13 @@ SLICE_BYTES = 512 * 1024
 
 Columns = Sequence[object]
 
+_supplied: WeakSet[SparkContext] = WeakSet()
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Make this library importable on executors where it is not installed."""
-    spark = SparkSession.active()
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
+
+def _ship_library(spark: SparkSession) -> None:
+    """Make this library importable on executors where it is not installed. A zipped one was sent with the job."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    if context in _supplied or not package.is_dir():
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
@@ -39,13 +40,14 @@ def _ship_library(context: SparkContext) -> None:
     path = f"{scratch_folder(spark, 'code')}.zip"
     write_bytes(spark, path, packed.getvalue())
     context.addPyFile(path)
+    _supplied.add(context)
 
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give ``function`` each partition's batches. It yields the result in parts, as one array for each column."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +67,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
 
 def text_function(spark: SparkSession, function: Callable[[pa.Array], object], result: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to slices of a text column. It gives one value for each text."""
-    _ship_library(spark.sparkContext)
+    _ship_library(spark)
     kind = to_arrow_type(DataType.fromDDL(result))
 
     def run(texts: pa.Array) -> pa.Array:
@@ -94,8 +96,10 @@ class Workspace:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once, and read them back."""
+    def store(self, rows: DataFrame, made_from: int | None = None) -> DataFrame:
+        """Compute the rows once, and read them back. If they are ``made_from`` few rows, few files are written."""
+        if made_from is not None:
+            rows = rows.coalesce(tasks_for(self._spark, made_from))
         path = f"{self._folder.path}/{next(self._numbers)}"
         rows.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)

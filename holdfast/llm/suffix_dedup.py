@@ -48,7 +48,8 @@ def repeated_passages(
 
     Texts are UTF-8 bytes, and null is empty. A byte goes if it lies in a string of ``min_bytes`` that also starts
     anywhere else in the input, in the same document or another, overlapping or not. No occurrence stays, so repeated
-    rows remove each other. Strings never cross documents, and a shorter text stays whole.
+    rows remove each other. Strings never cross documents, and a shorter text stays whole. A very long text is searched
+    to its end. Ids and further columns play no part, and no rows give no rows.
     """
     cut = _cut(documents.select(doc_id(), "text"), min_bytes, bucket_suffixes)
     return cut.select("row.doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", "kept")

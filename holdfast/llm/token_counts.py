@@ -37,7 +37,8 @@ def count_tokens(
     """For each row: doc_id, n_bytes, n_tokens, and the ``overlap_bytes`` at which its chunks aligned (0 for one chunk).
 
     ``tokenizer`` names a ``Vocabulary``. The count is the library's for the whole text, without added special tokens.
-    A null or empty text has no tokens. Rows with null or repeated ids are counted each on its own.
+    A null or empty text has no tokens. Rows with null or repeated ids are counted each on its own. Further columns
+    play no part, and no rows give no rows.
     """
     if min(chunk_bytes, overlap_bytes) < 1:
         raise ValueError("chunk_bytes and overlap_bytes must be positive")

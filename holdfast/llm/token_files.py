@@ -34,7 +34,8 @@ def write_token_files(
     """Encode every row with the ``Vocabulary`` that ``tokenizer`` names, append ``end_id``, and write a new folder.
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id are all written, as a mixed
-    corpus needs, in an order that follows from their texts. An empty table gives a folder that reads back empty.
+    corpus needs, in an order that follows from their texts. A very long text is encoded whole, further columns are
+    not stored, and an empty table gives a folder that reads back empty.
     """
     spark = documents.sparkSession
     rows = documents.select(doc_id(), whole_text(), F.spark_partition_id().alias("origin"))

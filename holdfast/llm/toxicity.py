@@ -119,7 +119,11 @@ class ClassifierChain:
         return found.tolist()
 
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """For each row: doc_id, ``toxic`` if the last category reaches the threshold, and each ``p_<category>``."""
+        """For each row: doc_id, ``toxic`` if the last category reaches the threshold, and each ``p_<category>``.
+
+        Only the text counts, however long it is, and null is empty. Rows with null or repeated ids are scored each on
+        its own. No rows give no rows.
+        """
         scored = documents.select(doc_id(), self._scores(documents).alias("scores"))
         scores = [F.col("scores")[n].alias(f"p_{category}") for n, category in enumerate(self.categories)]
         return scored.select("doc_id", (scores[-1] >= threshold).alias("toxic"), *reversed(scores))

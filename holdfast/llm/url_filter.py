@@ -31,6 +31,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     A row of ``rules`` (host, path, verdict) fits its host and all subdomains if the URL's path starts with its own,
     where null is empty. The longest rule wins, then the one with the longer host, then ``block``. Rules without a
     host or with another verdict are ignored. A URL that no rule fits gets ``default``. Repeated rows are judged alike.
+    Ids, further columns and the length of a URL play no part, and no rows give no rows.
     """
     judged = _judged(pages.select("page_id", *_address()), rules, default, prefix_bytes)
     return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -41,7 +41,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
     """Write a response for each row to a new or empty folder, one archive for each partition; return ``HEADERS``.
 
     The payload is the html in UTF-8, and empty for null. Spaces, control and non-ASCII characters of the URL are
-    percent-encoded, and a null or empty URL becomes ``about:blank``. A null page_id reads back as null.
+    percent-encoded, and a null or empty URL becomes ``about:blank``. A null page_id reads back as null. Repeated rows
+    each get a record, very long pages are stored whole, further columns are not, and no rows give no archives.
     """
     target = _claim(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
