@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     never multiply, and a chain halves in each pass.
     """
     node, other, parent = F.col("node"), F.col("other"), F.col("parent")
-    links = workspace.store(_downward(links, node, other, F.lit(True)))
+    store = partial(workspace.store, made_from=links.count())
+    links = store(_downward(links, node, other, F.lit(True)))
     while not links.where("moved").isEmpty():
-        parents = workspace.store(links.groupBy("node").agg(F.min("other").alias("parent")))
+        parents = store(links.groupBy("node").agg(F.min("other").alias("parent")))
         joined = links.join(parents, "node").join(parents.toDF("other", "above"), "other", "left")
         above = F.coalesce("above", "other")
         start = F.when(other == parent, node).otherwise(parent)
-        links = workspace.store(_downward(joined, start, above, (other != parent) | (other != above)))
+        links = store(_downward(joined, start, above, (other != parent) | (other != above)))
     return links.select("node", other.alias("root"))
 
 

@@ -8,14 +8,16 @@
 4. Only texts with a surviving candidate are sent to the tile, where those pairs are verified exactly.
 5. A tile reports each text's number of links and a spanning forest, from which the classes are joined up.
 
-Pairs never leave a task. Comparisons still grow with the square of a family of different but nearly equal texts,
-because every link is counted; the tiles spread them over the cluster.
+Pairs never leave a task. A huge family of near copies would still need the square of its size in comparisons, so its
+texts are first compared with its most central one. Jaccard distance is a metric: those within half the allowed distance
+of the centre are all linked to each other, and this clique's links are counted without looking at any. Only pairs with
+a text outside the clique go to the tiles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import count, pairwise
@@ -40,7 +42,7 @@ _MIN_SHARED_BANDS = 4
 _HASHES_PER_LOOK = 32
 _PAIRS_AT_ONCE = 65_536
 _TILE = ["band", "bucket", "low_block", "high_block"]
-_SEAT = "band int, bucket long, low_block int, high_block int, block int, node long"
+_SEAT = "band int, bucket long, low_block int, high_block int, block int, node long, clique long"
 
 
 def _binomial_cdf(n: int, p: float) -> np.ndarray:
@@ -99,7 +101,7 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     linked to, copies included. A class is a connected component of links, named after its smallest id. The row with
     that id is ``kept``. Null ids come last, tied ids are told apart by the text's digest, and of repeated rows just
     one is kept. Null, empty and blank texts are copies of each other, and a text shorter than a shingle is linked only
-    to texts of the same words.
+    to texts of the same words. Very long texts are compared whole, further columns play no part, and no rows give none.
     """
     return _verdicts(documents, settings).drop("digest")
 
@@ -127,67 +129,129 @@ def _verdicts(documents: DataFrame, settings: JoinSettings) -> DataFrame:
                 F.first("signature").alias("signature"),
             )
         )
-        seats = _seats(_bucket_members(texts, settings, workspace), settings, workspace)
+        members = _bucket_members(texts, settings, workspace)
+        seats, clique_links = _seats(members, texts, documents, settings, workspace)
         survivors = workspace.store(map_partitions(_by_tile(seats), partial(_prune, settings), _SEAT))
         workspace.release_shuffles()
 
-        with_texts = survivors.join(workspace.store(_texts_of(survivors, texts, documents)), "node")
+        with_texts = survivors.join(_texts_of(survivors, texts, documents, workspace), "node")
         verified = map_partitions(_by_tile(with_texts), partial(_verify, settings), "node long, other long, links long")
-        links = workspace.store(verified)
+        links = workspace.store(verified).union(clique_links)
         workspace.release_shuffles()
         return materialize(_classify(rows, texts, links, workspace))
 
 
-def _with_bucket(rows: DataFrame) -> DataFrame:
+def _in_buckets(texts: DataFrame, bands: Column | str) -> DataFrame:
+    """Each text once for each of these bands, with the ``bucket`` that its values there select."""
     values = F.substring("signature", F.col("band") * _BAND_BYTES + 1, _BAND_BYTES)
-    return rows.withColumn("bucket", F.xxhash64("band", values))
+    return texts.withColumn("band", F.explode(bands)).withColumn("bucket", F.xxhash64("band", values))
+
+
+def _n_blocks(settings: JoinSettings, among: Column) -> Column:
+    """How many blocks a bucket needs for those of its members that meet the condition."""
+    n_texts, n_shingles = F.count_if(among), F.sum(F.when(among, F.col("n_shingles")))
+    fullness = F.greatest(n_texts / settings.block_texts, n_shingles / settings.block_shingles)
+    return F.least(F.ceil(fullness), n_texts).cast("int")
 
 
 def _bucket_members(texts: DataFrame, settings: JoinSettings, workspace: Workspace) -> DataFrame:
-    """One row for each text and bucket that it shares, for the texts that share enough bands to have a link.
+    """The texts that share enough bands to have a link. A shared band is ``roomy``, or ``crowded`` beyond one block.
 
     This keeps texts that merely hold some boilerplate out of the huge buckets that the boilerplate makes.
     """
-    all_bands = F.lit(list(range(settings.n_hashes // _BAND_HASHES)))
-    banded = _with_bucket(texts.withColumn("band", F.explode(all_bands))).select("node", "band", "bucket")
-    shared = workspace.store(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
-    sharing = banded.join(shared, "bucket", "left_semi").groupBy("node").agg(F.collect_list("band").alias("bands"))
-    likely = sharing.where(F.size("bands") >= _MIN_SHARED_BANDS)
-    members = workspace.store(likely.join(texts.select("node", "n_shingles", "signature"), "node"))
-    return _with_bucket(members.withColumn("band", F.explode("bands")))
-
-
-def _seats(members: DataFrame, settings: JoinSettings, workspace: Workspace) -> DataFrame:
-    """Each member of a bucket, once for every tile that its block takes part in."""
-    fullness = F.greatest(F.count("*") / settings.block_texts, F.sum("n_shingles") / settings.block_shingles)
-    sizes = members.groupBy("bucket").agg(F.least(F.ceil(fullness), F.count("*")).cast("int").alias("n_blocks"))
-    sized = members.join(workspace.store(sizes.where("n_blocks > 1")), "bucket", "left").fillna({"n_blocks": 1})
-    paired = sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    banded = _in_buckets(texts, F.lit(list(range(settings.n_hashes // _BAND_HASHES))))
+    is_crowded = (_n_blocks(settings, F.lit(True)) > 1).alias("is_crowded")
+    shared = workspace.store(banded.groupBy("bucket").agg(F.count("*").alias("size"), is_crowded).where("size > 1"))
+    sharing = (
+        banded.join(shared, "bucket")
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.when(~F.col("is_crowded"), F.col("band"))).alias("roomy"),
+            F.collect_list(F.when(F.col("is_crowded"), F.col("band"))).alias("crowded"),
+            F.sum("size").alias("n_mates"),
+        )
     )
+    likely = sharing.where(F.size("roomy") + F.size("crowded") >= _MIN_SHARED_BANDS)
+    return workspace.store(likely.join(texts.select("node", "n_shingles", "signature"), "node"))
+
+
+def _seats(
+    members: DataFrame, texts: DataFrame, documents: DataFrame, settings: JoinSettings, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Each member of a bucket, once for every tile that its block takes part in, and the links inside cliques."""
+    # A text outside all cliques gets a number of its own, which is negative.
+    alone = -1 - F.col("node")
+    crowd = members.where(F.size("crowded") > 0)
+    n_places = crowd.agg(F.sum(F.size("crowded"))).collect()[0][0]
+    if not n_places:
+        no_links = members.select("node", "node", "node").limit(0)
+        return _roomy_seats(members.withColumn("clique", alone)), no_links
+
+    # The more bucket mates a text has in all, the more central it is.
+    store, places = partial(workspace.store, made_from=n_places), _in_buckets(crowd, "crowded")
+    centres = store(places.groupBy("bucket").agg(F.max(F.struct("n_mates", "node")).alias("centre")))
+    chosen = places.join(centres, "bucket").groupBy("node").agg(F.max("centre")["node"].alias("clique"))
+    cliques = store(_cliques(chosen, _texts_of(crowd, texts, documents, workspace), settings))
+    totals = store(cliques.groupBy("clique").agg(F.sum("copies").alias("total")))
+    clique_links = cliques.join(totals, "clique").select("node", "clique", F.col("total") - F.col("copies"))
+
+    marked = members.join(cliques.drop("copies"), "node", "left").withColumn("clique", F.coalesce("clique", alone))
+    return _roomy_seats(marked).union(_crowded_seats(marked, centres, settings, store)), clique_links
+
+
+def _cliques(chosen: DataFrame, contents: DataFrame, settings: JoinSettings) -> DataFrame:
+    """node, clique and copies of the texts that are close to their chosen centre, after which a clique is named."""
+    centre_texts = contents.select("node", "text").toDF("clique", "centre")
+    paired = contents.drop("signature").join(chosen, "node").join(centre_texts, "clique")
+    return map_partitions(paired, partial(_close_to_centre, settings), "node long, clique long, copies long")
+
+
+def _roomy_seats(members: DataFrame) -> DataFrame:
+    return _tiled(_in_buckets(members, "roomy").withColumns({"block": F.lit(0), "partner": F.lit(0)}))
+
+
+def _crowded_seats(
+    members: DataFrame, centres: DataFrame, settings: JoinSettings, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The inner blocks of a bucket hold the clique of its centre. They come last, and meet only the outer ones."""
+    places = _in_buckets(members, "crowded")
+    is_inner, n_inner, n_outer = F.col("clique") == F.col("centre.node"), F.col("n_inner"), F.col("n_outer")
+    layouts = (
+        places.join(centres, "bucket")
+        .groupBy("bucket", "centre")
+        .agg(_n_blocks(settings, is_inner).alias("n_inner"), _n_blocks(settings, ~is_inner).alias("n_outer"))
+    )
+    draw = F.xxhash64("node")
+    block = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer)).cast("int")
+    partners = F.sequence(F.lit(0), F.when(is_inner, n_outer).otherwise(n_outer + n_inner) - 1)
+    laid_out = places.join(store(layouts.where(n_outer > 0)), "bucket")
+    return _tiled(laid_out.withColumn("block", block).withColumn("partner", F.explode(partners)))
+
+
+def _tiled(seats: DataFrame) -> DataFrame:
     tiles = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return paired.withColumns(tiles).select(*_TILE, "block", "node", "signature")
+    return seats.withColumns(tiles).select(*_TILE, "block", "node", "clique", "signature")
 
 
 def _by_tile(seats: DataFrame) -> DataFrame:
     return seats.repartition(parallelism(seats.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block", "node")
 
 
-def _texts_of(seats: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
-    """node, copies, signature and text of the seated texts."""
-    wanted = texts.join(seats.select("node").distinct(), "node", "left_semi")
+def _texts_of(nodes: DataFrame, texts: DataFrame, documents: DataFrame, workspace: Workspace) -> DataFrame:
+    """node, copies, signature and text of these nodes, fetched from the documents."""
+    wanted = texts.join(nodes.select("node").distinct(), "node", "left_semi")
     found = Lookup(wanted.select("doc_id").distinct(), ["doc_id"]).join(documents, "left_semi")
     contents = found.select(text_digest(), "text").dropDuplicates(["digest"])
-    return contents.join(wanted, "digest").select("node", "copies", "signature", "text")
+    return workspace.store(contents.join(wanted, "digest").select("node", "copies", "signature", "text"))
 
 
 def _classify(rows: DataFrame, texts: DataFrame, links: DataFrame, workspace: Workspace) -> DataFrame:
-    roots = connected_components(links, workspace)
+    roots, store = connected_components(links, workspace), partial(workspace.store, made_from=links.count())
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = degrees.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    linked = workspace.store(linked.join(texts.select("node", "doc_id", "digest"), "node"))
+    linked = store(linked.join(texts.select("node", "doc_id", "digest"), "node"))
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest", "node"))
-    leaders = workspace.store(
+    leaders = store(
         linked.groupBy("root").agg(leader["doc_id"].alias("leading_id"), leader["node"].alias("leading_row"))
     )
     led = linked.drop("doc_id", "digest").join(leaders, "root")
@@ -208,6 +272,13 @@ def _sign(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch["doc_id"], batch["digest"], as_bytes, n_shingles
 
 
+def _close_to_centre(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in sliced(batches, "text"):
+        both, rows = pa.concat_arrays([batch["text"], batch["centre"]]), np.arange(len(batch))
+        similarities = exact_similarities(both, settings.shingle_words, rows, rows + len(batch))
+        yield batch.select(["node", "clique", "copies"]).filter(similarities > (1 + settings.threshold) / 2).columns
+
+
 def _group_bounds(seats: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     """Where each run of equal keys begins, and where the last one ends."""
     changes = np.any([np.diff(seats[key].to_numpy()) != 0 for key in keys], axis=0)
@@ -235,12 +306,14 @@ def _likely_pairs(settings: JoinSettings, seats: pa.RecordBatch) -> Iterator[tup
         for bounds in (_group_bounds(seats, _TILE), _group_bounds(seats, [*_TILE, "block"]))
     )
     # In a tile of one block a row meets all later rows. In a tile of two, the first block meets the second.
-    rows = np.arange(len(seats))
+    rows, cliques = np.arange(len(seats)), seats["clique"].to_numpy()
     partners = np.where(seats["low_block"].to_numpy() == seats["high_block"].to_numpy(), rows + 1, block_ends)
     n_partners = tile_ends - partners
 
     for part in slices_by_weight(n_partners, _PAIRS_AT_ONCE):
         left, right = np.repeat(rows[part], n_partners[part]), ranges(partners[part], n_partners[part])
+        stays = cliques[left] != cliques[right]
+        left, right = left[stays], right[stays]
         for band in range(bands[part].max()):
             stays = (band_values[band][left] != band_values[band][right]) | (bands[left] <= band)
             left, right = left[stays], right[stays]

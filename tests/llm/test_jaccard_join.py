@@ -69,6 +69,16 @@ def test_classes_and_links_match_all_pairs(spark, configure, settings):
     assert_same_rows(similarity_classes(table(spark, rows), settings), expected)
 
 
+def test_a_tight_family_of_any_size_is_counted_without_its_pairs(spark, monkeypatch):
+    n_seats, by_tile = [], jaccard_join._by_tile
+    monkeypatch.setattr(jaccard_join, "_by_tile", lambda seats: n_seats.append(seats.count()) or by_tile(seats))
+    template = prose("template", 100)
+    rows = [(n, f"{template} serial{n}") for n in range(20_000)] + [(20_000, f"{template} {prose('outsider', 20)}")]
+    classes = similarity_classes(table(spark, rows))
+    assert_same_rows(classes.groupBy("class_id", "n_links").count(), [(0, 20_000, 20_001)])
+    assert n_seats[0] < 48 * len(rows) and n_seats[1] < 2 * len(rows)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = [*corpora.odd_documents(), (1, prose("shared id", 41))]
     kept = drop_near_duplicates(corpora.with_clashing_columns(table(spark, rows)))
@@ -107,7 +117,7 @@ def test_pruning_spares_dissimilar_candidates_the_exact_check():
     settings = JoinSettings()
     values, _ = signatures(pa.array([prose("same start", n) for n in (100, 105, 300)]), 5, settings.n_hashes)
     tile = dict.fromkeys(("band", "bucket", "low_block", "high_block", "block"), [0, 0, 0])
-    seats = pa.record_batch({**tile, "signature": [row.tobytes() for row in values]})
+    seats = pa.record_batch({**tile, "clique": [1, 2, 3], "signature": [row.tobytes() for row in values]})
     assert [list(zip(*part)) for part in jaccard_join._likely_pairs(settings, seats)] == [[(0, 1)]]
 
 
