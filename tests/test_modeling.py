@@ -82,6 +82,18 @@ def test_a_polluted_column_gets_every_slot_and_still_trains(spark, features):
     assert _auc(score(model, features)) > 0.8
 
 
+def test_a_trial_reads_its_input_once(spark, lake, features):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    experiments.try_models(lake, features.mapInArrow(counted, features.schema), {"model": logistic_baseline(2)})
+    assert n_read.value == 7_000
+
+
 def test_scoring_neither_shuffles_nor_sorts(features, forest, capsys):
     score_with_each({"one": forest, "other": forest}, features).explain()
     plan = capsys.readouterr().out
