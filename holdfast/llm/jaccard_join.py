@@ -120,6 +120,7 @@ def _verdicts(documents: DataFrame, settings: JoinSettings) -> DataFrame:
             "doc_id long, digest binary, signature binary, n_shingles long",
         )
         rows = workspace.store(signed.withColumn("row_no", F.monotonically_increasing_id()))
+        n_rows = rows.count()
         texts = workspace.store(
             rows.groupBy("digest").agg(
                 F.coalesce(F.min_by("row_no", "doc_id"), F.min("row_no")).alias("node"),
@@ -127,9 +128,10 @@ def _verdicts(documents: DataFrame, settings: JoinSettings) -> DataFrame:
                 F.count("*").alias("copies"),
                 F.first("n_shingles").alias("n_shingles"),
                 F.first("signature").alias("signature"),
-            )
+            ),
+            n_rows,
         )
-        members = _bucket_members(texts, settings, workspace)
+        members = _bucket_members(texts, n_rows, settings, workspace)
         seats, clique_links = _seats(members, texts, documents, settings, workspace)
         survivors = workspace.store(map_partitions(_by_tile(seats), partial(_prune, settings), _SEAT))
         workspace.release_shuffles()
@@ -154,14 +156,16 @@ def _n_blocks(settings: JoinSettings, among: Column) -> Column:
     return F.least(F.ceil(fullness), n_texts).cast("int")
 
 
-def _bucket_members(texts: DataFrame, settings: JoinSettings, workspace: Workspace) -> DataFrame:
+def _bucket_members(texts: DataFrame, n_rows: int, settings: JoinSettings, workspace: Workspace) -> DataFrame:
     """The texts that share enough bands to have a link. A shared band is ``roomy``, or ``crowded`` beyond one block.
 
     This keeps texts that merely hold some boilerplate out of the huge buckets that the boilerplate makes.
     """
-    banded = _in_buckets(texts, F.lit(list(range(settings.n_hashes // _BAND_HASHES))))
+    n_bands = settings.n_hashes // _BAND_HASHES
+    banded = _in_buckets(texts, F.lit(list(range(n_bands))))
     is_crowded = (_n_blocks(settings, F.lit(True)) > 1).alias("is_crowded")
-    shared = workspace.store(banded.groupBy("bucket").agg(F.count("*").alias("size"), is_crowded).where("size > 1"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), is_crowded)
+    shared = workspace.store(buckets.where("size > 1"), n_rows * n_bands)
     sharing = (
         banded.join(shared, "bucket")
         .groupBy("node")
@@ -172,7 +176,7 @@ def _bucket_members(texts: DataFrame, settings: JoinSettings, workspace: Workspa
         )
     )
     likely = sharing.where(F.size("roomy") + F.size("crowded") >= _MIN_SHARED_BANDS)
-    return workspace.store(likely.join(texts.select("node", "n_shingles", "signature"), "node"))
+    return workspace.store(likely.join(texts.select("node", "n_shingles", "signature"), "node"), n_rows)
 
 
 def _seats(
@@ -239,14 +243,15 @@ def _by_tile(seats: DataFrame) -> DataFrame:
 
 def _texts_of(nodes: DataFrame, texts: DataFrame, documents: DataFrame, workspace: Workspace) -> DataFrame:
     """node, copies, signature and text of these nodes, fetched from the documents."""
-    wanted = texts.join(nodes.select("node").distinct(), "node", "left_semi")
-    found = Lookup(wanted.select("doc_id").distinct(), ["doc_id"]).join(documents, "left_semi")
+    wanted = workspace.store(texts.join(nodes.select("node").distinct(), "node", "left_semi"), texts.count())
+    store = partial(workspace.store, made_from=wanted.count())
+    found = Lookup(store(wanted.select("doc_id").distinct()), ["doc_id"]).join(documents, "left_semi")
     contents = found.select(text_digest(), "text").dropDuplicates(["digest"])
-    return workspace.store(contents.join(wanted, "digest").select("node", "copies", "signature", "text"))
+    return store(contents.join(wanted, "digest").select("node", "copies", "signature", "text"))
 
 
 def _classify(rows: DataFrame, texts: DataFrame, links: DataFrame, workspace: Workspace) -> DataFrame:
-    roots, store = connected_components(links, workspace), partial(workspace.store, made_from=links.count())
+    roots, store = connected_components(links, workspace), partial(workspace.store, made_from=texts.count())
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = degrees.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     linked = store(linked.join(texts.select("node", "doc_id", "digest"), "node"))
@@ -262,7 +267,7 @@ def _classify(rows: DataFrame, texts: DataFrame, links: DataFrame, workspace: Wo
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
     kept = (F.col("row_no") == F.col("leading_row")).alias("kept")
-    return rows.join(workspace.store(classes), "digest").select("doc_id", "class_id", "n_links", kept, "digest")
+    return rows.join(store(classes), "digest").select("doc_id", "class_id", "n_links", kept, "digest")
 
 
 def _sign(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from holdfast.concurrency import tasks_for
+from holdfast.concurrency import parallelism
 from holdfast.llm.arrays import slices_by_size
 from holdfast.sources.files import OwnFolder, write_bytes
 from holdfast.sources.scratch import scratch_folder
 
 SLICE_BYTES = 512 * 1024
+_MIN_TASK_ROWS = 5_000
 
 Columns = Sequence[object]
 
@@ -97,9 +98,12 @@ class Workspace:
         self._folder.remove()
 
     def store(self, rows: DataFrame, made_from: int | None = None) -> DataFrame:
-        """Compute the rows once, and read them back. If they are ``made_from`` few rows, few files are written."""
-        if made_from is not None:
-            rows = rows.coalesce(tasks_for(self._spark, made_from))
+        """Compute the rows once, and read them back.
+
+        ``made_from`` is the number of rows that the plan's last step reads. If they are few, few files are written.
+        """
+        if made_from is not None and made_from < _MIN_TASK_ROWS * parallelism(self._spark):
+            rows = rows.coalesce(1 + made_from // _MIN_TASK_ROWS)
         path = f"{self._folder.path}/{next(self._numbers)}"
         rows.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
