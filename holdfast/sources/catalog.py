@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,12 +16,12 @@ from holdfast.functions.text import sql_name, sql_text
 log = logging.getLogger(__name__)
 
 
-def lives_outside(spark: SparkSession, database: str, folder: str) -> bool:
-    """Whether the database exists, and was created somewhere else than below this qualified folder."""
-    name = sql_name(database)
-    if not spark.catalog.databaseExists(name):
+def lives_outside(spark: SparkSession, database: str, tables: Iterable[str], folder: str) -> bool:
+    """Whether any of these tables exists, and shows files that do not lie below this qualified folder."""
+    if not spark.catalog.databaseExists(sql_name(database)):
         return False
-    return not unquote(spark.catalog.getDatabase(name).locationUri).startswith(unquote(folder))
+    described = spark.sql(f"SHOW TABLE EXTENDED IN {sql_name(database)} LIKE {sql_text('|'.join(tables))}")
+    return any(f"Location: {unquote(folder)}" not in unquote(table.information) for table in described.collect())
 
 
 @dataclass(frozen=True)

@@ -219,13 +219,13 @@ def scratch_lake(spark: SparkSession, **initial: str) -> Lake:
 def session_lake(spark: SparkSession, **inputs: str) -> Lake:
     """The lake that the session's options name, or else a new one in the shared folder.
 
-    ``inputs`` maps zone names to tables that are read in their place. A lake in the shared folder never takes over a
-    database that lives elsewhere; its tables then go to ``<database>_scratch``.
+    ``inputs`` maps zone names to tables that are read in their place. A lake in the shared folder never takes over the
+    tables of a lake elsewhere; its own then go to ``<database>_scratch``.
     """
     root, database = spark.conf.get(ROOT_OPTION, None), spark.conf.get(DATABASE_OPTION, DEFAULT_DATABASE)
     if not root:
         root = scratch_folder(spark, "lake")
-        if lives_outside(spark, database, f"{files.qualified(spark, shared_folder(spark))}/"):
+        if lives_outside(spark, database, ZONE_TABLES.values(), f"{files.qualified(spark, shared_folder(spark))}/"):
             database = f"{database}_scratch"
     lake = Lake(spark, root, database)
     lake.zones |= {name: scratch_lake(spark, **inputs)[name] for name in inputs}

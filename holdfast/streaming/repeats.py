@@ -40,8 +40,8 @@ def _fingerprint(rows: DataFrame) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
-def first_deliveries(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """The first row of each ``key``, or each distinct row once.
+def first_deliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each ``key``.
 
     There is no watermark, because a repeat may come at any time. The state holds every key, so start the
     stream with ``STATE_ON_DISK``. Streaming deduplication sends all copies of a row to one task, which is
@@ -53,4 +53,4 @@ def first_deliveries(rows: DataFrame, key: Sequence[str] | None = None) -> DataF
             groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(collapse_copies, rows.schema).dropDuplicates(list(key or rows.columns))
+    return rows.mapInArrow(collapse_copies, rows.schema).dropDuplicates(list(key))

@@ -7,6 +7,7 @@ import pytest
 
 from holdfast.cli import main
 from holdfast.queries.zones import kpi_by_contract
+from holdfast.session import default_options
 from holdfast.sources.zones import DATABASE_OPTION, Lake
 from tests.comparing import assert_same_rows, sorted_rows
 
@@ -73,6 +74,11 @@ def test_a_query_is_kept_as_a_report(lake: Lake, run, small_tables):
 
 
 def test_queries_publish_to_the_named_lake_and_never_from_scratch(spark, lake, run, database, configure, small_tables):
+    with default_options(spark, {DATABASE_OPTION: database}):
+        for _ in range(2):
+            rehearsal = kpi_by_contract(spark, str(small_tables))
+    assert spark.table(f"{database}.gold_churn_kpis").inputFiles() == rehearsal.inputFiles()
+
     run("--database", database, "query", "kpi_by_contract", small_tables)
     run("--database", database, "query", "prediction_table", small_tables)
     configure(DATABASE_OPTION, database)
