@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,6 +28,12 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS), 1)
 
 
+def on_every_core(rows: DataFrame) -> DataFrame:
+    """The same rows, spread out if they come in too few partitions to keep the cluster busy."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``job`` for every item and return the results by item. Jobs inherit the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.concurrency import side_by_side
+from holdfast.concurrency import on_every_core, side_by_side
 from holdfast.modeling.interpretation import fit_odds, input_importances
 from holdfast.modeling.scoring import score, score_with_each
 from holdfast.modeling.training import (
@@ -52,8 +52,9 @@ def try_models(
     lake: Lake, features: DataFrame, classifiers: Mapping[str, Estimator], *, score_both_sides: bool = False
 ) -> Trial:
     """Fit classifiers on one split and one encoding, replicas included, and report their test quality."""
-    split = checked_split(lake, materialize(usable_rows(features)))
     all_linear = all(isinstance(classifier, LogisticRegression) for classifier in classifiers.values())
+    rows = usable_rows(features)
+    split = checked_split(lake, materialize(rows if all_linear else on_every_core(rows)))
     training = TrainingSet.of(split.train, for_forests=not all_linear)
     models = side_by_side(lake.spark, lambda name: training.fit(classifiers[name]), classifiers)
     scored_rows = split.rows if score_both_sides else split.test
@@ -114,7 +115,7 @@ def analyse_errors(lake: Lake, features: DataFrame) -> DataFrame:
 
 def measure_leakage(lake: Lake, features: DataFrame) -> DataFrame:
     """The forest's test AUC-ROC under a split by row, which leaks replicas, and under one by subscriber."""
-    rows = materialize(usable_rows(features))
+    rows = materialize(on_every_core(usable_rows(features)))
     kinds = {"by_row": splits.split_by_row(rows), "by_subscriber": splits.split_by_subscriber(rows)}
 
     def outcome(kind: str) -> DataFrame:
