@@ -8,7 +8,7 @@ with its own that far in both directions. The steps are:
 1. Suffixes whose leading bytes, their seed, hash like no other's are discarded before they are cut out.
 2. Sampled splitters range-partition the rest by their seeds into buckets of even size, through hot seeds if need be.
 3. Each bucket is sorted by multikey quicksort, and the common lengths of neighbours show its repeated windows.
-4. A bucket's first and last seed may continue next door. Their distinct suffixes are compared across the boundaries by
+4. A bucket's first and last seed may continue next door. Their distinct windows are compared across the boundaries by
    repeating 2 and 3 with longer seeds, until the seed is the whole window and equal seeds settle the matter.
 
 Hashes only choose and discard suffixes. Whatever is removed was compared byte for byte.
@@ -200,7 +200,7 @@ def _sort_bucket(window: int, seed: int, batches: Iterator[pa.RecordBatch]) -> I
     whole = np.flatnonzero((n_equal[kinds] > 1) | (end - start > lead + tail))
     yield bucket["digest"].take(whole), start[whole], end[whole], pa.nulls(len(whole), pa.binary())
 
-    repeated = _repeated_windows(forward, backward, distinct, lead, tail, window)
+    repeated, chosen = _compare_windows(forward, backward, distinct, lead, tail, window)
     repeated[n_equal > 1] = False
     owners, changes = np.nonzero(np.diff(repeated, prepend=False, append=False))
     rows = distinct[owners[::2]]
@@ -208,19 +208,23 @@ def _sort_bucket(window: int, seed: int, batches: Iterator[pa.RecordBatch]) -> I
     yield bucket["digest"].take(rows), *stretches, pa.nulls(len(rows), pa.binary())
 
     seed_groups = forward.groups(seed)
-    outer = distinct[np.isin(seed_groups[forward.rank[distinct]], seed_groups[[0, -1]])]
-    yield bucket["digest"].take(outer), start[outer], pa.nulls(len(outer), pa.int64()), bucket["context"].take(outer)
+    outer = np.isin(seed_groups[forward.rank[distinct]], seed_groups[[0, -1]]) & chosen.any(axis=1)
+    rows, chosen = distinct[outer], chosen[outer]
+    first, last = chosen.argmax(axis=1), chosen.shape[1] - 1 - chosen[:, ::-1].argmax(axis=1)
+    fragments = [data[low:high].tobytes() for low, high in zip(offsets[rows] + first, offsets[rows] + last + window)]
+    yield bucket["digest"].take(rows), start[rows] + first, pa.nulls(len(rows), pa.int64()), fragments
 
 
-def _repeated_windows(
+def _compare_windows(
     forward: SortedStrings, backward: SortedStrings, rows: np.ndarray, lead: np.ndarray, tail: np.ndarray, window: int
-) -> np.ndarray:
-    """For each of these rows and each window of its context, whether another of them has the same window."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of each of these rows: whether another row has it too, and whether this one stands for all."""
     lead, tail, ahead, behind = lead[rows], tail[rows], forward.rank[rows], backward.rank[rows]
-    repeated = np.zeros((len(rows), lead.max() + 1), bool)
+    repeated, chosen = np.zeros((2, len(rows), lead.max() + 1), bool)
     for before in range(lead.max() + 1):
         having = np.flatnonzero((lead >= before) & (tail >= window - before))
         names = forward.groups(window - before)[ahead[having]] << 32 | backward.groups(before)[behind[having]]
-        _, kinds, n_equal = np.unique(names, return_inverse=True, return_counts=True)
+        _, firsts, kinds, n_equal = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
         repeated[having, lead[having] - before] = n_equal[kinds] > 1
-    return repeated
+        chosen[having[firsts], lead[having[firsts]] - before] = True
+    return repeated, chosen
