@@ -25,6 +25,8 @@ MAX_COPIES = 3
 
 _TOLERANCE = 1e-5
 _MAX_NEWTON_STEPS = 100
+_ROUNDING_TOLERANCE = 0.005
+_PASS = "struct<shortest: double, longest: double, cutoff: double, direction: double, words: bigint>"
 
 
 def mix_report(
@@ -34,7 +36,8 @@ def mix_report(
 
     The sources of ``weights`` (source, weight) divide ``share`` of the corpus's words among them. No target exceeds
     ``max_copies`` times its source's size; what a source cannot supply goes to the others by weight. Each source's
-    ``taken`` words miss its target by at most half a document.
+    ``taken`` words miss its target by at most half a document. Where that is over 0.5%, shorter documents are rounded
+    the other way to make up for it, as far as there are any.
 
     Null is a source like any other. A source without a positive weight is left out, and the weights of one that is
     listed twice add up. A document without words keeps one copy if its source has a weight. Rows with the same id and
@@ -78,7 +81,9 @@ def _plan(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -
     sources = materialize(Lookup(usable, ["source"]).join(totals, "left").fillna({"weight": 0.0}).coalesce(n_tasks))
 
     tilts = _solve_dual(histogram, _with_targets(sources, share, max_copies), max_copies, n_tasks)
-    return Lookup(tilts.join(_cutoffs(tilts.join(sizes), max_copies)).coalesce(n_tasks), ["source"])
+    missing = F.col("target") - F.sum(F.col("words") * F.floor(_rate(max_copies)))
+    rounded_down = tilts.join(histogram).groupBy(*sources.columns, "target", "tilt").agg(missing.alias("missing"))
+    return _round(sizes, rounded_down, max_copies, n_tasks)
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -143,17 +148,75 @@ def _priority(max_copies: int) -> Column:
     return F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
 
 
-def _cutoffs(rated: DataFrame, max_copies: int) -> DataFrame:
-    """For each source, the priority up to which further copies bring it closest to its target."""
-    queue = rated.groupBy("source", "target", _priority(max_copies).alias("priority")).agg(
-        F.sum("size").alias("offered"), F.sum(F.col("size") * F.floor(_rate(max_copies))).alias("certain")
+def _round(sizes: DataFrame, sources: DataFrame, max_copies: int, n_tasks: int) -> Lookup:
+    """Add the ``passes`` that make up each source's ``missing`` words with whole copies.
+
+    A pass rounds documents up in order of priority, or down again in reverse if the source has too much. It may stop
+    far from the target, at a long document. The next pass skips those, and sorts only the sources that still need it.
+    """
+    step = F.col("step")
+    sources = sources.withColumns({"passes": F.array().cast(f"array<{_PASS}>"), "is_open": F.lit(True)})
+    while True:
+        plan = Lookup(sources.coalesce(n_tasks), ["source"])
+        if plan.rows.where("is_open").isEmpty():
+            return plan
+        steps = _next_pass(plan.join(sizes).where("is_open"), max_copies).toDF("step_source", "step")
+        sources = (
+            plan.rows.join(steps, F.equal_null("source", "step_source"), "left")
+            .withColumn("passes", F.array_compact(F.array_append("passes", step)))
+            .withColumn("missing", F.col("missing") - F.zeroifnull(step["direction"] * step["words"]))
+            .withColumn("is_open", step["words"].isNotNull() & (F.abs("missing") > _slack()))
+            .select(*sources.columns)
+        )
+
+
+def _slack() -> Column:
+    return F.col("target") * _ROUNDING_TOLERANCE
+
+
+def _next_pass(planned: DataFrame, max_copies: int) -> DataFrame:
+    """For each source, a pass over the documents that fit its gap or, if they are too few, over the next longer one."""
+    size, offered, gap, direction = F.col("size"), F.col("offered"), F.abs("missing"), F.signum("missing")
+    can_move, fits = _is_rounded_up(max_copies) == (direction < 0), size <= gap + _slack()
+    # Early on, a long document may overshoot by what short ones can give back. Later passes must all come closer.
+    can_give_back = ~can_move & (size <= gap / 2) & (F.size("passes") < 2)
+    place = F.when(can_move, direction * _priority(max_copies)).alias("place")
+    queue = (
+        planned.where(_priority(max_copies).isNotNull())
+        .groupBy("source", "target", "missing", place, F.when(can_move & ~fits, size).alias("oversize"))
+        .agg(
+            F.sum(size).alias("words"),
+            F.sum(F.when(can_move & fits, size).otherwise(0)).alias("offered"),
+            F.sum(F.when(can_give_back, size).otherwise(0)).alias("returnable"),
+            (F.sum(size) - F.max(size)).alias("repeated"),
+        )
     )
-    summed = running_totals(queue, ["source"], ["source", F.asc_nulls_last("priority")], ["offered", "certain"])
-    helps = F.col("total_certain") + F.col("running_offered") - F.col("offered") / 2 <= F.col("target")
-    return summed.groupBy("source").agg(F.max(F.when(helps, F.col("priority"))).alias("cutoff"))
+    summed = running_totals(queue, ["source"], ["source", "place", "oversize"], ["offered"])
+
+    excess = F.col("running_offered") - gap
+    helps = (offered > 0) & (excess < offered / 2) & (excess <= _slack() + F.col("repeated"))
+    cutoff, moved = F.max(F.when(helps, F.col("place"))), F.sum(F.when(helps, offered))
+    filling = F.struct(F.lit(0), gap + _slack(), cutoff, direction, moved).cast(_PASS)
+    alone = F.struct("oversize", "oversize", "place", direction, "words").cast(_PASS)
+    single = F.min(F.when(F.col("oversize").isNotNull(), alone))
+    unfilled = gap - F.sum(offered)
+    is_closer = (unfilled > _slack()) & (single["words"] - gap - F.sum("returnable") < unfilled)
+    step = F.when(is_closer, single).otherwise(filling).alias("step")
+    return summed.groupBy("source", "target", "missing").agg(step).select("source", "step")
+
+
+def _is_rounded_up(max_copies: int) -> Column:
+    """The last pass that reaches a document decides."""
+
+    def after(so_far: Column, step: Column) -> Column:
+        in_turn = step["direction"] * _priority(max_copies) <= step["cutoff"]
+        reaches = in_turn & F.col("size").between(step["shortest"], step["longest"])
+        return F.when(reaches, step["direction"] > 0).otherwise(so_far)
+
+    return F.aggregate("passes", F.lit(False), after)
 
 
 def _with_copies(planned: DataFrame, max_copies: int) -> DataFrame:
     rate = F.when(F.col("weight") > 0, _rate(max_copies)).otherwise(0.0)
-    further = F.when(_priority(max_copies) <= F.col("cutoff"), 1).otherwise(0)
-    return planned.withColumns({"rate": rate, "copies": (F.floor(rate) + further).cast("int")})
+    copies = F.floor(rate).cast("int") + _is_rounded_up(max_copies).cast("int")
+    return planned.withColumns({"rate": rate, "copies": copies})

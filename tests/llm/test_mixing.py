@@ -57,6 +57,19 @@ def test_copies_follow_the_rates_and_miss_by_half_a_document_at_most(report):
         assert sum(row.copies for row in alike) / len(alike) == pytest.approx(alike[0].rate, abs=0.1)
 
 
+def test_short_documents_make_up_for_a_long_one_rounded_either_way(spark):
+    # Each source has one document of 3,000 words, and as many again in documents of 10 to 50.
+    sizes = [3_000, *[10 + 10 * (n % 5) for n in range(100)]]
+    targets = {"a": 4_000, "b": 4_400, "c": 5_000, None: 7_000, "e": 7_600, "f": 8_000}
+    rows = [(n, prose((source, n), size), source) for source in targets for n, size in enumerate(sizes)]
+    weights = table(spark, [(source, float(target)) for source, target in targets.items()], WEIGHTS)
+    taken = Counter()
+    for row in mix_report(table(spark, rows, SOURCED), weights).collect():
+        assert math.floor(row.rate) <= row.copies <= math.ceil(row.rate)
+        taken[row.source] += row.taken
+    assert taken == pytest.approx(targets, rel=0.005)
+
+
 def test_the_mix_holds_those_copies_however_the_rows_are_laid_out(spark, report):
     documents = corpora.with_clashing_columns(table(spark, ROWS[::-1], SOURCED, n_parts=7))
     mixed = corpora.without_clashing_columns(mix(documents, table(spark, WEIGHT_ROWS, WEIGHTS)))
