@@ -6,22 +6,24 @@ import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.text import sql_name, sql_text
 
 log = logging.getLogger(__name__)
 
+_LOCATION = r"(?m)^Location: (.*)$"
 
-def lives_outside(spark: SparkSession, database: str, tables: Iterable[str], folder: str) -> bool:
-    """Whether any of these tables exists, and shows files that do not lie below this qualified folder."""
+
+def table_folders(spark: SparkSession, database: str, tables: Iterable[str]) -> list[str]:
+    """The folder of each of these tables that exists. That of a view is empty."""
     if not spark.catalog.databaseExists(sql_name(database)):
-        return False
+        return []
     described = spark.sql(f"SHOW TABLE EXTENDED IN {sql_name(database)} LIKE {sql_text('|'.join(tables))}")
-    return any(f"Location: {unquote(folder)}" not in unquote(table.information) for table in described.collect())
+    return [folder for (folder,) in described.select(F.regexp_extract("information", _LOCATION, 1)).collect()]
 
 
 @dataclass(frozen=True)

@@ -31,6 +31,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/holdfast-{purpose}-{uuid.uuid4().hex}"
 
 
+def is_scratch(path: str, purpose: str) -> bool:
+    """Whether the path lies in a ``scratch_folder`` of this purpose, whichever shared folder its run had."""
+    return re.search(rf"/holdfast-{re.escape(purpose)}-[0-9a-f]{{32}}/", path) is not None
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)

@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 from holdfast.session import default_options
 from holdfast.settings import DEFAULT_DATABASE
 from holdfast.sources import files
-from holdfast.sources.catalog import CatalogTable, lives_outside
-from holdfast.sources.scratch import scratch_folder, shared_folder
+from holdfast.sources.catalog import CatalogTable, table_folders
+from holdfast.sources.scratch import is_scratch, scratch_folder
 
 # Each zone's folder below the lake's root, and the catalog tables that show some of them.
 ZONE_FOLDERS = {
@@ -219,13 +219,13 @@ def scratch_lake(spark: SparkSession, **initial: str) -> Lake:
 def session_lake(spark: SparkSession, **inputs: str) -> Lake:
     """The lake that the session's options name, or else a new one in the shared folder.
 
-    ``inputs`` maps zone names to tables that are read in their place. A lake in the shared folder never takes over the
-    tables of a lake elsewhere; its own then go to ``<database>_scratch``.
+    ``inputs`` maps zone names to tables that are read in their place. A new lake takes over the tables of earlier
+    such lakes only. If any belongs to a lake with a root of its own, the new ones go to ``<database>_scratch``.
     """
     root, database = spark.conf.get(ROOT_OPTION, None), spark.conf.get(DATABASE_OPTION, DEFAULT_DATABASE)
     if not root:
         root = scratch_folder(spark, "lake")
-        if lives_outside(spark, database, ZONE_TABLES.values(), f"{files.qualified(spark, shared_folder(spark))}/"):
+        if not all(is_scratch(folder, "lake") for folder in table_folders(spark, database, ZONE_TABLES.values())):
             database = f"{database}_scratch"
     lake = Lake(spark, root, database)
     lake.zones |= {name: scratch_lake(spark, **inputs)[name] for name in inputs}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import suppress
 from itertools import product
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from holdfast.session import default_options
 from holdfast.settings import Settings
 from holdfast.sources.csv import read_csv, read_source_csv, write_csv
 from holdfast.sources.scratch import materialize, shared_folder
-from holdfast.sources.zones import Lake
+from holdfast.sources.zones import DATABASE_OPTION, Lake, session_lake
 from tests.comparing import assert_same_rows
 from tests.data_sets import ODD_TEXTS
 from tests.rows import INF, NAN, column, table
@@ -180,3 +180,19 @@ def test_settings_come_from_the_environment_and_never_print_secrets():
     assert settings.s3_options()["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert "Temporary" in settings.s3_options()["spark.hadoop.fs.s3a.aws.credentials.provider"]
     assert Settings.from_environment({}).s3_options() == {}
+
+
+def test_scratch_tables_are_replaced_after_the_shared_folder_has_moved(spark, tmp_path, database, configure):
+    configure(DATABASE_OPTION, database)
+    for n_rows in (1, 2):
+        with patch("holdfast.sources.scratch.shared_folder", return_value=str(tmp_path / f"shared {n_rows}")):
+            session_lake(spark)["kpis"].replace(spark.range(n_rows))
+        assert spark.table(f"{database}.gold_churn_kpis").count() == n_rows
+
+
+def test_a_lake_keeps_its_tables_even_if_its_root_is_in_the_shared_folder(spark, database, configure):
+    configure(DATABASE_OPTION, database)
+    Lake(spark, f"{shared_folder(spark)}/{database}", database)["kpis"].replace(spark.range(1))
+    session_lake(spark)["kpis"].replace(spark.range(2))
+    assert spark.table(f"{database}.gold_churn_kpis").count() == 1
+    assert spark.table(f"{database}_scratch.gold_churn_kpis").count() == 2
