@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import qualified
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``. Checkpoints go there too, even if it was named late.
 
     Where that is unset, a local session gets a temporary folder. A cluster gets an error instead,
     because its machines would not see each other's temporary files.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if not folder and in_use:
+        return in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="holdfast-")
-    if context.getCheckpointDir() is None:
+    if not in_use or posixpath.dirname(in_use) != qualified(spark, folder):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

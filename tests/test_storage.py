@@ -196,3 +196,13 @@ def test_a_lake_keeps_its_tables_even_if_its_root_is_in_the_shared_folder(spark,
     session_lake(spark)["kpis"].replace(spark.range(2))
     assert spark.table(f"{database}.gold_churn_kpis").count() == 1
     assert spark.table(f"{database}_scratch.gold_churn_kpis").count() == 2
+
+
+def test_checkpoints_follow_a_shared_folder_that_is_named_late(spark, tmp_path, configure):
+    earlier = materialize(spark.range(3))
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", f"{tmp_path}/named late/")
+    later = [materialize(earlier) for _ in range(2)]
+    (checkpoints,) = (tmp_path / "named late").iterdir()
+    assert len(list(checkpoints.glob("rdd-*"))) == 2
+    assert [rows.count() for rows in (earlier, *later)] == [3, 3, 3]
