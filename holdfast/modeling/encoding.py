@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,12 +95,14 @@ class Encoding:
 
     @classmethod
     def learn(cls, features: DataFrame) -> Encoding:
-        """Have Spark ML learn every category, however many there are."""
+        """Have Spark ML learn every category, however many there are. Their slots are in alphabetical order."""
         terms = ", ".join(f"concat('{name}=', {name})" for name in CATEGORY_INPUTS)
         as_terms = SQLTransformer(statement=f"SELECT *, array_compact(array({terms})) AS terms FROM __THIS__")
-        counter = CountVectorizer(inputCol="terms", outputCol="one_hot", vocabSize=_ALL_TERMS)
+        counter = CountVectorizer(inputCol="terms", vocabSize=_ALL_TERMS)
         assemble = VectorAssembler(inputCols=["one_hot", *NUMBER_INPUTS], outputCol="features", handleInvalid="keep")
-        return cls([as_terms, counter.fit(as_terms.transform(features)), assemble])
+        # Spark leaves equally frequent terms in the order in which its tasks finish, and a forest draws inputs by slot.
+        vocabulary = sorted(counter.fit(as_terms.transform(features)).vocabulary)
+        return cls([as_terms, CountVectorizerModel.from_vocabulary(vocabulary, "terms", "one_hot"), assemble])
 
     @classmethod
     def of(cls, model: PipelineModel) -> Encoding:

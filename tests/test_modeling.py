@@ -67,6 +67,11 @@ def test_vectors_equal_those_of_sparks_indexer_and_encoder(spark, features):
     assert_same_rows([(vector.toArray()[places].tolist(),) for vector in vectors], expected)
 
 
+def test_equally_frequent_categories_get_the_same_slots_however_the_rows_are_stored(features):
+    tied = features.withColumn("payment_method", F.explode(F.lit(list("abcdefgh"))))
+    assert Encoding.learn(tied.repartition(2)).slots == Encoding.learn(tied.repartition(7)).slots
+
+
 def test_a_polluted_column_gets_every_slot_and_still_trains(spark, features):
     n_values = 105_000
     polluted = features.withColumn("copy", F.explode(F.lit(list(range(15))))).withColumn(
