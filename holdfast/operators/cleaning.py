@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, indicator, parse_number
 from holdfast.functions.text import empty_as_null, is_word, snake_case_name, sql_name
+from holdfast.operators.duplicates import distinct_rows
 from holdfast.schemas import MEASURES, NUMBERS, SchemaError, present
 
 
@@ -88,4 +89,6 @@ def clean_each_row(raw: DataFrame, strict_label: bool = False) -> DataFrame:
 
 def clean(raw: DataFrame, strict_label: bool = False) -> DataFrame:
     """The Silver rows of a raw table: cleaned, and then each distinct row once."""
-    return clean_each_row(raw, strict_label).distinct()
+    rows = clean_each_row(raw, strict_label)
+    # The texts, with the id among them, tell most rows apart without any number being parsed.
+    return distinct_rows(rows, screen_by=[name for name, kind in rows.dtypes if kind == "string"])
