@@ -16,12 +16,16 @@ from holdfast.operators.amplify import amplify
 from holdfast.operators.cleaning import clean
 from holdfast.operators.features import gold_features
 from holdfast.operators.kpis import by_falling_churn, kpi_table
+from holdfast.session import default_options
 from holdfast.settings import DEFAULT_FACTOR
 from holdfast.sources.csv import read_csv, write_csv
 from holdfast.sources.zones import Lake, Zone
 
 log = logging.getLogger(__name__)
 
+# Spark's usual 128 MB of a compressed zone hold millions of rows, and a few such tasks would leave cores idle.
+_SHORT_TASKS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 @dataclass(frozen=True)
 class StageResult:
@@ -49,7 +53,8 @@ def _reported(result: StageResult) -> StageResult:
 
 def _run_stage(stage: str, source: DataFrame, rule: Callable[[DataFrame], DataFrame], zone: Zone) -> StageResult:
     read, written = Observation(), Observation()
-    stored = zone.replace(_counted(rule(_counted(source, read)), written))
+    with default_options(source.sparkSession, _SHORT_TASKS):
+        stored = zone.replace(_counted(rule(_counted(source, read)), written))
     rows_written = written.get["n_rows"]
     # Spark removes the parts of a plan that turn out to yield nothing, and their counters with them.
     rows_read = read.get["n_rows"] if rows_written else source.count()

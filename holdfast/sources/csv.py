@@ -24,11 +24,13 @@ _DIALECT = {
 
 # A file whose values may hold line breaks cannot be split, so its size bounds the task that reads it.
 RECORDS_PER_FILE = 500_000
+# Such a file loses nothing by gzip, which cannot be split either and which other CSV readers know too.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows to a new folder."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    """Write the rows to a new folder, as gzip-compressed files."""
+    rows.write.options(**_DIALECT, **_COMPRESSION, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
 def read_options(line_breaks: bool) -> dict[str, object]:

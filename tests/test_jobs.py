@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
+import io
 import math
 from collections import defaultdict
 from pathlib import Path
@@ -72,6 +75,17 @@ def test_rebuilt_kpis_are_those_of_the_source(spark, request, tables):
         assert spark.table(f"churn_db.{name}").count() == sum(row.nb_clients for row in kpis.values())
 
 
+def test_bronze_files_are_csv_with_a_header_in_a_fraction_of_the_space(spark, lake):
+    medallion.ingest(lake, table(spark, planted_subscribers(120), schemas.SILVER))
+    stored = [content for path, content in _files_of(lake["bronze"]).items() if path.name.startswith("part-")]
+    texts = [gzip.decompress(content).decode() for content in stored]
+    files = [list(csv.reader(io.StringIO(text))) for text in texts]
+    assert {tuple(records[0]) for records in files} == {schemas.SUBSCRIBER_COLUMNS}
+    assert sum(len(records) - 1 for records in files) == 12_000
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 3
+    assert spark.read.csv(lake["bronze"].path, header=True).count() == 12_000
+
+
 def test_every_stage_reports_what_it_read_and_wrote(spark, lake):
     raw = table(spark, [raw_row(), raw_row(), raw_row(contract="Two year"), raw_row(gender="Male"), {}], schemas.RAW)
     assert list(map(str, medallion.rebuild(lake, raw, factor=1))) == [
