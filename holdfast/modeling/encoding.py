@@ -100,8 +100,9 @@ class Encoding:
         as_terms = SQLTransformer(statement=f"SELECT *, array_compact(array({terms})) AS terms FROM __THIS__")
         counter = CountVectorizer(inputCol="terms", vocabSize=_ALL_TERMS)
         assemble = VectorAssembler(inputCols=["one_hot", *NUMBER_INPUTS], outputCol="features", handleInvalid="keep")
+        combinations = features.select(*CATEGORY_INPUTS).distinct()
         # Spark leaves equally frequent terms in the order in which its tasks finish, and a forest draws inputs by slot.
-        vocabulary = sorted(counter.fit(as_terms.transform(features)).vocabulary)
+        vocabulary = sorted(counter.fit(as_terms.transform(combinations)).vocabulary)
         return cls([as_terms, CountVectorizerModel.from_vocabulary(vocabulary, "terms", "one_hot"), assemble])
 
     @classmethod

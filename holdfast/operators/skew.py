@@ -39,10 +39,15 @@ def deal_out(rows: DataFrame) -> DataFrame:
     """The rows in even partitions that follow from the rows alone, not from their storage or the cluster's size.
 
     The copies of a much repeated row would all meet in one partition, so they go by their copy number as well.
+    Numbering them takes a further shuffle, which is saved if the rows' hashes show that there is no such row.
     """
-    n_rows = rows.count()
+    per_hash = rows.groupBy(row_hash(rows.columns)).count()
+    n_rows, most_copies = per_hash.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).collect()[0]
     n_partitions = max(math.ceil(math.sqrt(n_rows / _BLOCK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS), 1)
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    if most_copies > _BLOCK_ROWS:
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    else:
+        counted = rows.withColumn("_copies", F.lit(1).cast("bigint"))
     blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_BLOCK_ROWS))))
     placed = blocks.repartition(n_partitions, row_hash([*rows.columns, "_first"]))
     block_size = F.least(F.col("_copies") - F.col("_first"), F.lit(_BLOCK_ROWS)).cast("int")

@@ -120,7 +120,8 @@ def measure_leakage(lake: Lake, features: DataFrame) -> DataFrame:
 
     def outcome(kind: str) -> DataFrame:
         model = TrainingSet.of(splits.train_side(kinds[kind])).fit(random_forest())
-        area = roc_area(score_with_each({kind: model}, splits.held_out_side(kinds[kind])))
+        # Unless the scores are stored, Spark runs the forest again for each filter on them.
+        area = roc_area(materialize(score_with_each({kind: model}, splits.held_out_side(kinds[kind]))))
         sizes = splits.split_summary(kinds[kind]).agg(
             F.sum("n_rows").alias("n_usable_rows"),
             F.sum(F.when(F.col("side") == splits.TEST, F.col("n_rows")).otherwise(0)).alias("n_test_rows"),

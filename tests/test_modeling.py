@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -72,6 +72,14 @@ def test_equally_frequent_categories_get_the_same_slots_however_the_rows_are_sto
     assert Encoding.learn(tied.repartition(2)).slots == Encoding.learn(tied.repartition(7)).slots
 
 
+def test_the_vocabulary_is_learned_from_each_combination_of_categories_once(spark, monkeypatch):
+    fit, sizes = CountVectorizer.fit, []
+    monkeypatch.setattr(CountVectorizer, "fit", lambda self, rows: sizes.append(rows.count()) or fit(self, rows))
+    rows = gold_features(table(spark, [silver_row()] * 50 + [silver_row(contract="Rare", partner=None)], SILVER))
+    slots = Encoding.learn(rows).slots
+    assert (sizes, len(slots), slots[:2]) == ([2], 15, [("contract", "One year"), ("contract", "Rare")])
+
+
 def test_a_polluted_column_gets_every_slot_and_still_trains(spark, features):
     n_values = 105_000
     polluted = features.withColumn("copy", F.explode(F.lit(list(range(15))))).withColumn(
@@ -99,6 +107,22 @@ def test_a_trial_reads_its_input_once(spark, lake, features):
     assert n_read.value == 7_000
 
 
+def test_the_leakage_study_scores_each_held_out_row_once(spark, lake, features, monkeypatch):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(p_churn):
+        n_scored.add(1)
+        return p_churn
+
+    def score_and_count(models, rows):
+        return score_with_each(models, rows).withColumn("p_churn", counted("p_churn"))
+
+    monkeypatch.setattr(experiments, "score_with_each", score_and_count)
+    outcomes = experiments.measure_leakage(lake, features.where("base_id < '03'"))
+    assert n_scored.value == sum(column(outcomes, "n_test_rows")) > 0
+
+
 def test_scoring_neither_shuffles_nor_sorts(features, forest, capsys):
     score_with_each({"one": forest, "other": forest}, features).explain()
     plan = capsys.readouterr().out

@@ -54,6 +54,16 @@ def test_the_copies_of_one_row_are_dealt_out_too(spark):
     assert _largest_share(deal_out(copies)) < 0.4
 
 
+def test_rows_with_few_copies_reach_the_same_partitions_in_one_shuffle(spark, capsys):
+    def layout(rows) -> list:
+        return [row for row in deal_out(rows).select("value", F.spark_partition_id()).collect() if row.value >= 0]
+
+    triples = spark.range(N_ROWS).select((F.col("id") % (N_ROWS // 3)).alias("value"))
+    assert_same_rows(layout(triples), layout(triples.union(spark.range(1_500).select(F.lit(-1)))))
+    deal_out(triples).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_the_more_tasks_there_are_the_sooner_a_key_is_hot(spark, configure):
     rows = spark.range(400_000).select(F.greatest("id", F.lit(299)).alias("key"))
     assert rows.where(take_census(rows, ["key"]).is_hot).count() == 0
