@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import on_every_core, side_by_side
+from holdfast.modeling.encoding import similar_rows_together
 from holdfast.modeling.interpretation import fit_odds, input_importances
 from holdfast.modeling.scoring import score, score_with_each
 from holdfast.modeling.training import (
@@ -58,6 +59,7 @@ def try_models(
     training = TrainingSet.of(split.train, for_forests=not all_linear)
     models = side_by_side(lake.spark, lambda name: training.fit(classifiers[name]), classifiers)
     scored_rows = split.rows if score_both_sides else split.test
+    scored_rows = scored_rows if all_linear else similar_rows_together(scored_rows)
     scores = materialize(score_with_each(models, scored_rows, keep=["base_id", "customer_id", "churn", "side"]))
     steps = score_steps(splits.held_out_side(scores))
     return Trial(split, models, scores, steps, lake.report("trial_quality").replace(quality_summary(steps)))

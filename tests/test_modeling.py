@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -107,6 +109,13 @@ def test_a_trial_reads_its_input_once(spark, lake, features):
     assert n_read.value == 7_000
 
 
+def test_a_trial_takes_rows_with_equal_categories_through_the_forest_together(lake, features):
+    scores = experiments.try_models(lake, features, {"model": compact_forest(2)}, score_both_sides=True).scores
+    categories = {row[0]: row[1:] for row in features.select("customer_id", *CATEGORY_INPUTS).collect()}
+    in_order = [(task, categories[key]) for task, key in scores.select(F.spark_partition_id(), "customer_id").collect()]
+    assert len(in_order) == 7_000 and len(list(groupby(in_order))) == len(set(in_order))
+
+
 def test_the_leakage_study_scores_each_held_out_row_once(spark, lake, features, monkeypatch):
     n_scored = spark.sparkContext.accumulator(0)
 
